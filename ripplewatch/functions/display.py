@@ -21,7 +21,13 @@ def round_half_even(col: str | Column, decimals: int) -> Column:
 def fixed_decimals(col: str | Column, decimals: int) -> Column:
     """Text of a double with exactly ``decimals`` decimals; NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.format_string(f"%.{decimals}f", c)
+    return F.when(c.isNotNull(), F.format_string(f"%.{decimals}f", c))
+
+
+def fixed_with_unit(col: str | Column, decimals: int, unit: str) -> Column:
+    """Text of a double with ``decimals`` decimals and a unit; NULL stays NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.isNotNull(), F.format_string(f"%.{decimals}f{unit}", c))
 
 
 def top_class(probabilities: str | Column) -> tuple[Column, Column]:

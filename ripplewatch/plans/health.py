@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ripplewatch.functions.display import fixed_decimals
+from ripplewatch.functions.display import fixed_decimals, fixed_with_unit
 from ripplewatch.operators import features as feat
 from ripplewatch.operators.models import ARTEFACTS, ModelBundle, load_bundle, save_bundle
 from ripplewatch.operators.scoring import score_monitor_rows
@@ -102,9 +102,9 @@ def summary_text(v: DataFrame) -> DataFrame:
         status_text.alias("status_text"),
         F.coalesce(fixed_decimals("RUL_prediction", 1), F.lit("N/A")).alias("rul_text"),
         F.coalesce(fixed_decimals("confidence", 2), F.lit("")).alias("confidence_text"),
-        F.format_string("%.2fV", F.col("reading_V_out")).alias("v_out_text"),
-        F.format_string("%.2fA", F.col("reading_I_load")).alias("i_load_text"),
-        F.format_string("%.1f°C", F.col("reading_Temp_heatsink")).alias("temp_text"),
+        fixed_with_unit("reading_V_out", 2, "V").alias("v_out_text"),
+        fixed_with_unit("reading_I_load", 2, "A").alias("i_load_text"),
+        fixed_with_unit("reading_Temp_heatsink", 1, "°C").alias("temp_text"),
     )
 
 
