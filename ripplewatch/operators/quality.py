@@ -8,10 +8,43 @@ among the selected values from the value itself; the rank comes from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from ripplewatch.operators.series import number_series
+from ripplewatch.operators.series import READING_KEY, first_received, number_series
+from ripplewatch.schemas import READINGS, SENSORS
+
+QUARANTINE_REASON = "all five sensors missing"
+
+
+@dataclass
+class IngestResult:
+    """Where the clean and quarantine tables were written and their sizes."""
+
+    clean_path: str
+    quarantine_path: str
+    n_clean: int
+    n_quarantined: int
+
+
+def ingest(readings: DataFrame, out_dir: str) -> IngestResult:
+    """Keep the earliest delivered copy of each reading and split off readings
+    with all five sensors missing. Writes both tables (replacing earlier
+    output) and counts rows while writing."""
+    first = first_received(readings, READING_KEY)
+    all_missing = ~F.greatest(*[F.col(c).isNotNull() for c in SENSORS])
+    cols = [f.name for f in READINGS.fields]
+    clean_obs, quarantine_obs = Observation("clean"), Observation("quarantine")
+    clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
+    first.where(~all_missing).select(*cols).observe(clean_obs, F.count(F.lit(1)).alias("n")).write.mode(
+        "overwrite"
+    ).parquet(clean_path)
+    first.where(all_missing).select(*cols, F.lit(QUARANTINE_REASON).alias("reason")).observe(
+        quarantine_obs, F.count(F.lit(1)).alias("n")
+    ).write.mode("overwrite").parquet(quarantine_path)
+    return IngestResult(clean_path, quarantine_path, int(clean_obs.get["n"]), int(quarantine_obs.get["n"]))
 
 # Rows per counting bucket when ranking integer positions.
 RANK_BUCKET = 100_000

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,11 @@ from ripplewatch.operators import quality
 from ripplewatch.operators.series import READING_KEY, first_received
 from ripplewatch.plans.inputs import readings_in_order
 from ripplewatch.schemas import FEATURES, ROLLED, RUL_FEATURES, WINDOW
+from ripplewatch.session import new_work_dir
 from ripplewatch.sources import read_readings
 
+_log = logging.getLogger(__name__)
+
 KEY = READING_KEY
 SENSOR_COLS = ["V_in", "V_out", "I_load", "V_ripple_pkpk", "Temp_heatsink"]
 
@@ -158,3 +163,15 @@ def late_readings(spark: SparkSession, data_dir: str, late_s: float = 3600.0) ->
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats and retransmissions per unit."""
     return quality.delivery_copies(read_readings(spark, data_dir, normalise=False))
+
+
+def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reading table: declared schema, NaN/inf as NULL, one row per reading
+    (earliest delivered copy); all-missing readings go to a quarantine table.
+
+    Both tables are written under the work folder, replacing earlier output;
+    the row counts are logged and the clean table is returned.
+    """
+    result = quality.ingest(read_readings(spark, data_dir), new_work_dir(spark, "ingest_readings"))
+    _log.info("ingest_readings: %d clean, %d quarantined", result.n_clean, result.n_quarantined)
+    return spark.read.parquet(result.clean_path)
