@@ -43,7 +43,7 @@ def replay_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q.awaitTermination()
     rows = spark.read.schema(READINGS).parquet(f"{work}/rows")
     numbered = number_series(
-        rows, [], ["received_at", "unit_id", "seq_no", "boot_id"], time_bucket("received_at", 3600), "arrival_n"
+        rows, [], ["received_at", "unit_id", "seq_no", "boot_id"], time_bucket("received_at", 1), "arrival_n"
     )
     return numbered.select(*[f.name for f in READINGS.fields], "arrival_n")
 
