@@ -1,10 +1,10 @@
-"""Continuous ingest of readings and the stored-file replay.
+"""Continuous ingest of readings.
 
-Each micro-batch keeps the earliest delivered copy of every reading in the
-batch, drops readings already accepted by earlier batches (an anti-join on the
-reading key against the sinks), and writes clean readings and all-missing
-readings (quarantine) into per-batch folders. A batch rerun after a failure
-overwrites its own folders, so the sinks hold every reading exactly once.
+Readings pass the state-store de-duplication (``streaming.dedupe``), so each
+reading arrives once, as the earliest copy of the batch where it first
+appeared. Each micro-batch then writes clean readings and all-missing readings
+(quarantine) into per-batch folders. A batch rerun after a failure overwrites
+its own folders, so the sinks hold every reading exactly once.
 """
 
 from __future__ import annotations
@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ripplewatch.functions.sensors import normalise_sensors
-from ripplewatch.operators.series import READING_KEY, first_received
 from ripplewatch.schemas import READINGS, SENSORS
+from ripplewatch.streaming.dedupe import first_seen_readings
 
 QUARANTINE_REASON = "all five sensors missing"
 
@@ -37,34 +36,9 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_{batch_id:012d}"
 
 
-def _earlier(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (None when there are none)."""
-    try:
-        df = spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/batch_*")
-    except AnalysisException:
-        return None
-    name = F.element_at(F.split(F.input_file_name(), "/batch_"), -1)
-    return df.where(F.substring(name, 1, 12).cast("long") < F.lit(batch_id))
-
-
-def accepted_keys(spark: SparkSession, roots: list[str], batch_id: int) -> DataFrame | None:
-    """Keys of readings accepted by earlier batches of any of the sinks."""
-    parts = [d.select(*READING_KEY) for d in (_earlier(spark, r, batch_id) for r in roots) if d is not None]
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def ingest_batch(batch: DataFrame, batch_id: int, clean_root: str, quarantine_root: str) -> None:
-    """Accept one micro-batch into the clean and quarantine sinks."""
-    spark = batch.sparkSession
-    first = first_received(batch, READING_KEY)
-    seen = accepted_keys(spark, [clean_root, quarantine_root], batch_id)
-    if seen is not None:
-        first = first.join(seen, READING_KEY, "left_anti")
+    """Write one micro-batch of first-seen readings into the clean and quarantine sinks."""
+    first = batch
     all_missing = ~F.greatest(*[F.col(c).isNotNull() for c in SENSORS])
     first = first.withColumn("_quarantine", all_missing).persist()
     try:
@@ -88,7 +62,7 @@ def start_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest query; ``available_now`` processes what is there and stops."""
-    writer = stream.writeStream.foreachBatch(
+    writer = first_seen_readings(stream).writeStream.foreachBatch(
         lambda df, bid: ingest_batch(df, bid, clean_root, quarantine_root)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -135,3 +135,24 @@ def test_bundle_round_trip_and_missing_artefact(spark, scratch, forest, classifi
     shutil.rmtree(f"{scratch}/bundle/detector")
     with pytest.raises(FileNotFoundError, match="detector"):
         load_bundle(spark, path)
+
+
+def test_feature_pipeline_estimator_round_trip(spark, scratch, data_root):
+    import os
+
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from ripplewatch.operators.pipeline import FeaturePipeline
+    from ripplewatch.operators.series import reading_series
+    from ripplewatch.sources import read_readings
+
+    series = reading_series(read_readings(spark, os.path.join(data_root, "sf0.001")))
+    fitted = Pipeline(stages=[FeaturePipeline(keyCols=["unit_id", "boot_id", "seq_no"])]).fit(series)
+    z = fitted.transform(series)
+    stats = z.agg(*[F.avg(c).alias(c) for c in ("V_out", "Temp_heatsink_roc")]).first()
+    assert abs(stats["V_out"]) < 1e-9 and abs(stats["Temp_heatsink_roc"]) < 1e-9
+    fitted.write().overwrite().save(f"{scratch}/pipeline")
+    back = PipelineModel.load(f"{scratch}/pipeline")
+    a = z.orderBy("unit_id", "n").select("V_out").toPandas()
+    b = back.transform(series).orderBy("unit_id", "n").select("V_out").toPandas()
+    assert np.allclose(a["V_out"], b["V_out"])

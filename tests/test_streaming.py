@@ -89,3 +89,12 @@ def test_stream_equals_batch_with_restart(spark, scratch):
     cols = [*READING_KEY, "n", "feature_n", *FEATURES, *RUL_FEATURES]
     streamed = spark.read.parquet(feats_out).select(*cols).toPandas()
     assert compare(streamed, expected.select(*cols).toPandas(), READING_KEY, rtol=1e-9, atol=1e-9) == []
+
+
+def test_seen_intervals():
+    from ripplewatch.streaming.dedupe import already_seen, merge_intervals
+
+    s, e = merge_intervals(np.array([5, 1, 2, 9, 7], dtype=np.int64), np.array([5, 1, 3, 9, 8], dtype=np.int64))
+    assert s.tolist() == [1, 5, 7] and e.tolist() == [3, 5, 9]
+    got = already_seen(np.array([0, 1, 3, 4, 6, 9, 10], dtype=np.int64), s, e)
+    assert got.tolist() == [False, True, True, False, False, True, False]
