@@ -122,7 +122,7 @@ def latest_rul_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_key(col: str = "site"):
     """Site name with surrounding white space removed and letters lower-cased."""
-    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))
 
 
 def fleet_alerts_by_site(spark: SparkSession, data_dir: str) -> DataFrame:

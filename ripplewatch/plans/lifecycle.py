@@ -3,10 +3,11 @@ features, the life split and the remaining-life regressor."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ripplewatch.operators import lifecycle as life
@@ -37,6 +38,8 @@ LABELLED_COLUMNS = [
     "failed",
 ]
 
+_log = logging.getLogger(__name__)
+
 # Regressor settings.
 RUL_TREES = 100
 RUL_DEPTH = 10
@@ -62,9 +65,13 @@ def labelled_lives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_run_to_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the labelled run-to-failure table under the work folder and return it."""
+    """Write the labelled run-to-failure table under the work folder (replacing
+    earlier output), log its row count and return it."""
     path = f"{new_work_dir(spark, 'run_to_failure')}/labelled"
-    write_table(labelled_lives(spark, data_dir), path)
+    observation = Observation("labelled")
+    table = labelled_lives(spark, data_dir).observe(observation, F.count(F.lit(1)).alias("rows"))
+    write_table(table, path)
+    _log.info("label_run_to_failure: %d rows written to %s", observation.get["rows"], path)
     return spark.read.parquet(path)
 
 

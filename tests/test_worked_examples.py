@@ -218,3 +218,28 @@ def test_percentile_bracketing_matches_numpy(spark, monkeypatch):
         assert n == 5000
         assert v == pytest.approx(float(np.percentile(values, 100 * p)), rel=1e-12, abs=1e-12)
     assert math.isnan(q.exact_percentile(df.where("x > 100"), "x", 0.5)[1])
+
+
+def test_csv_export_round_trip(spark, scratch):
+    from ripplewatch.sources import read_telemetry_csv, write_telemetry_csv
+
+    schema = "life_id long, event_time timestamp, V_out double, note string, failed boolean"
+    rows = [
+        (1, dt.datetime(2026, 5, 4, 1, 2, 3, 456789), 4.970362103193201, "a,b", True),
+        (2, dt.datetime(2026, 5, 4, 1, 2, 3, 1), None, None, False),
+        (3, dt.datetime(2026, 5, 5), 1e-300, "x", None),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    written = write_telemetry_csv(df, f"{scratch}/csv")
+    assert written == 3
+    back = read_telemetry_csv(spark, f"{scratch}/csv", df.schema).orderBy("life_id").collect()
+    assert [tuple(r) for r in back] == [tuple(r) for r in df.orderBy("life_id").collect()]
+
+
+def test_site_keys_fold_case_and_space(spark):
+    from ripplewatch.plans.health import site_key
+
+    names = ["Quellstadt Süd ", "QUELLSTADT SÜD", "\u00a0quellstadt süd\t", None]
+    df = spark.createDataFrame([(n,) for n in names], "site string")
+    got = [r.k for r in df.select(site_key().alias("k")).collect()]
+    assert got == ["quellstadt süd", "quellstadt süd", "quellstadt süd", None]
