@@ -26,6 +26,9 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 # Euler's constant, used in the average path length of an unsuccessful search.
 EULER_GAMMA = 0.5772156649
+# A feature whose range in a node is at most this is treated as constant, so
+# trees never split on rounding noise.
+FEATURE_THRESHOLD = 1e-7
 
 NODE_SCHEMA = StructType(
     [
@@ -75,7 +78,7 @@ def _grow_tree(rows: pd.DataFrame, feature_cols: list[str], psi: int, seed: int)
             continue
         sub = x[idx]
         lo, hi = sub.min(axis=0), sub.max(axis=0)
-        spread = np.flatnonzero(hi > lo)
+        spread = np.flatnonzero(hi > lo + FEATURE_THRESHOLD)
         if spread.size == 0:
             nodes[node_id] = leaf
             continue

@@ -43,18 +43,42 @@ def buffered(stream: DataFrame, window: int, keep: int) -> DataFrame:
     )
 
 
+_NEWEST: dict[str, int] = {}
+
+
+def _batch_id(path: str) -> int | None:
+    marker = path.rsplit("/batch_", 1)
+    if len(marker) != 2:
+        return None
+    digits = marker[1][:12]
+    return int(digits) if digits.isdigit() else None
+
+
 def _latest(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest snapshot written before ``batch_id``."""
+    """The newest snapshot written before ``batch_id``.
+
+    The newest batch id is remembered after each write; after a restart it is
+    found once from the file listing. Only that snapshot's files are read.
+    """
+    root = root.rstrip("/")
+    newest = _NEWEST.get(root)
+    if newest is None or newest >= batch_id:
+        try:
+            files = spark.read.parquet(f"{root}/batch_*").inputFiles()
+        except AnalysisException:
+            return None
+        ids = [i for i in (_batch_id(f) for f in files) if i is not None and i < batch_id]
+        if not ids:
+            return None
+        newest = max(ids)
     try:
-        df = spark.read.parquet(f"{root.rstrip('/')}/batch_*").withColumn("_file", F.input_file_name())
+        return spark.read.parquet(batch_folder(root, newest))
     except AnalysisException:
         return None
-    bid = F.substring(F.element_at(F.split(F.col("_file"), "/batch_"), -1), 1, 12).cast("long")
-    df = df.withColumn("_bid", bid).where(F.col("_bid") < F.lit(batch_id))
-    last = df.agg(F.max("_bid")).first()[0]
-    if last is None:
-        return None
-    return df.where(F.col("_bid") == F.lit(last)).drop("_file", "_bid")
+
+
+def _written(root: str, batch_id: int) -> None:
+    _NEWEST[root.rstrip("/")] = batch_id
 
 
 def sink_batch(verdicts: DataFrame, batch_id: int, out: str) -> None:
@@ -74,6 +98,7 @@ def sink_batch(verdicts: DataFrame, batch_id: int, out: str) -> None:
                 F.sum("n_verdicts").cast("long").alias("n_verdicts")
             )
         counts.write.mode("overwrite").parquet(batch_folder(f"{out}/status_counts", batch_id))
+        _written(f"{out}/status_counts", batch_id)
 
         newest = v.groupBy("unit_id").agg(
             F.max_by(
@@ -98,6 +123,7 @@ def sink_batch(verdicts: DataFrame, batch_id: int, out: str) -> None:
             last = both.groupBy("unit_id").agg(F.max_by(F.struct(*[c for c in newest.columns if c not in ("unit_id", "alert_count")]), "last_n").alias("s"))
             newest = last.join(total, "unit_id").select("unit_id", "s.*", "alert_count")
         newest.write.mode("overwrite").parquet(batch_folder(f"{out}/live_status", batch_id))
+        _written(f"{out}/live_status", batch_id)
 
         hist_cols = ["unit_id", "boot_id", "seq_no", "n", "event_time", *[f"reading_{c}" for c in SENSORS], "status", "color"]
         hist = v.select(*hist_cols)
@@ -107,6 +133,7 @@ def sink_batch(verdicts: DataFrame, batch_id: int, out: str) -> None:
         newest_first = Window.partitionBy("unit_id").orderBy(F.col("n").desc())
         hist = hist.withColumn("_r", F.row_number().over(newest_first)).where(F.col("_r") <= HISTORY).drop("_r")
         hist.write.mode("overwrite").parquet(batch_folder(f"{out}/history", batch_id))
+        _written(f"{out}/history", batch_id)
     finally:
         v.unpersist()
 
@@ -146,4 +173,4 @@ def start_features(
 
 def snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest snapshot of a snapshot sink."""
-    return _latest(spark, root, 1 << 62)
+    return _latest(spark, root, (1 << 62))

@@ -98,3 +98,76 @@ def test_seen_intervals():
     assert s.tolist() == [1, 5, 7] and e.tolist() == [3, 5, 9]
     got = already_seen(np.array([0, 1, 3, 4, 6, 9, 10], dtype=np.int64), s, e)
     assert got.tolist() == [False, True, True, False, False, True, False]
+
+
+def _small_bundle(spark, series):
+    """Models fitted on the made-up readings themselves, with small settings."""
+    from pyspark.sql import functions as F
+
+    from ripplewatch.operators.baseline import Baseline, baseline_stats
+    from ripplewatch.operators.isolation_forest import fit_isolation_forest, score_column
+    from ripplewatch.operators.models import ModelBundle, fit_fault_classifier, fit_rul_regressor
+    from ripplewatch.operators.quantiles import exact_percentile
+
+    rows = feat.extract_features(series, ["unit_id"], READING_KEY)
+    base = Baseline.from_frame(baseline_stats(rows, FEATURES))
+    z = base.scale(rows)
+    forest, _ = fit_isolation_forest(z, READING_KEY, FEATURES, n_trees=20, max_samples=64, seed=1)
+    forest.offset = exact_percentile(z.select(score_column(spark, forest).alias("r")), "r", 0.2)[1]
+    labelled = z.withColumn("fault_label", F.when(F.col("Temp_heatsink") > 0, "Overheat").otherwise("Healthy"))
+    clf = fit_fault_classifier(labelled, FEATURES, "fault_label", ["Healthy", "Overheat"], rounds=3, depth=2)
+    cycles = spark.createDataFrame(
+        [(12.0 + 0.001 * i, 0.01, 0.03, 30.0 + 0.05 * i, 100 - i) for i in range(100)],
+        "V_out_mean double, V_out_std double, V_ripple_pkpk_mean double, Temp_heatsink_mean double, RUL long",
+    )
+    return ModelBundle(10, 20, base, forest, clf, fit_rul_regressor(cycles, trees=5, depth=3))
+
+
+def test_monitor_sinks_equal_batch_with_restart(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from ripplewatch.operators.scoring import score_monitor_rows
+    from ripplewatch.streaming.monitor import snapshot, start_monitor
+
+    readings = made_up_readings()
+    all_rows = normalise_sensors(spark.createDataFrame(readings, READINGS))
+    series = number_series(
+        first_received(all_rows, READING_KEY), ["unit_id"], ARRIVAL_ORDER, time_bucket("received_at"), "n"
+    )
+    bundle = _small_bundle(spark, series)
+
+    landing = os.path.join(scratch, "landing")
+    cut = T0 + pd.Timedelta(seconds=5)
+    write_slices(readings[readings["received_at"] <= cut], landing, [T0 + pd.Timedelta(seconds=2)])
+    clean, quarantine, ckpt = [os.path.join(scratch, p) for p in ("clean", "quarantine", "ckpt")]
+    out, mon_ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "mon_ckpt")
+
+    def run():
+        stream = read_reading_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
+        start_ingest(spark, stream, clean, quarantine, ckpt).awaitTermination()
+        start_monitor(spark, [clean, quarantine], bundle, out, mon_ckpt).awaitTermination()
+
+    run()
+    readings[readings["received_at"] > cut].to_parquet(
+        os.path.join(landing, "slice_900.parquet"), index=False, coerce_timestamps="us"
+    )
+    run()
+
+    expected = score_monitor_rows(spark, feat.monitor_features(series, ["unit_id"], "n"), bundle)
+    cols = [*READING_KEY, "n", "feature_n", "status", "color", "anomaly_score", "fault_type", "confidence", "RUL_prediction", "debug"]
+    got = read_sink(spark, os.path.join(out, "verdicts")).select(*cols).toPandas()
+    want = expected.select(*cols).toPandas()
+    assert compare(got, want, READING_KEY, rtol=1e-9, atol=1e-9) == []
+    assert set(want["status"]) >= {"Buffering", "Processing..."}
+
+    counts = snapshot(spark, os.path.join(out, "status_counts")).toPandas()
+    want_counts = want.groupby(["unit_id", "status"]).size().rename("n_verdicts").reset_index()
+    assert compare(counts[["unit_id", "status", "n_verdicts"]], want_counts, ["unit_id", "status"]) == []
+
+    live = snapshot(spark, os.path.join(out, "live_status")).toPandas().set_index("unit_id")
+    newest = want.sort_values("n").groupby("unit_id").tail(1).set_index("unit_id")
+    assert (live.loc[newest.index, "last_n"] == newest["n"]).all()
+    reds = want[want["color"] == "red"].groupby("unit_id").size()
+    assert all(live.loc[u, "alert_count"] == reds.get(u, 0) for u in live.index)
+    alerts = read_sink(spark, os.path.join(out, "alerts")).count()
+    assert alerts == int((want["color"] == "red").sum())
