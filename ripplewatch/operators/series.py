@@ -167,3 +167,15 @@ def bench_series(bench: DataFrame, bucket_seconds: float = BUCKET_SECONDS) -> Da
     return number_series(
         keep_one(bench, BENCH_KEY), ["run_id"], ["timestamp"], seconds_bucket("timestamp", bucket_seconds), "seq"
     )
+
+
+def stack_runs(frames: Sequence[DataFrame], order_col: str = "run_order") -> DataFrame:
+    """Stack frames by column name (absent columns become NULL), recording each
+    frame's place in ``order_col`` (1-based)."""
+    if not frames:
+        raise ValueError("nothing to stack")
+    tagged = [f.withColumn(order_col, F.lit(i + 1).cast("long")) for i, f in enumerate(frames)]
+    out = tagged[0]
+    for f in tagged[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

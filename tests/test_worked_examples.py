@@ -243,3 +243,18 @@ def test_site_keys_fold_case_and_space(spark):
     df = spark.createDataFrame([(n,) for n in names], "site string")
     got = [r.k for r in df.select(site_key().alias("k")).collect()]
     assert got == ["quellstadt süd", "quellstadt süd", "quellstadt süd", None]
+
+
+def test_stack_runs_and_file_order(spark, scratch):
+    from ripplewatch.operators.series import stack_runs
+    from ripplewatch.sources import read_telemetry_csv
+
+    a = spark.createDataFrame([(0.01, 1.0), (0.02, 2.0)], "timestamp double, V_out double")
+    b = spark.createDataFrame([(0.01, 3.0, "Overheat")], "timestamp double, V_out double, fault_label string")
+    rows = stack_runs([a, b]).orderBy("run_order", "timestamp").collect()
+    assert [(r.run_order, r.V_out, r.fault_label) for r in rows] == [(1, 1.0, None), (1, 2.0, None), (2, 3.0, "Overheat")]
+    # A made-up file without an order column, rows deliberately not sorted by time.
+    with open(f"{scratch}/run.csv", "w") as fh:
+        fh.write("timestamp,V_out\n0.03,3.0\n0.01,1.0\n0.02,2.0\n")
+    df = read_telemetry_csv(spark, f"{scratch}/run.csv", a.schema, file_order_col="_order")
+    assert [r.V_out for r in df.orderBy("_order").collect()] == [3.0, 1.0, 2.0]
