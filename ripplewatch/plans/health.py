@@ -154,3 +154,26 @@ def load_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
         ("regressor", f"{bundle.regressor.getNumTrees} trees"),
     ]
     return spark.createDataFrame(rows, "artefact string, detail string")
+
+
+def unit_health_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit and UTC hour of measurement: readings and the share in each
+    verdict status, to show when a unit began to degrade."""
+    v = verdicts(spark, data_dir)
+    hour = F.date_trunc("hour", F.col("event_time")).alias("hour")
+    counts = v.groupBy("unit_id", hour).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count_if(F.col("status") == F.lit(FAULT)).alias("n_fault"),
+        F.count_if(F.col("status") == F.lit("Healthy")).alias("n_healthy"),
+        F.count_if(F.col("status") == F.lit("Buffering")).alias("n_buffering"),
+        F.count_if(F.col("status") == F.lit("Processing...")).alias("n_unscorable"),
+    )
+    return counts.select(
+        "unit_id",
+        "hour",
+        "n_readings",
+        *[
+            (F.col(c) / F.col("n_readings")).alias(c.replace("n_", "share_"))
+            for c in ("n_fault", "n_healthy", "n_buffering", "n_unscorable")
+        ],
+    )
