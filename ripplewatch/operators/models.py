@@ -40,23 +40,31 @@ class FaultClassifier:
     feature_cols: list[str]
     models: list[GBTClassificationModel] = field(default_factory=list)
 
-    def probabilities(self, df: DataFrame, out: str = "probabilities") -> DataFrame:
-        """Add ``out``: one probability per class in index order, summing to 1."""
+    def probability_columns(self, df: DataFrame, prefix: str = "_p") -> tuple[DataFrame, list[str]]:
+        """Add one normalised probability column per class (``<prefix><k>``)."""
+        names = [f"{prefix}{k}" for k in range(len(self.classes))]
         if len(self.classes) == 1:
-            return df.withColumn(out, F.array(F.lit(1.0)))
+            return df.withColumn(names[0], F.lit(1.0)), names
         vec = "_clf_features"
         scored = _assemble(df, self.feature_cols, vec)
-        parts = []
+        raw = []
         for k, model in enumerate(self.models):
             m = model.copy()
             m.setFeaturesCol(vec)
             m.setProbabilityCol(f"_prob{k}").setRawPredictionCol(f"_raw{k}").setPredictionCol(f"_pred{k}")
             scored = m.transform(scored)
-            parts.append(vector_to_array(F.col(f"_prob{k}"))[1])
-        scored = scored.withColumn("_p", F.array(*parts))
-        total = F.aggregate(F.col("_p"), F.lit(0.0), lambda acc, v: acc + v)
-        drop = [vec, "_p"] + [f"_{p}{k}" for k in range(len(self.models)) for p in ("prob", "raw", "pred")]
-        return scored.withColumn(out, F.transform(F.col("_p"), lambda v: v / total)).drop(*drop)
+            raw.append(f"_one{k}")
+            scored = scored.withColumn(f"_one{k}", vector_to_array(F.col(f"_prob{k}"))[1])
+        total = sum((F.col(c) for c in raw[1:]), F.col(raw[0]))
+        scored = scored.withColumn("_total", total)
+        scored = scored.withColumns({n: F.col(r) / F.col("_total") for n, r in zip(names, raw)})
+        drop = [vec, "_total", *raw] + [f"_{p}{k}" for k in range(len(self.models)) for p in ("prob", "raw", "pred")]
+        return scored.drop(*drop), names
+
+    def probabilities(self, df: DataFrame, out: str = "probabilities") -> DataFrame:
+        """Add ``out``: one probability per class in index order, summing to 1."""
+        scored, names = self.probability_columns(df)
+        return scored.withColumn(out, F.array(*[F.col(n) for n in names])).drop(*names)
 
 
 def fit_fault_classifier(
@@ -93,13 +101,14 @@ def fit_fault_classifier(
     return clf
 
 
-def top_class_columns(prob_col: str, classes: list[str]) -> dict[str, Column]:
-    """Predicted class name (first of equal maxima) and its probability."""
-    p = F.col(prob_col)
-    best = F.array_max(p)
-    idx = F.array_position(p, best).cast("int")
-    names = F.array(*[F.lit(c) for c in classes])
-    return {"predicted": F.element_at(names, idx), "confidence": best}
+def top_class_columns(prob_cols: list[str], classes: list[str]) -> dict[str, Column]:
+    """Predicted class name (first of equal maxima) and its probability, from
+    one probability column per class."""
+    best = F.greatest(*[F.col(c) for c in prob_cols]) if len(prob_cols) > 1 else F.col(prob_cols[0])
+    name = F.lit(classes[-1])
+    for c, cls in reversed(list(zip(prob_cols[:-1], classes[:-1]))):
+        name = F.when(F.col(c) == best, F.lit(cls)).otherwise(name)
+    return {"predicted": name, "confidence": best}
 
 
 def fit_rul_regressor(

@@ -21,12 +21,12 @@ def score_monitor_rows(spark: SparkSession, monitor: DataFrame, bundle: ModelBun
     """Add the seven verdict fields to monitor rows."""
     z = bundle.baseline.scale(monitor)
     z = z.withColumn("_score", score_column(spark, bundle.detector) - F.lit(bundle.detector.offset))
-    z = bundle.classifier.probabilities(z, "_probs")
-    top = top_class_columns("_probs", bundle.classifier.classes)
-    z = z.withColumns({"_fault": top["predicted"], "_confidence": top["confidence"]})
+    z, prob_cols = bundle.classifier.probability_columns(z, "_probs")
+    top = top_class_columns(prob_cols, bundle.classifier.classes)
+    z = z.withColumns({"_fault": top["predicted"], "_confidence": top["confidence"]}).drop(*prob_cols)
     z = predict_rul(z, bundle.regressor, "_rul")
     out = verdict_columns(z, pos_col, bundle.window)
-    return out.drop("_score", "_probs", "_fault", "_confidence", "_rul")
+    return out.drop("_score", "_fault", "_confidence", "_rul")
 
 
 __all__ = ["score_monitor_rows", "VERDICT_COLUMNS"]

@@ -196,8 +196,11 @@ def _classified(spark: SparkSession, data_dir: str, scenarios: tuple[str, ...],
     z = diag.zrows(spark).where(F.col("scenario").isin(*scenarios))
     if labelled_only:
         z = z.where(F.col("fault_label").isNotNull())
-    probs = diag.classifier.probabilities(z, "probabilities")
-    return probs.withColumns(top_class_columns("probabilities", diag.classifier.classes))
+    probs, cols = diag.classifier.probability_columns(z, "_p")
+    top = top_class_columns(cols, diag.classifier.classes)
+    return probs.withColumns(
+        {**top, "probabilities": F.array(*[F.col(c) for c in cols])}
+    ).drop(*cols)
 
 
 def classify_faults(spark: SparkSession, data_dir: str) -> DataFrame:

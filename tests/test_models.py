@@ -91,8 +91,10 @@ def classifier(labelled):
 
 
 def test_probabilities_sum_to_one_and_beat_majority(labelled, classifier):
-    out = classifier.probabilities(labelled, "p")
-    out = out.withColumns(top_class_columns("p", classifier.classes)).toPandas()
+    scored, cols = classifier.probability_columns(labelled, "_q")
+    out = scored.withColumns(top_class_columns(cols, classifier.classes)).withColumn(
+        "p", F.array(*[F.col(c) for c in cols])
+    ).toPandas()
     sums = out["p"].apply(sum)
     assert np.allclose(sums, 1.0, atol=1e-6)
     assert (out["confidence"] >= 1 / 3 - 1e-9).all()

@@ -258,3 +258,15 @@ def test_stack_runs_and_file_order(spark, scratch):
         fh.write("timestamp,V_out\n0.03,3.0\n0.01,1.0\n0.02,2.0\n")
     df = read_telemetry_csv(spark, f"{scratch}/run.csv", a.schema, file_order_col="_order")
     assert [r.V_out for r in df.orderBy("_order").collect()] == [3.0, 1.0, 2.0]
+
+
+def test_top_class_first_wins_a_tie(spark):
+    from ripplewatch.functions.display import top_class
+    from ripplewatch.operators.models import top_class_columns
+
+    df = spark.createDataFrame([([0.2, 0.4, 0.4],), ([0.7, 0.2, 0.1],)], "p array<double>")
+    best, idx = top_class("p")
+    assert [(r.b, r.i) for r in df.select(best.alias("b"), idx.alias("i")).collect()] == [(0.4, 1), (0.7, 0)]
+    cols = df.select(*[F.col("p")[i].alias(f"q{i}") for i in range(3)])
+    top = top_class_columns(["q0", "q1", "q2"], ["a", "b", "c"])
+    assert [r.c for r in cols.select(top["predicted"].alias("c")).collect()] == ["b", "a"]
