@@ -8,6 +8,7 @@ data folder so that jobs sharing them train once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,13 +91,17 @@ def train_diagnosis(spark: SparkSession, data_dir: str) -> Diagnosis:
     healthy = features.where(F.col("scenario") == F.lit(HEALTHY_SCENARIO))
     baseline = Baseline.from_frame(baseline_stats(healthy, FEATURES))
     z = baseline.scale(features)
-    detector = fit_detector(spark, z.where(F.col("scenario") == F.lit(HEALTHY_SCENARIO)))
-
     fault_z = z.where(F.col("scenario").isin(*FAULT_SCENARIOS) & F.col("fault_label").isNotNull())
     classes = sorted(r["fault_label"] for r in fault_z.select("fault_label").distinct().collect())
-    classifier = fit_fault_classifier(
-        fault_z, FEATURES, "fault_label", classes, CLASSIFIER_ROUNDS, CLASSIFIER_DEPTH, CLASSIFIER_RATE, SEED
-    )
+
+    # The detector and the classifier are independent: fit them concurrently.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        detector_job = pool.submit(fit_detector, spark, z.where(F.col("scenario") == F.lit(HEALTHY_SCENARIO)))
+        classifier_job = pool.submit(
+            fit_fault_classifier,
+            fault_z, FEATURES, "fault_label", classes, CLASSIFIER_ROUNDS, CLASSIFIER_DEPTH, CLASSIFIER_RATE, SEED,
+        )
+        detector, classifier = detector_job.result(), classifier_job.result()
     result = Diagnosis(path, baseline, detector, classifier)
     _FITTED[key] = result
     return result
