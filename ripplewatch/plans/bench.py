@@ -118,19 +118,18 @@ def concat_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def healthy_baseline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, population std and scale of each feature over healthy bench rows."""
-    rows = bench_feature_rows(spark, data_dir).where(F.col("scenario") == F.lit(HEALTHY_SCENARIO))
-    return baseline_stats(rows, FEATURES)
+    return baseline_stats(bench_feature_rows(spark, data_dir, scenarios=(HEALTHY_SCENARIO,)), FEATURES)
 
 
 def align_feature_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete feature rows of the fault runs with their recorded label."""
-    rows = bench_feature_rows(spark, data_dir).where(F.col("scenario").isin(*FAULT_SCENARIOS))
+    rows = bench_feature_rows(spark, data_dir, scenarios=FAULT_SCENARIOS)
     return rows.select("run_id", "timestamp", F.col("seq"), *FEATURES, "fault_label")
 
 
 def encode_fault_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class indices of the recorded labels of the classifier's training rows."""
-    rows = bench_feature_rows(spark, data_dir).where(F.col("scenario").isin(*FAULT_SCENARIOS))
+    rows = bench_feature_rows(spark, data_dir, scenarios=FAULT_SCENARIOS)
     return lab.encode_labels(rows.select("fault_label"))
 
 

@@ -35,9 +35,12 @@ CLASSIFIER_RATE = 0.1
 SEED = 42
 
 
-def bench_feature_rows(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
-    """Complete feature rows of every bench run, with scenario and recorded label."""
-    bench = bench_in_order(spark, data_dir)
+def bench_feature_rows(
+    spark: SparkSession, data_dir: str, window: int = WINDOW, scenarios: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Complete feature rows of the bench runs (optionally only some
+    scenarios), with scenario and recorded label."""
+    bench = bench_in_order(spark, data_dir, scenarios)
     return feat.extract_features(
         bench, ["run_id"], BENCH_KEY, "seq", window, extra_cols=["scenario", "fault_label"]
     )

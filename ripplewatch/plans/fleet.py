@@ -21,7 +21,7 @@ def _reading_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def healthy_baseline(spark: SparkSession, data_dir: str) -> Baseline:
     """Baseline statistics of the healthy bench runs (18 values each)."""
-    healthy = bench_feature_rows(spark, data_dir).where(F.col("scenario") == F.lit(HEALTHY_SCENARIO))
+    healthy = bench_feature_rows(spark, data_dir, scenarios=(HEALTHY_SCENARIO,))
     return Baseline.from_frame(baseline_stats(healthy, FEATURES))
 
 

@@ -26,9 +26,16 @@ def readings_in_order(spark: SparkSession, data_dir: str, columns: list[str] | N
     return reading_series(raw)
 
 
-def bench_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct bench rows, NaN/inf as NULL, with ``seq`` within the run."""
-    return bench_series(read_bench_runs(spark, data_dir))
+def bench_in_order(spark: SparkSession, data_dir: str, scenarios: tuple[str, ...] | None = None) -> DataFrame:
+    """Distinct bench rows, NaN/inf as NULL, with ``seq`` within the run.
+
+    A run has one scenario, so keeping only some scenarios keeps whole runs;
+    the filter is applied at the scan, before any window.
+    """
+    raw = read_bench_runs(spark, data_dir)
+    if scenarios is not None:
+        raw = raw.where(F.col("scenario").isin(*scenarios))
+    return bench_series(raw)
 
 
 def unit_models(spark: SparkSession, data_dir: str) -> DataFrame:
