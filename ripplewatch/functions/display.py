@@ -35,3 +35,15 @@ def top_class(probabilities: str | Column) -> tuple[Column, Column]:
     p = F.col(probabilities) if isinstance(probabilities, str) else probabilities
     best = F.array_max(p)
     return best, (F.array_position(p, best) - F.lit(1)).cast("int")
+
+
+def utc_day(col: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86_400)).cast("int"))
+
+
+def utc_hour(col: str | Column) -> Column:
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_seconds(F.floor(F.unix_seconds(c) / F.lit(3_600)) * F.lit(3_600))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from ripplewatch.functions.display import utc_day
 from ripplewatch.operators.series import READING_KEY, first_received, number_series
 from ripplewatch.schemas import READINGS, SENSORS
 
@@ -89,7 +90,7 @@ def late_readings(first_copies: DataFrame, late_s: float = 3600.0) -> DataFrame:
     delay = (F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return (
         first_copies.withColumn("_delay", delay)
-        .groupBy("unit_id", F.to_date("event_time").alias("day"))
+        .groupBy("unit_id", utc_day("event_time").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_readings"),
             F.count_if(F.col("_delay") > F.lit(late_s)).alias("n_late"),

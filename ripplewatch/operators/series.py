@@ -28,6 +28,10 @@ WEAR_KEY = ["life_id", "timestamp"]
 BLOCK_ROWS = 250_000
 # Default width of the counting buckets used to number a series, in seconds.
 BUCKET_SECONDS = 1
+# A counting bucket with more rows than this is split into finer sub-buckets.
+HOT_BUCKET_ROWS = 1_000_000
+# Reading counters per sub-bucket when a hot bucket is split.
+SEQ_BLOCK = 100_000
 
 
 def first_received(df: DataFrame, key_cols: Sequence[str], order_col: str = "received_at") -> DataFrame:
@@ -62,6 +66,8 @@ def number_series(
     order_cols: Sequence[str],
     bucket: Column,
     pos_col: str = "n",
+    refine: Sequence[Column] = (),
+    hot_rows: int = HOT_BUCKET_ROWS,
 ) -> DataFrame:
     """Add dense 1-based positions within each series.
 
@@ -70,23 +76,39 @@ def number_series(
     each bucket's offset, and a row's position is its offset plus its rank
     inside the bucket. The row ranking shuffles on (series, bucket), so a long
     series is spread over many tasks.
+
+    ``refine`` (integer columns, never decreasing along ``order_cols`` within a
+    bucket) splits buckets holding more than ``hot_rows`` rows into finer
+    sub-buckets, so even a pile-up inside one bucket is ranked by many tasks.
     """
     series_cols = list(series_cols)
     b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*series_cols, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    keys = [*series_cols, "_bucket"]
+    if refine:
+        sentinel = F.struct(*[F.lit(-(1 << 63)).alias(f"r{i}") for i in range(len(refine))])
+        fine = F.struct(*[c.cast("long").alias(f"r{i}") for i, c in enumerate(refine)])
+        # Hot buckets are at most (rows / hot_rows) entries; adaptive execution
+        # broadcasts that list when it is small and shuffles otherwise.
+        hot = counts.where(F.col("_cnt") > F.lit(hot_rows)).select(*keys, F.lit(True).alias("_hot"))
+        b = b.join(hot, keys, "left").withColumn("_sub", F.when(F.col("_hot"), fine).otherwise(sentinel)).drop("_hot")
+        cold = counts.join(hot, keys, "left_anti").withColumn("_sub", sentinel)
+        hot_counts = (
+            b.where(F.col("_sub") != sentinel).groupBy(*keys, "_sub").agg(F.count(F.lit(1)).alias("_cnt"))
+        )
+        counts = cold.select(*keys, "_sub", "_cnt").unionByName(hot_counts)
+        keys = [*keys, "_sub"]
     before = (
         Window.partitionBy(*series_cols)
-        .orderBy("_bucket")
+        .orderBy(*keys[len(series_cols):])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = counts.select(
-        *series_cols, "_bucket", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset")
-    )
-    within = Window.partitionBy(*series_cols, "_bucket").orderBy(*order_cols)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys).orderBy(*order_cols)
     return (
-        b.join(offsets, [*series_cols, "_bucket"])
+        b.join(offsets, keys)
         .withColumn(pos_col, (F.col("_offset") + F.row_number().over(within)).cast("long"))
-        .drop("_bucket", "_offset")
+        .drop("_bucket", "_offset", "_sub")
     )
 
 
@@ -153,13 +175,20 @@ def drop_halo(df: DataFrame) -> DataFrame:
     return df.where(~F.col("_halo")).drop("_block", "_halo")
 
 
-def reading_series(readings: DataFrame, bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
+def reading_series(
+    readings: DataFrame, bucket_seconds: float = BUCKET_SECONDS, hot_rows: int = HOT_BUCKET_ROWS
+) -> DataFrame:
     """Distinct field readings (earliest delivered copy) with their position ``n``.
 
-    A unit's series orders readings by event_time, boot_id, seq_no.
+    A unit's series orders readings by event_time, boot_id, seq_no. A second
+    holding more than ``hot_rows`` readings of one unit (a stuck clock, say) is
+    split by exact event time, boot and blocks of the reading counter.
     """
     first = first_received(readings, READING_KEY)
-    return number_series(first, ["unit_id"], READING_ORDER, time_bucket("event_time", bucket_seconds), "n")
+    refine = [F.unix_micros("event_time"), F.col("boot_id"), F.floor(F.col("seq_no") / F.lit(SEQ_BLOCK))]
+    return number_series(
+        first, ["unit_id"], READING_ORDER, time_bucket("event_time", bucket_seconds), "n", refine, hot_rows
+    )
 
 
 def bench_series(bench: DataFrame, bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ripplewatch.functions.display import fixed_decimals, fixed_with_unit
+from ripplewatch.functions.display import fixed_decimals, fixed_with_unit, utc_day, utc_hour
 from ripplewatch.operators import features as feat
 from ripplewatch.operators.models import ARTEFACTS, ModelBundle, load_bundle, save_bundle
 from ripplewatch.operators.scoring import score_monitor_rows
@@ -131,7 +131,7 @@ def fleet_alerts_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = read_converters(spark, data_dir).select("unit_id", site_key().alias("site_key"))
     return (
         alerts.join(sites, "unit_id", "left")
-        .groupBy("site_key", F.to_date("event_time").alias("day"), "fault_type")
+        .groupBy("site_key", utc_day("event_time").alias("day"), "fault_type")
         .agg(F.count(F.lit(1)).alias("n_alerts"), F.count_distinct("unit_id").alias("n_units"))
     )
 
@@ -160,7 +160,7 @@ def unit_health_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit and UTC hour of measurement: readings and the share in each
     verdict status, to show when a unit began to degrade."""
     v = verdicts(spark, data_dir)
-    hour = F.date_trunc("hour", F.col("event_time")).alias("hour")
+    hour = utc_hour("event_time").alias("hour")
     counts = v.groupBy("unit_id", hour).agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.count_if(F.col("status") == F.lit(FAULT)).alias("n_fault"),

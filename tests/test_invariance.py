@@ -63,3 +63,16 @@ def test_gap_counts_add_up(spark, small_dir):
     )
     joined = per_boot.join(gaps, ["unit_id", "boot_id"], "left").fillna(0, ["m"]).collect()
     assert all(r.m == r.expected for r in joined)
+
+
+def test_hot_buckets_are_split_without_changing_positions(spark, small_dir):
+    raw = read_readings(spark, small_dir)
+    normal = reading_series(raw).select(*KEY, "n").toPandas()
+    split = reading_series(raw, hot_rows=3).select(*KEY, "n").toPandas()
+    assert compare(split, normal, KEY) == []
+    # Made-up pile-up: every reading of a unit stamped with the same instant.
+    stuck = raw.withColumn("event_time", F.to_timestamp(F.lit("2026-05-04 00:00:00")))
+    a = reading_series(stuck).select(*KEY, "n").toPandas()
+    b = reading_series(stuck, hot_rows=5).select(*KEY, "n").toPandas()
+    assert compare(b, a, KEY) == []
+

@@ -270,3 +270,17 @@ def test_top_class_first_wins_a_tie(spark):
     cols = df.select(*[F.col("p")[i].alias(f"q{i}") for i in range(3)])
     top = top_class_columns(["q0", "q1", "q2"], ["a", "b", "c"])
     assert [r.c for r in cols.select(top["predicted"].alias("c")).collect()] == ["b", "a"]
+
+
+def test_utc_day_ignores_session_zone(spark):
+    from ripplewatch.functions.display import utc_day, utc_hour
+
+    df = spark.createDataFrame([(dt.datetime(2026, 5, 4, 23, 30),)], "t timestamp")
+    before = df.select(utc_day("t").alias("d"), utc_hour("t").alias("h")).first()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = df.select(utc_day("t").alias("d"), utc_hour("t").alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before.d == after.d == dt.date(2026, 5, 4)
+    assert before.h is not None and after.h is not None
