@@ -194,7 +194,12 @@ def reading_series(
 def bench_series(bench: DataFrame, bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
     """Distinct bench rows with ``seq``, the 1-based position in the run by timestamp."""
     return number_series(
-        keep_one(bench, BENCH_KEY), ["run_id"], ["timestamp"], seconds_bucket("timestamp", bucket_seconds), "seq"
+        keep_one(bench, BENCH_KEY),
+        ["run_id"],
+        ["timestamp"],
+        seconds_bucket("timestamp", bucket_seconds),
+        "seq",
+        refine=[F.floor(F.col("timestamp") * F.lit(1_000_000.0))],
     )
 
 

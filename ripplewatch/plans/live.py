@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplewatch.operators.series import number_series, time_bucket
+from ripplewatch.operators.series import SEQ_BLOCK, number_series, time_bucket
 from ripplewatch.plans.health import VERDICT_OUTPUT, bundle_for
 from ripplewatch.schemas import BUFFER, FEATURES, READINGS, RUL_FEATURES, WINDOW
 from ripplewatch.session import new_work_dir
@@ -42,8 +42,11 @@ def replay_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     rows = spark.read.schema(READINGS).parquet(f"{work}/rows")
+    # A collector may stamp a whole file with one arrival time; such a pile-up
+    # is split by exact time, unit and counter block.
+    refine = [F.unix_micros("received_at"), F.col("unit_id"), F.floor(F.col("seq_no") / F.lit(SEQ_BLOCK))]
     numbered = number_series(
-        rows, [], ["received_at", "unit_id", "seq_no", "boot_id"], time_bucket("received_at", 1), "arrival_n"
+        rows, [], ["received_at", "unit_id", "seq_no", "boot_id"], time_bucket("received_at", 1), "arrival_n", refine
     )
     return numbered.select(*[f.name for f in READINGS.fields], "arrival_n")
 
