@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ripplewatch.functions.display import fixed_decimals, fixed_with_unit, utc_day, utc_hour
+from ripplewatch.functions.display import utc_day, utc_hour
 from ripplewatch.operators import features as feat
 from ripplewatch.operators.models import ARTEFACTS, ModelBundle, load_bundle, save_bundle
 from ripplewatch.operators.scoring import score_monitor_rows
 from ripplewatch.operators.series import READING_KEY
 from ripplewatch.operators.verdicts import FAULT, VERDICT_COLUMNS
+from ripplewatch.operators.views import alerts_from, site_key, summary_text
 from ripplewatch.plans.diagnosis import train_diagnosis
 from ripplewatch.plans.inputs import readings_in_order
 from ripplewatch.plans.lifecycle import train_rul
@@ -73,41 +74,11 @@ def tick_verdicts(spark: SparkSession, data_dir: str, tick: int = 10) -> DataFra
     return last.select("unit_id", "tick", F.col("v.n").alias("last_n"), *[F.col(f"v.{c}").alias(c) for c in shown])
 
 
-def alerts_from(v: DataFrame) -> DataFrame:
-    """Red verdicts as alerts with a message."""
-    message = F.concat(
-        F.lit("ALERT: "),
-        F.col("fault_type"),
-        F.lit(" detected! Anomaly Score: "),
-        fixed_decimals("anomaly_score", 3),
-    )
-    return v.where(F.col("color") == F.lit("red")).select(
-        *KEY, "n", "event_time", "fault_type", "anomaly_score", message.alias("message")
-    )
-
-
 def fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of stored readings."""
     return alerts_from(verdicts(spark, data_dir))
 
 
-def summary_text(v: DataFrame) -> DataFrame:
-    """Display text of each verdict and its reading."""
-    ft = F.col("fault_type")
-    status_text = F.when(ft.isNull() | (ft == F.lit("None")), F.col("status")).otherwise(
-        F.concat(F.col("status"), F.lit(": "), ft)
-    )
-    return v.select(
-        *KEY,
-        status_text.alias("status_text"),
-        F.coalesce(fixed_decimals("RUL_prediction", 1), F.lit("N/A")).alias("rul_text"),
-        F.coalesce(fixed_decimals("confidence", 2), F.lit("")).alias("confidence_text"),
-        fixed_with_unit("reading_V_out", 2, "V").alias("v_out_text"),
-        fixed_with_unit("reading_I_load", 2, "A").alias("i_load_text"),
-        fixed_with_unit("reading_Temp_heatsink", 1, "°C").alias("temp_text"),
-    )
-
-
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each verdict rendered as display text."""
     return summary_text(verdicts(spark, data_dir))
@@ -120,11 +91,6 @@ def latest_rul_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     return last.select("unit_id", "v.n", "v.event_time", "v.status", "v.RUL_prediction")
 
 
-def site_key(col: str = "site"):
-    """Site name with surrounding white space removed and letters lower-cased."""
-    return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))
-
-
 def fleet_alerts_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per site, UTC day and fault type."""
     alerts = fault_alerts(spark, data_dir)

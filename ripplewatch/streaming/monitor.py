@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ripplewatch.operators.models import ModelBundle
 from ripplewatch.operators.scoring import score_monitor_rows
+from ripplewatch.operators.views import alerts_from
 from ripplewatch.schemas import READINGS, SENSORS
 from ripplewatch.streaming.buffer import INPUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA, make_advance
 from ripplewatch.streaming.ingest import batch_folder
@@ -83,8 +84,6 @@ def _written(root: str, batch_id: int) -> None:
 
 def sink_batch(verdicts: DataFrame, batch_id: int, out: str) -> None:
     """Write one micro-batch of verdicts into every sink."""
-    from ripplewatch.plans.health import alerts_from
-
     spark = verdicts.sparkSession
     v = verdicts.persist()
     try:

@@ -237,7 +237,7 @@ def test_csv_export_round_trip(spark, scratch):
 
 
 def test_site_keys_fold_case_and_space(spark):
-    from ripplewatch.plans.health import site_key
+    from ripplewatch.operators.views import site_key
 
     names = ["Quellstadt Süd ", "QUELLSTADT SÜD", "\u00a0quellstadt süd\t", None]
     df = spark.createDataFrame([(n,) for n in names], "site string")
