@@ -86,7 +86,7 @@ IDLE_TIMEOUT_MS = 7 * 24 * 3600 * 1000
 
 # Arrival-time watermark delay: rows delivered more than this out of arrival
 # order are treated as late.
-WATERMARK_DELAY = "1 day"
+WATERMARK_DELAY = "3 days"
 
 
 def first_seen_readings(
