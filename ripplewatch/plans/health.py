@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +32,11 @@ def diagnosis_bundle_path(spark: SparkSession, data_dir: str) -> str:
     """Train (or reuse) every model for a data folder and save them as one bundle."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     if key not in _BUNDLE_PATHS:
-        diag = train_diagnosis(spark, data_dir)
-        rul = train_rul(spark, data_dir)
+        # Diagnosis and remaining-life training are independent; run them together.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            diag_job = pool.submit(train_diagnosis, spark, data_dir)
+            rul_job = pool.submit(train_rul, spark, data_dir)
+            diag, rul = diag_job.result(), rul_job.result()
         bundle = ModelBundle(WINDOW, BUFFER, diag.baseline, diag.detector, diag.classifier, rul.model)
         _BUNDLE_PATHS[key] = save_bundle(spark, bundle, new_work_dir(spark, "bundle"))
     return _BUNDLE_PATHS[key]

@@ -76,3 +76,18 @@ def test_hot_buckets_are_split_without_changing_positions(spark, small_dir):
     b = reading_series(stuck, hot_rows=5).select(*KEY, "n").toPandas()
     assert compare(b, a, KEY) == []
 
+
+
+def test_global_numbering_with_split_buckets(spark, small_dir):
+    from ripplewatch.operators.series import number_series, time_bucket
+
+    rows = read_readings(spark, small_dir)
+    order = ["received_at", "unit_id", "seq_no", "boot_id"]
+    refine = [F.unix_micros("received_at"), F.col("unit_id"), F.floor(F.col("seq_no") / F.lit(7))]
+    plain = number_series(rows, [], order, time_bucket("received_at", 3600), "k").toPandas()
+    split = number_series(rows, [], order, time_bucket("received_at", 3600), "k", refine, hot_rows=2).toPandas()
+    assert sorted(plain["k"]) == list(range(1, len(plain) + 1))
+    cols = [*KEY, "received_at", "k"]
+    a = plain[cols].sort_values(cols).reset_index(drop=True)
+    b = split[cols].sort_values(cols).reset_index(drop=True)
+    assert a.equals(b)
