@@ -158,3 +158,26 @@ def test_feature_pipeline_estimator_round_trip(spark, scratch, data_root):
     a = z.orderBy("unit_id", "n").select("V_out").toPandas()
     b = back.transform(series).orderBy("unit_id", "n").select("V_out").toPandas()
     assert np.allclose(a["V_out"], b["V_out"])
+
+
+def test_held_out_rows_beat_simple_baselines(spark, labelled):
+    classes = ["Capacitor_Degradation", "MOSFET_Degradation", "Overheat"]
+    train = labelled.where(F.col("id") % 2 == 0)
+    test = labelled.where(F.col("id") % 2 == 1)
+    clf = fit_fault_classifier(train, FEATS, "fault_label", classes, rounds=10, depth=3)
+    scored, cols = clf.probability_columns(test, "_q")
+    out = scored.withColumns(top_class_columns(cols, classes)).toPandas()
+    majority = out["fault_label"].value_counts(normalize=True).max()
+    assert (out["predicted"] == out["fault_label"]).mean() > majority
+
+    rng = np.random.default_rng(2)
+    rows = [(c % 2, 5.0 - 0.002 * (c // 2) + rng.normal() * 0.01, 0.01, 0.02 + 0.0001 * (c // 2), 30.0, 200 - c // 2)
+            for c in range(400)]
+    cycles = spark.createDataFrame(
+        rows, "life long, V_out_mean double, V_out_std double, V_ripple_pkpk_mean double, Temp_heatsink_mean double, RUL long"
+    )
+    model = fit_rul_regressor(cycles.where("life = 0"), trees=20, depth=6)
+    pred = predict_rul(cycles.where("life = 1"), model).toPandas()
+    mae = (pred["RUL"] - pred["RUL_prediction"]).abs().mean()
+    mae_of_mean = (pred["RUL"] - pred["RUL"].mean()).abs().mean()
+    assert mae < mae_of_mean
