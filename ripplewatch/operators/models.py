@@ -51,14 +51,15 @@ class FaultClassifier:
         for k, model in enumerate(self.models):
             m = model.copy()
             m.setFeaturesCol(vec)
-            m.setProbabilityCol(f"_prob{k}").setRawPredictionCol(f"_raw{k}").setPredictionCol(f"_pred{k}")
+            # Only the probability is needed; empty names skip the other outputs.
+            m.setProbabilityCol(f"_prob{k}").setRawPredictionCol("").setPredictionCol("")
             scored = m.transform(scored)
             raw.append(f"_one{k}")
             scored = scored.withColumn(f"_one{k}", vector_to_array(F.col(f"_prob{k}"))[1])
         total = sum((F.col(c) for c in raw[1:]), F.col(raw[0]))
         scored = scored.withColumn("_total", total)
         scored = scored.withColumns({n: F.col(r) / F.col("_total") for n, r in zip(names, raw)})
-        drop = [vec, "_total", *raw] + [f"_{p}{k}" for k in range(len(self.models)) for p in ("prob", "raw", "pred")]
+        drop = [vec, "_total", *raw] + [f"_prob{k}" for k in range(len(self.models))]
         return scored.drop(*drop), names
 
     def probabilities(self, df: DataFrame, out: str = "probabilities") -> DataFrame:
