@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -105,6 +105,7 @@ class IsolationForestModel:
     right: np.ndarray
     path: np.ndarray
     offset: float | None = None
+    _shared: object = field(default=None, repr=False, compare=False)
 
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame, feature_cols: list[str], psi: int, offset: float | None = None):
@@ -157,8 +158,13 @@ def raw_scores(x: np.ndarray, a: dict) -> np.ndarray:
 
 
 def score_column(spark: SparkSession, model: IsolationForestModel) -> Column:
-    """A column with the raw score of the model's feature columns."""
-    shared = spark.sparkContext.broadcast(model.arrays())
+    """A column with the raw score of the model's feature columns.
+
+    The tree arrays are broadcast once per model and reused by later calls.
+    """
+    if model._shared is None:
+        model._shared = spark.sparkContext.broadcast(model.arrays())
+    shared = model._shared
 
     @F.pandas_udf(DoubleType())
     def _score(features: pd.DataFrame) -> pd.Series:
