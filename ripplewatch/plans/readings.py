@@ -37,8 +37,8 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 10-reading mean, sample std and first difference of the four rolled channels."""
     s = readings_in_order(spark, data_dir, ROLLED)
     rolled = feat.rolling_features(s, ["unit_id"], "n", WINDOW)
-    cols = [n for n in FEATURES[6:]]
-    return rolled.select(*KEY, "n", *cols)
+    # The 12 rolling columns follow the six raw and physics features.
+    return rolled.select(*KEY, "n", *FEATURES[6:])
 
 
 def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
