@@ -171,3 +171,19 @@ def test_monitor_sinks_equal_batch_with_restart(spark, scratch):
     assert all(live.loc[u, "alert_count"] == reds.get(u, 0) for u in live.index)
     alerts = read_sink(spark, os.path.join(out, "alerts")).count()
     assert alerts == int((want["color"] == "red").sum())
+
+
+def test_live_monitor_equals_batch_on_stored_readings(spark, data_root):
+    from ripplewatch.operators.scoring import score_monitor_rows
+    from ripplewatch.plans import health, live
+    from ripplewatch.sources import read_readings
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = live.monitor_stream(spark, data_dir).toPandas()
+    series = number_series(
+        first_received(read_readings(spark, data_dir), READING_KEY), ["unit_id"], ARRIVAL_ORDER,
+        time_bucket("received_at"), "n",
+    )
+    bundle = health.bundle_for(spark, data_dir)
+    want = score_monitor_rows(spark, feat.monitor_features(series, ["unit_id"], "n"), bundle)
+    assert compare(got, want.select(*got.columns).toPandas(), READING_KEY, rtol=1e-9, atol=1e-9) == []
