@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ripplewatch.functions.display import utc_day
@@ -73,10 +73,13 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
         .groupBy("unit_id", "boot_id", "_island")
         .agg(F.max("seq_no").alias("after_seq"))
     )
-    # One row per island; islands are few (one more than the gaps of a boot).
-    nxt = Window.partitionBy("unit_id", "boot_id").orderBy("_island")
-    gaps = islands.withColumn("missing", F.lead("_island").over(nxt) - F.col("_island"))
-    return gaps.where(F.col("missing").isNotNull()).select(
+    # Pair each run of present counters with the next one by rank, so a boot
+    # with very many gaps is still spread over many tasks.
+    boot = ["unit_id", "boot_id"]
+    ranked = number_series(islands, boot, ["_island"], F.floor(F.col("_island") / F.lit(RANK_BUCKET)), "_r")
+    following = ranked.select(*boot, (F.col("_r") - F.lit(1)).alias("_r"), F.col("_island").alias("_next"))
+    gaps = ranked.join(following, [*boot, "_r"]).withColumn("missing", F.col("_next") - F.col("_island"))
+    return gaps.select(
         "unit_id",
         "boot_id",
         "after_seq",
