@@ -28,7 +28,10 @@ from ripplewatch.llm.texts import Spans, mix, salted, slices, texts_of
 from ripplewatch.session import new_work_dir
 
 NGRAM, PERCENT = 5, 80
-TILE = 1024  # sets compared pairwise by one task at a time
+TILE = 1024  # sets of one tile that are compared pairwise in one place
+BITS = 1024  # of a set's bitmap
+PAIRS = 1 << 16  # compared at once
+_ROWS = 20_000  # of tiles handled by one call
 _BITS = np.uint64(52)  # of a shingle's hash; the bits above number the document
 _DOCS = 1 << 12
 _SPARE = 1.25  # parts beyond those that differences can touch, as some parts are empty
@@ -130,32 +133,45 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
-def _bitmaps(shingles: list[np.ndarray], width: int) -> np.ndarray:
-    """One row of ``width`` bits for each set."""
-    rows = np.repeat(np.arange(len(shingles)), [len(x) for x in shingles])
-    bits = np.zeros((len(shingles), width), bool)
-    bits[rows, (np.concatenate(shingles) & np.uint64(width - 1)).astype(np.int64)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+def _bitmaps(shingles: pd.Series) -> pd.Series:
+    """A bitmap of ``BITS`` hashed bits for each set."""
+    sets = [unpack(x) for x in shingles]
+    bits = np.zeros((len(sets), BITS), bool)
+    rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    if len(rows):
+        bits[rows, (np.concatenate(sets) % np.uint64(BITS)).astype(np.int64)] = True
+    return pd.Series([x.tobytes() for x in np.packbits(bits, axis=1)])
 
 
 def _compare_tiles(percent: int):
-    """Pairs of a tile in different components whose bit counts allow a link."""
+    """Pairs of one tile in different components whose bit counts allow a link.
+    One call handles many tiles."""
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, roots, sizes, side = (table[n].to_numpy() for n in ("set_id", "root", "n_shingles", "side"))
-        width = 1 << min(13, max(6, int(4 * sizes.max()).bit_length()))
-        maps = _bitmaps([unpack(x.as_buffer()) for x in table["shingles"]], width)
-        first, second = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
-        found = []
-        for i in first:
-            rest = second[(roots[second] != roots[i]) & ((side[second] == 2) | (second > i))]
-            only_i = np.bitwise_count(maps[i] & ~maps[rest]).sum(1)
-            only_j = np.bitwise_count(maps[rest] & ~maps[i]).sum(1)
-            most = np.minimum(sizes[i] - only_i.astype(np.int64), sizes[rest] - only_j.astype(np.int64))
-            near = rest[100 * most >= percent * (sizes[i] + sizes[rest] - most)]
-            found.append(np.stack([np.full(len(near), ids[i]), ids[near]]))
-        pairs = np.concatenate(found, 1) if found else np.empty((2, 0), np.int64)
-        return pa.table({"a": pa.array(pairs.min(0), pa.int64()), "b": pa.array(pairs.max(0), pa.int64())})
+        table = table.sort_by([("part", "ascending"), ("i", "ascending"), ("j", "ascending")])
+        part, i, j, ids, roots, sizes, side = (
+            table[n].to_numpy() for n in ("part", "i", "j", "set_id", "root", "n_shingles", "side")
+        )
+        maps = np.frombuffer(b"".join(x.as_py() for x in table["bitmap"]), np.uint64).reshape(len(ids), -1)
+        opens = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
+        after = np.repeat(np.append(opens[1:], len(ids)), np.diff(np.append(opens, len(ids)))) - np.arange(len(ids)) - 1
+        ends, found = np.cumsum(after), []
+        at = 0
+        while at < len(ids):  # every row with the rows behind it in its tile, a bounded number at a time
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] - after[at] + PAIRS, side="right")))
+            counts = after[at:to]
+            one = np.repeat(np.arange(at, to), counts)
+            two = one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(counts) - counts, counts)
+            near = (roots[one] != roots[two]) & ((side[one] != side[two]) | (side[one] == 0))
+            one, two = one[near], two[near]
+            only_one = np.bitwise_count(maps[one] & ~maps[two]).sum(1, dtype=np.int64)
+            only_two = np.bitwise_count(maps[two] & ~maps[one]).sum(1, dtype=np.int64)
+            most = np.minimum(sizes[one] - only_one, sizes[two] - only_two)
+            near = 100 * most >= percent * (sizes[one] + sizes[two] - most)
+            found.append(np.stack([ids[one[near]], ids[two[near]]]))
+            at = to
+        pairs = np.unique(np.sort(np.concatenate(found, 1), axis=0), axis=1)
+        return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
 
     return compare
 
@@ -230,7 +246,13 @@ def link_near_copies(
 
     root = F.coalesce("root", "set_id")
     placed = tiles.join(roots, F.col("set_id") == F.col("node"), "left").select("part", "held", "set_id", root.alias("root"))
-    split = placed.groupBy("part").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("part")
+    # Copies share many parts, so many tiles have the same members: one of each is enough.
+    split = placed.groupBy("part").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members")
+    )
+    split = split.where("low < high").groupBy("members").agg(F.min("part").alias("part")).select("part")
+    open_tiles = placed.join(split, "part").checkpoint()
+    calls = max(1, -(-open_tiles.count() // _ROWS))
     n_tiles = F.ceil(F.col("held") / TILE).cast("int")
     tile = F.pmod(F.xxhash64("set_id"), n_tiles).cast("int")
     # Tile i meets every tile j >= i; side says which of the two a row is for (0: both).
@@ -240,12 +262,12 @@ def link_near_copies(
             F.least(tile, j).alias("i"), F.greatest(tile, j).alias("j"), F.when(tile == j, 0).when(tile < j, 1).otherwise(2).alias("side")
         ),
     )
+    maps = sets.select("set_id", "n_shingles", F.pandas_udf(_bitmaps, "binary")("shingles").alias("bitmap"))
     pairwise = (
-        placed.join(split, "part")
-        .select("part", "set_id", "root", F.explode(meets).alias("meet"))
+        open_tiles.select("part", "set_id", "root", F.explode(meets).alias("meet"))
         .select("part", "set_id", "root", "meet.*")
-        .join(sets.select("set_id", "n_shingles", "shingles"), "set_id")
-        .groupBy("part", "i", "j")
+        .join(maps, "set_id")
+        .groupBy(F.pmod(F.xxhash64("part", "i", "j"), F.lit(calls)).alias("call"))
         .applyInArrow(_compare_tiles(percent), "a long, b long")
     )
     links = links.unionByName(_linked(pairwise.distinct(), sets, percent))
