@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplewatch.llm.blocks import (
-    BLOCK, LAST_ID, apply_with_answers, concat, contains, corpus_bytes, deal_blocks, held_elsewhere, pack, unpack,
+    ANSWERS, BLOCK, LAST_ID, apply_with_answers, concat, contains, corpus_bytes, deal_blocks, held_elsewhere, pack, unpack,
 )
 from ripplewatch.llm.components import components
 from ripplewatch.llm.texts import Spans, mix, salted, slices, texts_of
 from ripplewatch.session import new_work_dir
 
 NGRAM, PERCENT = 5, 80
+ROW = "__row"  # a fingerprint of a row's id and text
 TILE = 1024  # sets of one tile that are compared pairwise in one place
 BITS = 1024  # of a set's bitmap
 PAIRS = 1 << 16  # compared at once
@@ -36,7 +37,8 @@ _BITS = np.uint64(52)  # of a shingle's hash; the bits above number the document
 _DOCS = 1 << 12
 _SPARE = 1.25  # parts beyond those that differences can touch, as some parts are empty
 _SMALL = 200  # sets up to this size are cut in several ways, as few parts may all be empty
-_SETS = "doc_id long, text_print long, n_shingles long, set_id long, parts array<long>, shingles binary"
+_COARSE = ~np.uint64(0xFFFF)  # blocks exchange shorter fingerprints, which only have to rule parts out
+_SETS = "block int, doc_id long, row_print long, n_shingles long, set_id long, parts array<long>, bitmap binary, shingles binary"
 
 
 def _shingles(texts, width: int):
@@ -111,7 +113,7 @@ def _parts(sizes: np.ndarray, bounds: np.ndarray, hashes: np.ndarray, percent: i
 def _part_prints(text: str, width: int, percent: int):
     def prints(table: pa.Table) -> np.ndarray:
         return concat(
-            np.unique(_parts(np.diff(bounds), bounds, hashes, percent)[0])
+            np.unique(_parts(np.diff(bounds), bounds, hashes, percent)[0] & _COARSE)
             for _, bounds, hashes in _shingles(texts_of(table[text]), width)
         )
 
@@ -125,34 +127,64 @@ def _overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     )
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _may_link(percent: int):
+    """Whether bit counts allow two sets to reach the threshold."""
+
+    def allowed(one: np.ndarray, two: np.ndarray, n_one: np.ndarray, n_two: np.ndarray) -> np.ndarray:
+        only_one = np.bitwise_count(one & ~two).sum(1, dtype=np.int64)
+        only_two = np.bitwise_count(two & ~one).sum(1, dtype=np.int64)
+        most = np.minimum(n_one - only_one, n_two - only_two)
+        return 100 * most >= percent * (n_one + n_two - most)
+
+    return allowed
+
+
+def _rows_of(bitmaps) -> np.ndarray:
+    return np.frombuffer(b"".join(bitmaps), np.uint64).reshape(len(bitmaps), -1)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` from a table in the shared folder. Its size is then known, so
+    Spark broadcasts it in joins where it is small enough, and only there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, members: DataFrame, percent: int, path: str) -> DataFrame:
     """The pairs (``a``, ``b``) of sets that reach the threshold."""
-    overlap = F.pandas_udf(_overlap, "long")
-    one, two = (sets.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("shingles").alias(f"s_{x}")) for x in "ab")
+    allowed, overlap = _may_link(percent), F.pandas_udf(_overlap, "long")
+
+    @F.pandas_udf("boolean")
+    def near(one: pd.Series, two: pd.Series, n_one: pd.Series, n_two: pd.Series) -> pd.Series:
+        return pd.Series(allowed(_rows_of(one), _rows_of(two), n_one.to_numpy(), n_two.to_numpy()) if len(one) else [], dtype=bool)
+
+    one, two = (sets.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bitmap").alias(f"m_{x}")) for x in "ab")
+    pairs = pairs.join(one, "a").join(two, "b").where(near("m_a", "m_b", "n_a", "n_b")).select("a", "b", "n_a", "n_b")
+    pairs = _stored(pairs, f"{path}-pairs")
+    used = _stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), f"{path}-sets")
+    exact = members.where("shingles is not null").select("set_id", "shingles").join(used, "set_id", "left_semi").dropDuplicates(["set_id"])
+    one, two = (exact.select(F.col("set_id").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab")
     joined = pairs.join(one, "a").join(two, "b").withColumn("both", overlap("s_a", "s_b"))
     return joined.where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
-def _bitmaps(shingles: pd.Series) -> pd.Series:
-    """A bitmap of ``BITS`` hashed bits for each set."""
-    sets = [unpack(x) for x in shingles]
-    bits = np.zeros((len(sets), BITS), bool)
-    rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    if len(rows):
-        bits[rows, (np.concatenate(sets) % np.uint64(BITS)).astype(np.int64)] = True
-    return pd.Series([x.tobytes() for x in np.packbits(bits, axis=1)])
+def _bitmap(shingles: np.ndarray) -> bytes:
+    bits = np.zeros(BITS, bool)
+    bits[(shingles % np.uint64(BITS)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
 
 
 def _compare_tiles(percent: int):
     """Pairs of one tile in different components whose bit counts allow a link.
     One call handles many tiles."""
+    allowed = _may_link(percent)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("part", "ascending"), ("i", "ascending"), ("j", "ascending")])
         part, i, j, ids, roots, sizes, side = (
             table[n].to_numpy() for n in ("part", "i", "j", "set_id", "root", "n_shingles", "side")
         )
-        maps = np.frombuffer(b"".join(x.as_py() for x in table["bitmap"]), np.uint64).reshape(len(ids), -1)
+        maps = _rows_of(table["bitmap"].to_pylist())
         opens = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
         after = np.repeat(np.append(opens[1:], len(ids)), np.diff(np.append(opens, len(ids)))) - np.arange(len(ids)) - 1
         ends, found = np.cumsum(after), []
@@ -164,10 +196,7 @@ def _compare_tiles(percent: int):
             two = one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(counts) - counts, counts)
             near = (roots[one] != roots[two]) & ((side[one] != side[two]) | (side[one] == 0))
             one, two = one[near], two[near]
-            only_one = np.bitwise_count(maps[one] & ~maps[two]).sum(1, dtype=np.int64)
-            only_two = np.bitwise_count(maps[two] & ~maps[one]).sum(1, dtype=np.int64)
-            most = np.minimum(sizes[one] - only_one, sizes[two] - only_two)
-            near = 100 * most >= percent * (sizes[one] + sizes[two] - most)
+            near = allowed(maps[one], maps[two], sizes[one], sizes[two])
             found.append(np.stack([ids[one[near]], ids[two[near]]]))
             at = to
         pairs = np.unique(np.sort(np.concatenate(found, 1), axis=0), axis=1)
@@ -176,40 +205,25 @@ def _compare_tiles(percent: int):
     return compare
 
 
-def link_near_copies(
-    docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT, text: str = "text", doc_id: str = "doc_id"
-) -> DataFrame:
-    """``doc_id``, ``text_print``, ``n_shingles``, ``component_id`` and
-    ``component`` of every row of ``docs``.
-
-    A document's set holds its distinct runs of ``ngram`` words, with A-Z in
-    lower case; a shorter text is one run. Two documents link when their sets'
-    Jaccard similarity is at least ``percent`` hundredths, and components are
-    what links reach. ``component_id`` is the smallest id in the component,
-    ``component`` a fingerprint that names it. Texts that are null, empty or
-    blank have no set, link with nothing, and get their own id and a null
-    ``component``. Copies and repeated rows share a set and so a component.
-    """
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    total = corpus_bytes(docs)
-    dealt = deal_blocks(docs.withColumn("text_print", F.xxhash64("text")), total)
+def _components(dealt: DataFrame, total: int, ngram: int, percent: int, text: str, doc_id: str) -> DataFrame:
+    """``block``, ``doc_id``, ``row_print``, ``n_shingles``, ``component_id`` and
+    ``component`` of every row of documents dealt into blocks."""
+    dealt = dealt.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), ROW, BLOCK)
     elsewhere = held_elsewhere(dealt, _part_prints("text", ngram, percent), total)
 
     def describe(table: pa.Table, known: np.ndarray) -> pa.Table:
         """Sizes of all sets; parts and shingles of those that may have a partner."""
         texts = texts_of(table["text"])
         found = [(at, b, h, *_parts(np.diff(b), b, h, percent)) for at, b, h in _shingles(texts, ngram)]
-        all_parts = concat(np.unique(x[3]) for x in found)
-        all_parts.sort()
-        known = np.union1d(known, all_parts[1:][all_parts[1:] == all_parts[:-1]])
-        known = np.union1d(known, concat(_twice(x[3], x[4]) for x in found))
+        known = np.union1d(known, _twice(concat(x[3] for x in found) & _COARSE, concat((x[4] + x[0] for x in found), np.int64)))
         sizes = concat((np.diff(x[1]) for x in found), np.int64)
-        set_ids, parts, shingles, seen = [], [None] * len(sizes), [None] * len(sizes), set()
+        set_ids, seen = [], set()
+        parts, maps, shingles = ([None] * len(sizes) for _ in range(3))
         for at, bounds, hashes, prints, owners in found:
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes))])
             ids = mix((sums[bounds[1:]] - sums[bounds[:-1]]) ^ mix(np.diff(bounds).astype(np.uint64))).view(np.int64)
             set_ids.append(ids)
-            shared = contains(known, prints)
+            shared = contains(known, prints & _COARSE)
             prints, owners = prints[shared], owners[shared]
             order = np.argsort(owners, kind="stable")
             prints, cuts = prints[order].view(np.int64), np.searchsorted(owners[order], np.arange(len(bounds)))
@@ -217,31 +231,36 @@ def link_near_copies(
                 if ids[row] not in seen:
                     seen.add(ids[row])
                     parts[at + row] = prints[cuts[row] : cuts[row + 1]]
-                    shingles[at + row] = pack(hashes[bounds[row] : bounds[row + 1]])
+                    own = hashes[bounds[row] : bounds[row + 1]]
+                    maps[at + row], shingles[at + row] = _bitmap(own), pack(own)
         return pa.table(
             {
+                "block": table[BLOCK],
                 "doc_id": table["doc_id"],
-                "text_print": table["text_print"],
+                "row_print": table[ROW],
                 "n_shingles": pa.array(sizes),
                 "set_id": pa.array(concat(set_ids, np.int64), mask=sizes == 0),
                 "parts": pa.array(parts, pa.list_(pa.int64())),
+                "bitmap": pa.array(maps, pa.binary()),
                 "shingles": pa.array(shingles, pa.binary()),
             }
         )
 
-    spark = docs.sparkSession
-    path = f"{new_work_dir(spark, 'near-copies')}/sets"
+    spark = dealt.sparkSession
+    work = new_work_dir(spark, "near-copies")
+    path = f"{work}/members"
     apply_with_answers(dealt, elsewhere, describe, _SETS).write.parquet(path)
     members = spark.read.schema(_SETS).parquet(path)
-    sets = members.where("parts is not null").dropDuplicates(["set_id"])
+    sets = members.where("parts is not null").select("set_id", "n_shingles", "parts", "bitmap").dropDuplicates(["set_id"])
+    sets = _stored(sets, f"{work}/sets")
 
     # The most typical set of a tile shares the largest number of its parts.
     postings = sets.select("set_id", F.size("parts").alias("typical"), F.explode("parts").alias("part"))
     centres = postings.groupBy("part").agg(F.count("*").alias("held"), F.max(F.struct("typical", "set_id")).alias("centre"))
     centres = centres.where("held > 1").select("part", "held", F.col("centre.set_id").alias("centre"))
-    tiles = postings.join(centres, "part").select("part", "held", "set_id", "centre").checkpoint()
+    tiles = _stored(postings.join(centres, "part").select("part", "held", "set_id", "centre"), f"{work}/tiles")
     stars = tiles.where("set_id <> centre").select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b"))
-    links = _linked(stars.distinct(), sets, percent).checkpoint()
+    links = _linked(stars.distinct(), sets, members, percent, f"{work}/stars").checkpoint()
     roots = components(links)
 
     root = F.coalesce("root", "set_id")
@@ -251,7 +270,7 @@ def link_near_copies(
         F.min("root").alias("low"), F.max("root").alias("high"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members")
     )
     split = split.where("low < high").groupBy("members").agg(F.min("part").alias("part")).select("part")
-    open_tiles = placed.join(split, "part").checkpoint()
+    open_tiles = _stored(placed.join(split, "part"), f"{work}/open")
     calls = max(1, -(-open_tiles.count() // _ROWS))
     n_tiles = F.ceil(F.col("held") / TILE).cast("int")
     tile = F.pmod(F.xxhash64("set_id"), n_tiles).cast("int")
@@ -262,26 +281,43 @@ def link_near_copies(
             F.least(tile, j).alias("i"), F.greatest(tile, j).alias("j"), F.when(tile == j, 0).when(tile < j, 1).otherwise(2).alias("side")
         ),
     )
-    maps = sets.select("set_id", "n_shingles", F.pandas_udf(_bitmaps, "binary")("shingles").alias("bitmap"))
     pairwise = (
         open_tiles.select("part", "set_id", "root", F.explode(meets).alias("meet"))
         .select("part", "set_id", "root", "meet.*")
-        .join(maps, "set_id")
+        .join(sets.drop("parts"), "set_id")
         .groupBy(F.pmod(F.xxhash64("part", "i", "j"), F.lit(calls)).alias("call"))
         .applyInArrow(_compare_tiles(percent), "a long, b long")
     )
-    links = links.unionByName(_linked(pairwise.distinct(), sets, percent))
+    links = links.unionByName(_linked(pairwise.distinct(), sets, members, percent, f"{work}/rest"))
     roots = components(links)
 
-    placed = members.join(roots, F.col("set_id") == F.col("node"), "left").select(
-        "doc_id", "text_print", "n_shingles", root.alias("component")
-    )
+    members = members.select("block", "doc_id", "row_print", "n_shingles", "set_id")
+    placed = members.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("component", root)
     lowest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     return placed.join(lowest, "component", "left").select(
-        "doc_id", "text_print", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"), "component"
+        "block", "doc_id", "row_print", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"), "component"
     )
 
 
+def link_near_copies(
+    docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT, text: str = "text", doc_id: str = "doc_id"
+) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``component`` of every
+    row of ``docs``.
+
+    A document's set holds its distinct runs of ``ngram`` words, with A-Z in
+    lower case; a shorter text is one run. Two documents link when their sets'
+    Jaccard similarity is at least ``percent`` hundredths, and components are
+    what links reach. ``component_id`` is the smallest id in the component,
+    ``component`` a fingerprint that names it. Texts that are null, empty or
+    blank have no set, link with nothing, and get their own id and a null
+    ``component``. Copies and repeated rows share a set and so a component.
+    """
+    total = corpus_bytes(docs, text)
+    dealt = deal_blocks(docs.select(doc_id, text).withColumn(ROW, F.lit(0).cast("long")), total, doc_id)
+    return _components(dealt, total, ngram, percent, text, doc_id).drop("block", "row_print")
+
+
 def _twice(prints: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Parts that two sets of one slice hold."""
     order = np.lexsort((owners, prints))
@@ -289,18 +325,33 @@ def _twice(prints: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return prints[1:][(prints[1:] == prints[:-1]) & (owners[1:] != owners[:-1])]
 
 
-def drop_near_copies(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
-    """One document of every component, the one with the smallest id; documents
-    without words all stay. The columns are those of ``docs``."""
-    linked = link_near_copies(docs, ngram, percent)
-    first = F.coalesce("doc_id", F.lit(LAST_ID)) == F.coalesce("component_id", F.lit(LAST_ID))
-    kept = linked.where(first & F.col("component").isNotNull())
-    kept = kept.groupBy("component").agg(F.min(F.struct("doc_id", "text_print")).alias("of")).select("of.*").distinct()
-    kept = kept.select(F.col("doc_id").alias("__id"), F.col("text_print").alias("__print"))
-    blank = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    mine = F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__print"))
-    same = docs.where(~blank).join(kept, mine).dropDuplicates(["__id", "__print"]).drop("__id", "__print")
-    return same.unionByName(docs.where(blank))
+def drop_near_copies(
+    docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT, text: str = "text", doc_id: str = "doc_id"
+) -> DataFrame:
+    """One document of every component, the one with the smallest id (of rows
+    that share it, one); documents without words all stay. The columns are
+    those of ``docs``."""
+    total = corpus_bytes(docs, text)
+    dealt = deal_blocks(docs.withColumn(ROW, F.xxhash64(doc_id, text)), total, doc_id)
+    linked = _components(dealt, total, ngram, percent, text, doc_id)
+    first = F.min(F.struct(F.coalesce("doc_id", F.lit(LAST_ID)), "row_print", "block")).alias("of")
+    kept = linked.where("component is not null").groupBy("component").agg(first).select("of.block", "of.row_print")
+    blank = linked.where("component is null").select("block", "row_print")
+
+    def packed(table: pa.Table) -> pa.Table:
+        prints = np.unique(table["row_print"].to_numpy().view(np.uint64))
+        return pa.table({"block": table["block"][:1], "prints": pa.array([pack(prints)], pa.binary())})
+
+    def keep(table: pa.Table, known: np.ndarray) -> pa.Table:
+        rows = table[ROW].to_numpy().view(np.uint64)
+        chosen = contains(known, rows)
+        first = np.zeros(len(rows), bool)
+        first[np.unique(rows, return_index=True)[1]] = True
+        empty = texts_of(table[text]).words().counts() == 0
+        return table.filter(pa.array(chosen & (first | empty))).drop_columns([ROW, BLOCK])
+
+    answers = kept.unionByName(blank).groupBy("block").applyInArrow(packed, ANSWERS)
+    return apply_with_answers(dealt, answers, keep, docs.schema)
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
