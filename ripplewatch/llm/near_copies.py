@@ -29,7 +29,7 @@ from ripplewatch.session import new_work_dir
 
 NGRAM, PERCENT = 5, 80
 ROW = "__row"  # a fingerprint of a row's id and text
-TILE = 1024  # sets of one tile that are compared pairwise in one place
+TILE = 4096  # sets of one tile that are compared pairwise in one place
 BITS = 1024  # of a set's bitmap
 PAIRS = 1 << 16  # compared at once
 _ROWS = 20_000  # of tiles handled by one call
