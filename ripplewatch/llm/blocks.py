@@ -33,10 +33,10 @@ def corpus_bytes(docs: DataFrame, text: str = "text") -> int:
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
 
-def deal_blocks(docs: DataFrame, total: int, doc_id: str = "doc_id") -> DataFrame:
+def deal_blocks(docs: DataFrame, total: int, doc_id: str = "doc_id", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add the number of each document's block: equal shares of the documents
     in order of id. Rows with equal ids share a block."""
-    n = max(1, -(-total // BLOCK_BYTES))
+    n = max(1, -(-total // block_bytes))
     place = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID))
     if n == 1:
         return docs.withColumn(BLOCK, F.lit(0)).repartition(BLOCK)

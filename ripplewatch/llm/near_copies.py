@@ -161,9 +161,12 @@ def _linked(pairs: DataFrame, sets: DataFrame, members: DataFrame, percent: int,
     one, two = (sets.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bitmap").alias(f"m_{x}")) for x in "ab")
     pairs = pairs.join(one, "a").join(two, "b").where(near("m_a", "m_b", "n_a", "n_b")).select("a", "b", "n_a", "n_b")
     pairs = _stored(pairs, f"{path}-pairs")
-    used = _stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), f"{path}-sets")
-    exact = members.where("shingles is not null").select("set_id", "shingles").join(used, "set_id", "left_semi").dropDuplicates(["set_id"])
-    one, two = (exact.select(F.col("set_id").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab")
+    # Many pairs share their second set, so its shingles are looked up once. The
+    # same set may come from several blocks; a link found twice is one link.
+    centres = _stored(pairs.select(F.col("b").alias("set_id")).distinct(), f"{path}-centres")
+    exact = members.where("shingles is not null").select("set_id", "shingles")
+    one = exact.select(F.col("set_id").alias("a"), F.col("shingles").alias("s_a"))
+    two = exact.join(centres, "set_id", "left_semi").dropDuplicates(["set_id"]).select(F.col("set_id").alias("b"), F.col("shingles").alias("s_b"))
     joined = pairs.join(one, "a").join(two, "b").withColumn("both", overlap("s_a", "s_b"))
     return joined.where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
@@ -259,7 +262,7 @@ def _components(dealt: DataFrame, total: int, ngram: int, percent: int, text: st
     centres = postings.groupBy("part").agg(F.count("*").alias("held"), F.max(F.struct("typical", "set_id")).alias("centre"))
     centres = centres.where("held > 1").select("part", "held", F.col("centre.set_id").alias("centre"))
     tiles = _stored(postings.join(centres, "part").select("part", "held", "set_id", "centre"), f"{work}/tiles")
-    stars = tiles.where("set_id <> centre").select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b"))
+    stars = tiles.where("set_id <> centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
     links = _linked(stars.distinct(), sets, members, percent, f"{work}/stars").checkpoint()
     roots = components(links)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ripplewatch.llm.blocks import (
-    ANSWERS, BLOCK, SHARD_BYTES, SHARDED, compare_blocks, apply_with_answers, concat, contains, corpus_bytes, deal_blocks,
+    ANSWERS, BLOCK, BLOCK_BYTES, SHARD_BYTES, SHARDED, compare_blocks, apply_with_answers, concat, contains, corpus_bytes, deal_blocks,
     pack, repeats, shard_rows, unpack_column,
 )
 from ripplewatch.llm.texts import Spans, Texts, covered, salted, slices, texts_of
@@ -212,8 +212,8 @@ def remove_repeated_bytes(
     docs = docs.drop(*own)
     spark = docs.sparkSession
     total = corpus_bytes(docs, text)
-    shards = max(1, -(-total // (4 * SHARD_BYTES)))
-    dealt = deal_blocks(docs, total, doc_id)
+    shards = max(1, -(-total // SHARD_BYTES))
+    dealt = deal_blocks(docs, total, doc_id, BLOCK_BYTES // 2)  # arrays here have an entry per byte
 
     work = new_work_dir(spark, "suffix-levels")
     build = _suffix_array(text, length, shards)

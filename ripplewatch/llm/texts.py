@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20  # bytes worked on at once; a longer document is a slice of its own
+SLICE_BYTES = 1 << 19  # bytes worked on at once; a longer document is a slice of its own
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LENGTH = np.uint64(0xD6E8FEB86659FD93)
