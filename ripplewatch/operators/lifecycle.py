@@ -29,16 +29,17 @@ def cycle_health(rows: DataFrame, unit_models: DataFrame) -> DataFrame:
 
 
 def cut_at_failure(
-    health: DataFrame, threshold: float = FAILURE_RATIO, max_cycles: int = MAX_CYCLES
+    health: DataFrame, threshold: float = FAILURE_RATIO, max_cycles: int = MAX_CYCLES, cap_failed: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """Kept cycles (before the first cycle at the threshold, below the cap) and
-    one row per life with ``failure_cycle`` and ``failed``."""
+    one row per life with ``failure_cycle`` and ``failed``. Without
+    ``cap_failed`` the cap holds only for lives that never fail."""
     lives = health.groupBy("life_id").agg(
         F.min(F.when(F.col("health") >= F.lit(threshold), F.col("cycle_id"))).alias("failure_cycle")
     ).withColumn("failed", F.col("failure_cycle").isNotNull())
     kept = (
         health.join(lives, "life_id")
-        .where(F.col("cycle_id") < F.lit(max_cycles))
+        .where((F.col("cycle_id") < F.lit(max_cycles)) | (F.col("failed") & F.lit(not cap_failed)))
         .where(F.col("failure_cycle").isNull() | (F.col("cycle_id") < F.col("failure_cycle")))
     )
     return kept.select("life_id", "cycle_id", "health", "failed"), lives

@@ -48,6 +48,9 @@ def exact_percentile(df: DataFrame, col: str, q: float, accuracy: int = 10_000)
             vals = sorted(r["_x"] for r in data.where(cond).collect())
             v_lo, v_hi = vals[lo - below - 1], vals[hi - below - 1]
             return n, v_lo + frac * (v_hi - v_lo)
+        value = _among_ties(data, lower, upper, below, inside, lo, hi, frac)
+        if value is not None:
+            return n, value
         margin = 2.0 * inside / accuracy + 2.0
         p_a = max(0.0, (lo - below - margin) / inside)
         p_b = min(1.0, (hi - below + margin) / inside)
@@ -57,6 +60,24 @@ def exact_percentile(df: DataFrame, col: str, q: float, accuracy: int = 10_000)
     raise RuntimeError("could not isolate the percentile")
 
 
+def _among_ties(
+    data: DataFrame, lower: float | None, upper: float | None, below: int, inside: int, lo: int, hi: int, frac: float
+) -> float | None:
+    """The percentile if a neighbour rank falls on an end of the bracket, where
+    more equal values may stand than can be brought back."""
+    if lower is None or upper is None:
+        return None
+    ties = data.agg(F.count_if(F.col("_x") == F.lit(lower)), F.count_if(F.col("_x") == F.lit(upper))).first()
+    if below + ties[0] >= lo:
+        v_hi = lower if below + ties[0] >= hi else data.where(F.col("_x") > F.lit(lower)).agg(F.min("_x")).first()[0]
+        return lower + frac * (v_hi - lower)
+    if below + inside - ties[1] < hi:
+        before = below + inside - ties[1]
+        v_lo = upper if before < lo else data.where(F.col("_x") < F.lit(upper)).agg(F.max("_x")).first()[0]
+        return v_lo + frac * (upper - v_lo)
+    return None
+
+
 def approx_percentile(df: DataFrame, col: str, q: float, accuracy: int = 10_000) -> DataFrame:
     """One row: ``n_rows`` and a value whose rank is within ``n / accuracy`` of
     ``q * n``, from Spark's mergeable quantile sketch."""

@@ -74,5 +74,7 @@ def verdict_columns(
             "confidence": F.when(is_fault, round_half_even("_confidence", 2)),
             "RUL_prediction": F.when(scored_row, round_half_even("_rul", 1)),
             "debug": F.when(F.col("status") == F.lit(PROCESSING), reason),
+            # The reading that fills the window has features but no verdict yet.
+            "feature_n": F.when(~buffering, F.col("feature_n")),
         }
     )

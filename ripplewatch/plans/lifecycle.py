@@ -51,10 +51,10 @@ def _wear(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_one(read_wear_tests(spark, data_dir), WEAR_KEY)
 
 
-def _cut(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _cut(spark: SparkSession, data_dir: str, cap_failed: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     rows = _wear(spark, data_dir)
     health = life.cycle_health(rows, unit_models(spark, data_dir))
-    kept, lives = life.cut_at_failure(health)
+    kept, lives = life.cut_at_failure(health, cap_failed=cap_failed)
     return rows, kept, lives
 
 
@@ -89,7 +89,7 @@ def backfill_rul(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cut_at_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept cycles of each life with their health and whether the life failed."""
-    _, kept, _ = _cut(spark, data_dir)
+    _, kept, _ = _cut(spark, data_dir, cap_failed=True)
     return kept
 
 

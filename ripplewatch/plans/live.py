@@ -18,7 +18,9 @@ from ripplewatch.session import new_work_dir
 from ripplewatch.streaming.ingest import read_reading_stream, read_sink, start_ingest
 from ripplewatch.streaming.monitor import snapshot, start_features, start_monitor
 
-READINGS_FILE = "readings.parquet"
+# A pattern that matches the table itself, so that a stream reads it whether it
+# is one file or a folder of part files.
+READINGS_TABLE = "readings.parque[t]"
 FILES_PER_TRIGGER = 1
 
 _RUNS: dict[tuple[str, str, str], str] = {}
@@ -31,7 +33,7 @@ def _key(spark: SparkSession, data_dir: str, what: str) -> tuple[str, str, str]:
 def replay_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row delivered once through a file stream, numbered in arrival order."""
     work = new_work_dir(spark, "replay")
-    stream = read_reading_stream(spark, data_dir, READINGS_FILE, FILES_PER_TRIGGER)
+    stream = read_reading_stream(spark, f"{data_dir}/{READINGS_TABLE}", FILES_PER_TRIGGER)
     q = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", f"{work}/checkpoint")
@@ -56,7 +58,7 @@ def ingested(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     key = _key(spark, data_dir, "ingest")
     if key not in _RUNS:
         work = new_work_dir(spark, "stream_ingest")
-        stream = read_reading_stream(spark, data_dir, READINGS_FILE, FILES_PER_TRIGGER)
+        stream = read_reading_stream(spark, f"{data_dir}/{READINGS_TABLE}", FILES_PER_TRIGGER)
         start_ingest(spark, stream, f"{work}/clean", f"{work}/quarantine", f"{work}/checkpoint").awaitTermination()
         _RUNS[key] = work
     work = _RUNS[key]

@@ -5,8 +5,7 @@ already accepted, stored as merged intervals. A boot's counter runs 1, 2, 3 ...
 with few gaps, so the state stays a handful of numbers however long the boot
 runs. Within a micro-batch a boot's rows are sorted by arrival and the
 earliest copy of each counter is kept; counters already in the state are
-dropped. A boot whose newest arrival is ``idle_timeout_ms`` behind the
-arrival-time watermark is evicted.
+dropped. Boots are never forgotten, so no repeat comes too late to be dropped.
 """
 
 from __future__ import annotations
@@ -51,14 +50,11 @@ def already_seen(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return inside
 
 
-def make_first_seen(idle_timeout_ms: int):
+def make_first_seen():
     """The state function for ``applyInPandasWithState``."""
     columns = [f.name for f in READINGS.fields]
 
     def first_seen(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         rows = pd.concat(list(chunks), ignore_index=True)
         if rows.empty:
             return
@@ -72,32 +68,19 @@ def make_first_seen(idle_timeout_ms: int):
         new = fresh["seq_no"].to_numpy(dtype=np.int64)
         starts, ends = merge_intervals(np.concatenate([starts, new]), np.concatenate([ends, new]))
         state.update((starts.tolist(), ends.tolist()))
-        newest_ms = int(pd.Timestamp(rows["received_at"].max()).timestamp() * 1000)
-        state.setTimeoutTimestamp(max(newest_ms + idle_timeout_ms, state.getCurrentWatermarkMs() + 1))
         if not fresh.empty:
             yield fresh[columns]
 
     return first_seen
 
 
-# A boot idle this long has ended; its state is dropped.
-IDLE_TIMEOUT_MS = 7 * 24 * 3600 * 1000
-
-
-# Arrival-time watermark delay: rows delivered more than this out of arrival
-# order are treated as late.
-WATERMARK_DELAY = "3 days"
-
-
-def first_seen_readings(
-    stream: DataFrame, idle_timeout_ms: int = IDLE_TIMEOUT_MS, watermark_delay: str = WATERMARK_DELAY
-) -> DataFrame:
+def first_seen_readings(stream: DataFrame) -> DataFrame:
     """Each streamed reading once: its earliest copy within the batch where it
-    first arrives; later copies in later batches are dropped."""
-    return (
-        stream.withWatermark("received_at", watermark_delay)
-        .groupBy("unit_id", "boot_id")
-        .applyInPandasWithState(
-            make_first_seen(idle_timeout_ms), READINGS, SEEN_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-        )
+    first arrives; later copies in later batches are dropped.
+
+    There is no watermark: a reading is accepted however late it comes, and a
+    repeat is dropped however long its boot was idle. A boot's state is the few
+    intervals of counters it has sent."""
+    return stream.groupBy("unit_id", "boot_id").applyInPandasWithState(
+        make_first_seen(), READINGS, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

@@ -21,12 +21,10 @@ QUARANTINE_REASON = "all five sensors missing"
 
 
 def read_reading_stream(
-    spark: SparkSession, source: str, glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """File stream of readings with the declared schema; NaN/inf become NULL."""
     reader = spark.readStream.schema(READINGS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return normalise_sensors(reader.parquet(source))

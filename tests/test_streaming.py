@@ -64,14 +64,14 @@ def test_stream_equals_batch_with_restart(spark, scratch):
     early = readings[readings["received_at"] <= cuts[1]]
     write_slices(early, landing, cuts[:1])
     clean, quarantine, ckpt = [os.path.join(scratch, p) for p in ("clean", "quarantine", "ckpt")]
-    stream = read_reading_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
+    stream = read_reading_stream(spark, landing, max_files_per_trigger=1)
     start_ingest(spark, stream, clean, quarantine, ckpt).awaitTermination()
     feats_out, feats_ckpt = os.path.join(scratch, "feats"), os.path.join(scratch, "feats_ckpt")
     start_features(spark, [clean, quarantine], feats_out, feats_ckpt, 10, 20).awaitTermination()
 
     late = readings[readings["received_at"] > cuts[1]]
     late.to_parquet(os.path.join(landing, "slice_002.parquet"), index=False, coerce_timestamps="us")
-    stream = read_reading_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
+    stream = read_reading_stream(spark, landing, max_files_per_trigger=1)
     start_ingest(spark, stream, clean, quarantine, ckpt).awaitTermination()
     start_features(spark, [clean, quarantine], feats_out, feats_ckpt, 10, 20).awaitTermination()
 
@@ -143,7 +143,7 @@ def test_monitor_sinks_equal_batch_with_restart(spark, scratch):
     out, mon_ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "mon_ckpt")
 
     def run():
-        stream = read_reading_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
+        stream = read_reading_stream(spark, landing, max_files_per_trigger=1)
         start_ingest(spark, stream, clean, quarantine, ckpt).awaitTermination()
         start_monitor(spark, [clean, quarantine], bundle, out, mon_ckpt).awaitTermination()
 
