@@ -34,7 +34,7 @@ MIN_DIFFERING = 0.5  # share of the documents with a line that must differ aroun
 _CONTINUATION = byte_set((0x80, 0xBF))
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
-_LINES = "block int, host long, line long, around long, text_print long"
+_LINES = "block int, host long, line long, around long, texts long"
 
 
 def _hosts(column: pa.ChunkedArray) -> np.ndarray:
@@ -80,8 +80,9 @@ def _host_lines(text: str, host: str):
             low = np.where(np.diff(first) > 0, prints[np.minimum(first[:-1], max(0, len(prints) - 1))] if len(prints) else 0, 0)
             found.append(np.stack([hosts[at:to], hosts[at:to], low.astype(np.uint64), whole]))
         rows = np.unique(np.concatenate(found, 1), axis=1).view(np.int64) if found else np.empty((4, 0), np.int64)
+        rows, texts = np.unique(rows[:3], axis=1, return_counts=True)  # equal texts of a block count once
         block = np.full(rows.shape[1], table[BLOCK][0].as_py(), np.int32)
-        return pa.table(dict(zip(("block", "host", "line", "around", "text_print"), (pa.array(x) for x in (block, *rows)))))
+        return pa.table(dict(zip(("block", "host", "line", "around", "texts"), (pa.array(x) for x in (block, *rows, texts)))))
 
     return collect
 
@@ -148,8 +149,7 @@ def apply_quality_rules(
     dealt = deal_blocks(docs, corpus_bytes(docs, text), doc_id)
     lines = dealt.groupBy(BLOCK).applyInArrow(_host_lines(text, host), _LINES)
     held = (
-        lines.select("host", "line", "around", "text_print").distinct()
-        .groupBy("host", "line", "around").agg(F.count("*").alias("texts"))
+        lines.groupBy("host", "line", "around").agg(F.sum("texts").alias("texts"))
         .groupBy("host", "line").agg(F.count("*").alias("differing"), F.sum("texts").alias("texts"))
     )
     size = held.where("host = line").select("host", F.col("differing").alias("size"))
