@@ -52,6 +52,20 @@ def baseline_stats(features: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
+def scale_by_group(features: DataFrame, healthy: DataFrame, group: str, names: list[str]) -> DataFrame:
+    """Scale each row of ``features`` against the ``healthy`` rows of its own
+    ``group``. Rows whose group has no healthy row keep their place with NULLs."""
+    aggs = []
+    for c in names:
+        aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_pop(c).alias(f"_std_{c}")]
+    stats = healthy.groupBy(group).agg(*aggs)
+    scaled = {
+        c: (F.col(c) - F.col(f"_mean_{c}")) / F.when(F.col(f"_std_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"_std_{c}"))
+        for c in names
+    }
+    return features.join(stats, group, "left").withColumns(scaled).select(*features.columns)
+
+
 @dataclass(frozen=True)
 class Baseline:
     """Frozen scaling statistics, small enough to inline as literals."""

@@ -8,7 +8,7 @@ per-life tables are small; readings only meet them through a join on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplewatch.operators.series import number_series
@@ -79,6 +79,27 @@ def cycle_features(labelled: DataFrame) -> DataFrame:
     )
 
 
+def survival(lives: DataFrame, group: str) -> DataFrame:
+    """Share of lives of each ``group`` that outlast each cycle at which one failed.
+
+    ``lives`` has a ``failure_cycle`` (NULL: stopped unfailed) and a
+    ``last_cycle``. A stopped life is at risk up to its last cycle and never
+    counts as a failure. Windows run over one row per group and cycle.
+    """
+    ends = lives.select(group, "failure_cycle", F.coalesce("failure_cycle", "last_cycle").alias("cycle_id"))
+    steps = ends.groupBy(group, "cycle_id").agg(
+        F.count(F.lit(1)).alias("_ended"), F.count("failure_cycle").alias("n_failed")
+    )
+    order = Window.partitionBy(group).orderBy("cycle_id")
+    steps = steps.withColumn("at_risk", F.sum("_ended").over(order.rowsBetween(0, Window.unboundedFollowing)))
+    left = F.product(F.lit(1.0) - F.col("n_failed") / F.col("at_risk"))
+    return (
+        steps.withColumn("survival", left.over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("n_failed") > 0)
+        .select(group, "cycle_id", "at_risk", "n_failed", "survival")
+    )
+
+
 def order_lives(labelled: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     """Lives by first appearance (ties by id); the first ``floor(f * lives)`` train."""
     lives = labelled.groupBy("life_id").agg(F.min("event_time").alias("first_event_time"))

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplewatch.operators import features as feat
-from ripplewatch.operators.baseline import Baseline, baseline_stats
+from ripplewatch.operators.baseline import Baseline, baseline_stats, scale_by_group
 from ripplewatch.operators.isolation_forest import score_column
-from ripplewatch.operators.series import READING_KEY
+from ripplewatch.operators.series import BENCH_KEY, READING_KEY
 from ripplewatch.plans.diagnosis import bench_feature_rows, train_diagnosis
-from ripplewatch.plans.inputs import HEALTHY_SCENARIO, readings_in_order
+from ripplewatch.plans.inputs import HEALTHY_SCENARIO, bench_in_order, readings_in_order
 from ripplewatch.schemas import FEATURES, SENSORS, WINDOW
+from ripplewatch.sources import read_converters
 
 
 def _reading_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,17 @@ def healthy_baseline_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     return healthy_baseline(spark, data_dir).scale(_reading_features(spark, data_dir))
 
 
+def model_baseline_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading feature row against the healthy bench runs of its unit's own
+    product model, so that products with different outputs can be compared."""
+    models = read_converters(spark, data_dir).select("unit_id", "model_code").distinct()
+    bench = bench_in_order(spark, data_dir, (HEALTHY_SCENARIO,))
+    healthy = feat.extract_features(bench, ["run_id"], BENCH_KEY, "seq", WINDOW, extra_cols=["unit_id"])
+    rows = _reading_features(spark, data_dir).join(models, "unit_id", "left")
+    scaled = scale_by_group(rows, healthy.join(models, "unit_id"), "model_code", FEATURES)
+    return scaled.select(*READING_KEY, "n", "model_code", *FEATURES)
+
+
 def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly score and flag of every reading feature row."""
     diag = train_diagnosis(spark, data_dir)

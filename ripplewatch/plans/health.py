@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplewatch.functions.display import utc_day, utc_hour
+from ripplewatch.functions.display import utc_hour
 from ripplewatch.operators import features as feat
+from ripplewatch.operators import labels as lab
 from ripplewatch.operators.models import ARTEFACTS, ModelBundle, load_bundle, save_bundle
 from ripplewatch.operators.scoring import score_monitor_rows
 from ripplewatch.operators.series import READING_KEY
-from ripplewatch.operators.verdicts import FAULT, VERDICT_COLUMNS
-from ripplewatch.operators.views import alerts_from, site_key, summary_text
+from ripplewatch.operators.verdicts import BUFFERING, FAULT, HEALTHY, PROCESSING, VERDICT_COLUMNS
+from ripplewatch.operators.views import (
+    alerts_by_site, alerts_from, count_statuses, incidents, last_of_ticks, newest_rul, summary_text,
+)
 from ripplewatch.plans.diagnosis import train_diagnosis
-from ripplewatch.plans.inputs import readings_in_order
+from ripplewatch.plans.inputs import DRIFT_SCENARIO, bench_in_order, readings_in_order, unit_models
 from ripplewatch.plans.lifecycle import train_rul
 from ripplewatch.schemas import BUFFER, SENSORS, WINDOW
 from ripplewatch.session import new_work_dir
-from ripplewatch.sources import read_converters
+from ripplewatch.sources import read_converters, write_table
 
 KEY = READING_KEY
 VERDICT_OUTPUT = [*KEY, "event_time", "n", "feature_n", *VERDICT_COLUMNS]
@@ -65,18 +68,12 @@ def assess_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts by status, and whether any fault was detected."""
-    counts = verdicts(spark, data_dir).groupBy("status").agg(F.count(F.lit(1)).alias("n_verdicts"))
-    # At most four rows remain, so a global window over them is trivial.
-    any_fault = F.max(F.col("status") == F.lit(FAULT)).over(Window.partitionBy(F.lit(1)))
-    return counts.withColumn("any_fault", any_fault)
+    return count_statuses(verdicts(spark, data_dir))
 
 
 def tick_verdicts(spark: SparkSession, data_dir: str, tick: int = 10) -> DataFrame:
     """The last verdict of every ``tick`` readings of each unit."""
-    v = verdicts(spark, data_dir).withColumn("tick", F.floor((F.col("n") - F.lit(1)) / F.lit(tick)).cast("long"))
-    shown = ["seq_no", "status", "color", "fault_type", "anomaly_score", "confidence", "RUL_prediction"]
-    last = v.groupBy("unit_id", "tick").agg(F.max_by(F.struct("n", *shown), "n").alias("v"))
-    return last.select("unit_id", "tick", F.col("v.n").alias("last_n"), *[F.col(f"v.{c}").alias(c) for c in shown])
+    return last_of_ticks(verdicts(spark, data_dir), tick)
 
 
 def fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,19 +88,53 @@ def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_rul_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest remaining-life estimate of every unit."""
-    v = verdicts(spark, data_dir).where(F.col("RUL_prediction").isNotNull())
-    last = v.groupBy("unit_id").agg(F.max_by(F.struct("n", "event_time", "status", "RUL_prediction"), "n").alias("v"))
-    return last.select("unit_id", "v.n", "v.event_time", "v.status", "v.RUL_prediction")
+    return newest_rul(verdicts(spark, data_dir))
 
 
 def fleet_alerts_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per site, UTC day and fault type."""
-    alerts = fault_alerts(spark, data_dir)
-    sites = read_converters(spark, data_dir).select("unit_id", site_key().alias("site_key"))
+    return alerts_by_site(fault_alerts(spark, data_dir), read_converters(spark, data_dir))
+
+
+def fault_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of each unit gathered into incidents, with those still open.
+
+    The verdicts are written first, as incidents read them more than once and
+    scoring is the costly part."""
+    path = f"{new_work_dir(spark, 'fault_incidents')}/verdicts"
+    columns = ["unit_id", "n", "event_time", "color", "fault_type", "anomaly_score", "RUL_prediction"]
+    write_table(verdicts(spark, data_dir).select(*columns), path)
+    return incidents(spark.read.parquet(path))
+
+
+def replay_drift_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every bench drift run through the monitor: verdicts by status,
+    false alarms before the fault set in, and the delay until it was detected."""
+    bundle = bundle_for(spark, data_dir)
+    runs = lab.label_faults(bench_in_order(spark, data_dir, (DRIFT_SCENARIO,)), unit_models(spark, data_dir))
+    faulty = F.when(F.col("rule_label") != F.lit(lab.HEALTHY), F.col("timestamp"))
+    onsets = runs.groupBy("run_id").agg(F.min(faulty).alias("onset_s"))
+    series = runs.withColumnRenamed("seq", "n")
+    monitor = feat.monitor_features(series, ["run_id"], "n", bundle.window, bundle.keep)
+    scored = score_monitor_rows(spark, monitor, bundle).select("run_id", "timestamp", "status").join(onsets, "run_id")
+    fault = F.col("status") == F.lit(FAULT)
+    early = F.col("onset_s").isNull() | (F.col("timestamp") < F.col("onset_s"))
     return (
-        alerts.join(sites, "unit_id", "left")
-        .groupBy("site_key", utc_day("event_time").alias("day"), "fault_type")
-        .agg(F.count(F.lit(1)).alias("n_alerts"), F.count_distinct("unit_id").alias("n_units"))
+        scored.groupBy("run_id", "onset_s")
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.count_if(F.col("status") == F.lit(BUFFERING)).alias("n_buffering"),
+            F.count_if(F.col("status") == F.lit(PROCESSING)).alias("n_unscored"),
+            F.count_if(F.col("status") == F.lit(HEALTHY)).alias("n_healthy"),
+            F.count_if(fault).alias("n_faults"),
+            F.count_if(fault & early).alias("n_false_alarms"),
+            F.min(F.when(fault & ~early, F.col("timestamp"))).alias("_found"),
+        )
+        .select(
+            "run_id", "n_readings", "n_buffering", "n_unscored", "n_healthy", "n_faults", "onset_s", "n_false_alarms",
+            (F.col("_found") - F.col("onset_s")).alias("delay_s"),
+            (F.col("n_faults") > 0).alias("detected"),
+        )
     )
 
 

@@ -19,7 +19,7 @@ from ripplewatch.plans.inputs import unit_models
 from ripplewatch.plans.readings import field_cycle_features
 from ripplewatch.schemas import RUL_FEATURES
 from ripplewatch.session import new_work_dir
-from ripplewatch.sources import read_wear_tests, write_table, write_telemetry_csv
+from ripplewatch.sources import read_converters, read_wear_tests, write_table, write_telemetry_csv
 
 LABELLED_COLUMNS = [
     "life_id",
@@ -110,6 +110,15 @@ def life_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def life_survival_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product model, the share of units expected to survive each wear cycle."""
+    rows = read_wear_tests(spark, data_dir).select("life_id", "unit_id", "cycle_id", "ESR_internal_truth")
+    _, lives = life.cut_at_failure(life.cycle_health(rows, unit_models(spark, data_dir)))
+    last = rows.groupBy("life_id").agg(F.min("unit_id").alias("unit_id"), F.max("cycle_id").alias("last_cycle"))
+    models = read_converters(spark, data_dir).select("unit_id", "model_code").distinct()
+    return life.survival(lives.join(last, "life_id").join(models, "unit_id"), "model_code")
+
+
 def cycle_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per life and cycle: the four remaining-life features and RUL."""
     return life.cycle_features(labelled_lives(spark, data_dir))
