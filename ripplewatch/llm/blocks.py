@@ -12,11 +12,12 @@ document, so no shard is hot.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
@@ -28,6 +29,30 @@ SHARDED = "shard int, block int, prints binary"
 ANSWERS = "block int, prints binary"
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession):
+    """Inside, Spark deletes a query's shuffle files when the query ends, not
+    whenever the driver next collects garbage. For queries that write a table:
+    later steps read the table, so nothing needs the shuffles again."""
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
+def stored(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """``rows`` from a table in the shared folder. Its size is then known, so
+    Spark broadcasts it in joins where it is small enough, and only there."""
+    with freeing_shuffles(rows.sparkSession):
+        rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def corpus_bytes(docs: DataFrame, text: str = "text") -> int:
     """Bytes of text in all documents."""
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0

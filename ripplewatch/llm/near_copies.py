@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplewatch.llm.blocks import (
-    ANSWERS, BLOCK, LAST_ID, apply_with_answers, concat, contains, corpus_bytes, deal_blocks, held_elsewhere, pack, unpack,
+    ANSWERS, BLOCK, LAST_ID, apply_with_answers, concat, contains, corpus_bytes, deal_blocks, held_elsewhere, pack, stored,
+    unpack,
 )
 from ripplewatch.llm.components import components
 from ripplewatch.llm.texts import Spans, mix, salted, slices, texts_of
@@ -143,13 +144,6 @@ def _rows_of(bitmaps) -> np.ndarray:
     return np.frombuffer(b"".join(bitmaps), np.uint64).reshape(len(bitmaps), -1)
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` from a table in the shared folder. Its size is then known, so
-    Spark broadcasts it in joins where it is small enough, and only there."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _linked(pairs: DataFrame, sets: DataFrame, members: DataFrame, percent: int, path: str) -> DataFrame:
     """The pairs (``a``, ``b``) of sets that reach the threshold."""
     allowed, overlap = _may_link(percent), F.pandas_udf(_overlap, "long")
@@ -160,10 +154,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, members: DataFrame, percent: int,
 
     one, two = (sets.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bitmap").alias(f"m_{x}")) for x in "ab")
     pairs = pairs.join(one, "a").join(two, "b").where(near("m_a", "m_b", "n_a", "n_b")).select("a", "b", "n_a", "n_b")
-    pairs = _stored(pairs, f"{path}-pairs")
+    pairs = stored(pairs, f"{path}-pairs")
     # Many pairs share their second set, so its shingles are looked up once. The
     # same set may come from several blocks; a link found twice is one link.
-    centres = _stored(pairs.select(F.col("b").alias("set_id")).distinct(), f"{path}-centres")
+    centres = stored(pairs.select(F.col("b").alias("set_id")).distinct(), f"{path}-centres")
     exact = members.where("shingles is not null").select("set_id", "shingles")
     one = exact.select(F.col("set_id").alias("a"), F.col("shingles").alias("s_a"))
     two = exact.join(centres, "set_id", "left_semi").dropDuplicates(["set_id"]).select(F.col("set_id").alias("b"), F.col("shingles").alias("s_b"))
@@ -251,17 +245,15 @@ def _components(dealt: DataFrame, total: int, ngram: int, percent: int, text: st
 
     spark = dealt.sparkSession
     work = new_work_dir(spark, "near-copies")
-    path = f"{work}/members"
-    apply_with_answers(dealt, elsewhere, describe, _SETS).write.parquet(path)
-    members = spark.read.schema(_SETS).parquet(path)
+    members = stored(apply_with_answers(dealt, elsewhere, describe, _SETS), f"{work}/members")
     sets = members.where("parts is not null").select("set_id", "n_shingles", "parts", "bitmap").dropDuplicates(["set_id"])
-    sets = _stored(sets, f"{work}/sets")
+    sets = stored(sets, f"{work}/sets")
 
     # The most typical set of a tile shares the largest number of its parts.
     postings = sets.select("set_id", F.size("parts").alias("typical"), F.explode("parts").alias("part"))
     centres = postings.groupBy("part").agg(F.count("*").alias("held"), F.max(F.struct("typical", "set_id")).alias("centre"))
     centres = centres.where("held > 1").select("part", "held", F.col("centre.set_id").alias("centre"))
-    tiles = _stored(postings.join(centres, "part").select("part", "held", "set_id", "centre"), f"{work}/tiles")
+    tiles = stored(postings.join(centres, "part").select("part", "held", "set_id", "centre"), f"{work}/tiles")
     stars = tiles.where("set_id <> centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
     links = _linked(stars.distinct(), sets, members, percent, f"{work}/stars").checkpoint()
     roots = components(links)
@@ -273,7 +265,7 @@ def _components(dealt: DataFrame, total: int, ngram: int, percent: int, text: st
         F.min("root").alias("low"), F.max("root").alias("high"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members")
     )
     split = split.where("low < high").groupBy("members").agg(F.min("part").alias("part")).select("part")
-    open_tiles = _stored(placed.join(split, "part"), f"{work}/open")
+    open_tiles = stored(placed.join(split, "part"), f"{work}/open")
     calls = max(1, -(-open_tiles.count() // _ROWS))
     n_tiles = F.ceil(F.col("held") / TILE).cast("int")
     tile = F.pmod(F.xxhash64("set_id"), n_tiles).cast("int")

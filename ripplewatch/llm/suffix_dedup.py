@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from ripplewatch.llm.blocks import (
     ANSWERS, BLOCK, BLOCK_BYTES, SHARD_BYTES, SHARDED, compare_blocks, apply_with_answers, concat, contains, corpus_bytes, deal_blocks,
-    pack, repeats, shard_rows, unpack_column,
+    pack, repeats, shard_rows, stored, unpack_column,
 )
 from ripplewatch.llm.texts import Spans, Texts, covered, salted, slices, texts_of
 from ripplewatch.session import new_work_dir
@@ -176,14 +176,14 @@ class SuffixLevels:
         for _, path in self.levels:
             scanned = scanned.unionByName(self._read(path).withColumn("new", F.lit(False)))
         found = f"{self.folder}/matches-{self.batches}"
-        scanned.groupBy("shard").applyInArrow(_scan, ANSWERS).write.parquet(found)
+        stored(scanned.groupBy("shard").applyInArrow(_scan, ANSWERS), found)
         self.matches.append(found)
         size, merged, self.batches = 1, arrays, self.batches + 1
         while self.levels and self.levels[-1][0] == size:
             merged = merged.unionByName(self._read(self.levels.pop()[1]))
             size *= 2
         path = f"{self.folder}/level-{self.batches}"
-        merged.groupBy("shard").applyInArrow(_merge_level, ARRAYS).write.parquet(path)
+        stored(merged.groupBy("shard").applyInArrow(_merge_level, ARRAYS), path)
         self.levels.append((size, path))
 
     def answers(self) -> DataFrame:
@@ -224,9 +224,8 @@ def remove_repeated_bytes(
         return built.append_column("batch", pa.array(np.full(len(built), table["__batch"][0].as_py(), np.int32)))
 
     narrow = dealt.select(text, BLOCK, batch.alias("__batch"))
-    narrow.groupBy(BLOCK).applyInArrow(with_batch, f"{ARRAYS}, batch int").write.partitionBy("batch").parquet(f"{work}/batches")
+    arrays = stored(narrow.groupBy(BLOCK).applyInArrow(with_batch, f"{ARRAYS}, batch int"), f"{work}/batches", "batch")
     index = SuffixLevels(spark, work)
-    arrays = spark.read.schema(f"{ARRAYS}, batch int").parquet(f"{work}/batches")
     for k in range(batches):
         index.add(arrays.where(F.col("batch") == k).drop("batch"))
     answers = index.answers()
