@@ -31,7 +31,8 @@ from ripplewatch.session import new_work_dir
 NGRAM, PERCENT = 5, 80
 ROW = "__row"  # a fingerprint of a row's id and text
 TILE = 4096  # sets of one tile that are compared pairwise in one place
-BITS = 1024  # of a set's bitmap
+BITS = 1024  # of the bitmaps that tiles compare
+SPREAD = 4  # bits for each shingle in the wide bitmaps that screen single pairs
 PAIRS = 1 << 16  # compared at once
 _ROWS = 20_000  # of tiles handled by one call
 _BITS = np.uint64(52)  # of a shingle's hash; the bits above number the document
@@ -39,7 +40,7 @@ _DOCS = 1 << 12
 _SPARE = 1.25  # parts beyond those that differences can touch, as some parts are empty
 _SMALL = 200  # sets up to this size are cut in several ways, as few parts may all be empty
 _COARSE = ~np.uint64(0xFFFF)  # blocks exchange shorter fingerprints, which only have to rule parts out
-_SETS = "block int, doc_id long, row_print long, n_shingles long, set_id long, parts array<long>, bitmap binary, shingles binary"
+_SETS = "block int, doc_id long, row_print long, n_shingles long, set_id long, parts array<long>, bitmap binary, wide binary, shingles binary"
 
 
 def _shingles(texts, width: int):
@@ -132,8 +133,8 @@ def _may_link(percent: int):
     """Whether bit counts allow two sets to reach the threshold."""
 
     def allowed(one: np.ndarray, two: np.ndarray, n_one: np.ndarray, n_two: np.ndarray) -> np.ndarray:
-        only_one = np.bitwise_count(one & ~two).sum(1, dtype=np.int64)
-        only_two = np.bitwise_count(two & ~one).sum(1, dtype=np.int64)
+        only_one = np.bitwise_count(one & ~two).sum(-1, dtype=np.int64)
+        only_two = np.bitwise_count(two & ~one).sum(-1, dtype=np.int64)
         most = np.minimum(n_one - only_one, n_two - only_two)
         return 100 * most >= percent * (n_one + n_two - most)
 
@@ -144,30 +145,36 @@ def _rows_of(bitmaps) -> np.ndarray:
     return np.frombuffer(b"".join(bitmaps), np.uint64).reshape(len(bitmaps), -1)
 
 
+def _same_width(one: bytes, two: bytes) -> list[np.ndarray]:
+    """Two bitmaps, the wider one folded to the width of the other."""
+    maps = [np.frombuffer(x, np.uint64) for x in (one, two)]
+    width = min(len(x) for x in maps)
+    return [np.bitwise_or.reduce(x.reshape(-1, width)) for x in maps]
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, members: DataFrame, percent: int, path: str) -> DataFrame:
     """The pairs (``a``, ``b``) of sets that reach the threshold."""
     allowed, overlap = _may_link(percent), F.pandas_udf(_overlap, "long")
 
     @F.pandas_udf("boolean")
     def near(one: pd.Series, two: pd.Series, n_one: pd.Series, n_two: pd.Series) -> pd.Series:
-        return pd.Series(allowed(_rows_of(one), _rows_of(two), n_one.to_numpy(), n_two.to_numpy()) if len(one) else [], dtype=bool)
+        return pd.Series([allowed(*_same_width(a, b), n, m) for a, b, n, m in zip(one, two, n_one, n_two)], dtype=bool)
 
-    one, two = (sets.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bitmap").alias(f"m_{x}")) for x in "ab")
+    one, two = (sets.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("wide").alias(f"m_{x}")) for x in "ab")
     pairs = pairs.join(one, "a").join(two, "b").where(near("m_a", "m_b", "n_a", "n_b")).select("a", "b", "n_a", "n_b")
     pairs = stored(pairs, f"{path}-pairs")
-    # Many pairs share their second set, so its shingles are looked up once. The
-    # same set may come from several blocks; a link found twice is one link.
-    centres = stored(pairs.select(F.col("b").alias("set_id")).distinct(), f"{path}-centres")
+    # Few sets are in a pair, so only their shingles are moved again. The same set may come from several blocks.
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), f"{path}-paired")
     exact = members.where("shingles is not null").select("set_id", "shingles")
-    one = exact.select(F.col("set_id").alias("a"), F.col("shingles").alias("s_a"))
-    two = exact.join(centres, "set_id", "left_semi").dropDuplicates(["set_id"]).select(F.col("set_id").alias("b"), F.col("shingles").alias("s_b"))
+    exact = stored(exact.join(paired, "set_id", "left_semi").dropDuplicates(["set_id"]), f"{path}-shingles")
+    one, two = (exact.select(F.col("set_id").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab")
     joined = pairs.join(one, "a").join(two, "b").withColumn("both", overlap("s_a", "s_b"))
     return joined.where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
-def _bitmap(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(BITS, bool)
-    bits[(shingles % np.uint64(BITS)).astype(np.int64)] = True
+def _bitmap(shingles: np.ndarray, width: int = BITS) -> bytes:
+    bits = np.zeros(width, bool)
+    bits[(shingles % np.uint64(width)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
 
 
@@ -215,7 +222,7 @@ def _components(dealt: DataFrame, total: int, ngram: int, percent: int, text: st
         known = np.union1d(known, _twice(concat(x[3] for x in found) & _COARSE, concat((x[4] + x[0] for x in found), np.int64)))
         sizes = concat((np.diff(x[1]) for x in found), np.int64)
         set_ids, seen = [], set()
-        parts, maps, shingles = ([None] * len(sizes) for _ in range(3))
+        parts, maps, wide, shingles = ([None] * len(sizes) for _ in range(4))
         for at, bounds, hashes, prints, owners in found:
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes))])
             ids = mix((sums[bounds[1:]] - sums[bounds[:-1]]) ^ mix(np.diff(bounds).astype(np.uint64))).view(np.int64)
@@ -230,6 +237,7 @@ def _components(dealt: DataFrame, total: int, ngram: int, percent: int, text: st
                     parts[at + row] = prints[cuts[row] : cuts[row + 1]]
                     own = hashes[bounds[row] : bounds[row + 1]]
                     maps[at + row], shingles[at + row] = _bitmap(own), pack(own)
+                    wide[at + row] = _bitmap(own, max(BITS, 1 << (SPREAD * len(own) - 1).bit_length()))
         return pa.table(
             {
                 "block": table[BLOCK],
@@ -239,6 +247,7 @@ def _components(dealt: DataFrame, total: int, ngram: int, percent: int, text: st
                 "set_id": pa.array(concat(set_ids, np.int64), mask=sizes == 0),
                 "parts": pa.array(parts, pa.list_(pa.int64())),
                 "bitmap": pa.array(maps, pa.binary()),
+                "wide": pa.array(wide, pa.binary()),
                 "shingles": pa.array(shingles, pa.binary()),
             }
         )
@@ -246,7 +255,7 @@ def _components(dealt: DataFrame, total: int, ngram: int, percent: int, text: st
     spark = dealt.sparkSession
     work = new_work_dir(spark, "near-copies")
     members = stored(apply_with_answers(dealt, elsewhere, describe, _SETS), f"{work}/members")
-    sets = members.where("parts is not null").select("set_id", "n_shingles", "parts", "bitmap").dropDuplicates(["set_id"])
+    sets = members.where("parts is not null").select("set_id", "n_shingles", "parts", "bitmap", "wide").dropDuplicates(["set_id"])
     sets = stored(sets, f"{work}/sets")
 
     # The most typical set of a tile shares the largest number of its parts.
@@ -279,7 +288,7 @@ def _components(dealt: DataFrame, total: int, ngram: int, percent: int, text: st
     pairwise = (
         open_tiles.select("part", "set_id", "root", F.explode(meets).alias("meet"))
         .select("part", "set_id", "root", "meet.*")
-        .join(sets.drop("parts"), "set_id")
+        .join(sets.drop("parts", "wide"), "set_id")
         .groupBy(F.pmod(F.xxhash64("part", "i", "j"), F.lit(calls)).alias("call"))
         .applyInArrow(_compare_tiles(percent), "a long, b long")
     )
