@@ -27,7 +27,7 @@ from ripplewatch.llm.blocks import (
     ANSWERS, BLOCK, BLOCK_BYTES, SHARD_BYTES, SHARDED, compare_blocks, apply_with_answers, concat, contains, corpus_bytes, deal_blocks,
     pack, repeats, shard_rows, stored, unpack_column,
 )
-from ripplewatch.llm.texts import Spans, Texts, covered, salted, slices, texts_of
+from ripplewatch.llm.texts import Spans, Texts, covered, mix, salted, slices, texts_of
 from ripplewatch.session import new_work_dir
 
 LENGTH = 200
@@ -84,7 +84,8 @@ def _phrases(part: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     counts = ends - starts + 1
     head, tail = spans(starts, starts + length), spans(ends, ends + length)
     phrases = salted(head + (tail << np.uint64(1)) + counts.astype(np.uint64), 0)
-    return starts, counts, grams[place[starts].astype(np.int64)], phrases, spans
+    # The smallest fingerprints are all low; scrambled, they spread evenly over the shards.
+    return starts, counts, mix(grams[place[starts].astype(np.int64)]), phrases, spans
 
 
 def _suffix_array(text: str, length: int, shards: int):
