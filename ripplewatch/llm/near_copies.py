@@ -209,7 +209,7 @@ def _compare_tiles(percent: int):
     return compare
 
 
-def _components(dealt: DataFrame, total: int, ngram: int, percent: int, text: str, doc_id: str) -> DataFrame:
+def components_of_blocks(dealt: DataFrame, total: int, ngram: int, percent: int, text: str, doc_id: str) -> DataFrame:
     """``block``, ``doc_id``, ``row_print``, ``n_shingles``, ``component_id`` and
     ``component`` of every row of documents dealt into blocks."""
     dealt = dealt.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), ROW, BLOCK)
@@ -319,7 +319,7 @@ def link_near_copies(
     """
     total = corpus_bytes(docs, text)
     dealt = deal_blocks(docs.select(doc_id, text).withColumn(ROW, F.lit(0).cast("long")), total, doc_id)
-    return _components(dealt, total, ngram, percent, text, doc_id).drop("block", "row_print")
+    return components_of_blocks(dealt, total, ngram, percent, text, doc_id).drop("block", "row_print")
 
 
 def _twice(prints: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -337,7 +337,7 @@ def drop_near_copies(
     those of ``docs``."""
     total = corpus_bytes(docs, text)
     dealt = deal_blocks(docs.withColumn(ROW, F.xxhash64(doc_id, text)), total, doc_id)
-    linked = _components(dealt, total, ngram, percent, text, doc_id)
+    linked = components_of_blocks(dealt, total, ngram, percent, text, doc_id)
     first = F.min(F.struct(F.coalesce("doc_id", F.lit(LAST_ID)), "row_print", "block")).alias("of")
     kept = linked.where("component is not null").groupBy("component").agg(first).select("of.block", "of.row_print")
     blank = linked.where("component is null").select("block", "row_print")

@@ -6,9 +6,9 @@ words and hashed, and each host counts the distinct documents that hold a line.
 A line above the limits is boilerplate and is removed; a document with too few
 words left after that is rejected.
 
-Copies of a document hold the same lines without being boilerplate. Documents
-are therefore told apart by a line other than the one counted, and a line only
-counts as boilerplate if the documents around it mostly differ.
+Copies of a document hold the same lines without being boilerplate. Copies and
+near copies, found as links between whole texts over the entire corpus,
+therefore count as one document.
 """
 
 from __future__ import annotations
@@ -20,21 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ripplewatch.llm.blocks import (
-    ANSWERS, BLOCK, apply_with_answers, concat, contains, corpus_bytes, deal_blocks, pack, repeats,
+    ANSWERS, BLOCK, apply_with_answers, concat, contains, corpus_bytes, deal_blocks, pack, repeats, stored,
 )
+from ripplewatch.llm.near_copies import NGRAM, PERCENT, ROW, components_of_blocks
 from ripplewatch.llm.texts import Spans, Texts, byte_set, mix, salted, slices, strings, sums, texts_of
+from ripplewatch.session import new_work_dir
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 MIN_DOCUMENTS = 10  # a line in fewer distinct documents of a host always stays
 MIN_SHARE = 0.01  # and so does one in a smaller share of the host's documents
-MIN_DIFFERING = 0.5  # share of the documents with a line that must differ around it
 
 _CONTINUATION = byte_set((0x80, 0xBF))
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
-_LINES = "block int, host long, line long, around long, texts long"
+_LINES = "block int, host long, line long, text long"
 
 
 def _hosts(column: pa.ChunkedArray) -> np.ndarray:
@@ -57,32 +58,18 @@ def _normal_lines(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def _host_lines(text: str, host: str):
-    """The distinct lines of each document, with a sign of what stands around them."""
+    """The distinct lines of each distinct text of a block, by host."""
 
     def collect(table: pa.Table) -> pa.Table:
-        hosts, found = _hosts(table[host]), []
-        for at, to, part in slices(texts_of(table[text])):
+        hosts, texts = _hosts(table[host]), table[ROW].to_numpy().view(np.uint64)
+        found = [np.stack([hosts, hosts, texts])]  # a line that every document has counts the documents of the host
+        for at, _, part in slices(texts_of(table[text])):
             _, owner, prints, _ = _normal_lines(part)
-            whole = part.spans()(part.offsets[:-1], part.offsets[1:])
-            order = np.lexsort((prints, owner))
-            owner, prints = owner[order], prints[order]
-            new = np.append(True, (prints[1:] != prints[:-1]) | (owner[1:] != owner[:-1]))[: len(owner)]
-            owner, prints = owner[new], prints[new]
-            first = np.searchsorted(owner, np.arange(to - at + 1))
-            # The smallest other line of the document; a lone line has none.
-            lowest = prints[first[owner]] if len(owner) else prints
-            after = np.minimum(first[owner] + 1, len(prints) - 1) if len(owner) else owner
-            second = np.where(owner[after] == owner, prints[after], 0) if len(owner) else prints
-            around = np.where(prints == lowest, second, lowest)
             mine = hosts[at + owner]
-            found.append(np.stack([mine, mix(prints ^ mine), around, whole[owner]]))
-            # A line that every document has counts the documents of the host.
-            low = np.where(np.diff(first) > 0, prints[np.minimum(first[:-1], max(0, len(prints) - 1))] if len(prints) else 0, 0)
-            found.append(np.stack([hosts[at:to], hosts[at:to], low.astype(np.uint64), whole]))
-        rows = np.unique(np.concatenate(found, 1), axis=1).view(np.int64) if found else np.empty((4, 0), np.int64)
-        rows, texts = np.unique(rows[:3], axis=1, return_counts=True)  # equal texts of a block count once
+            found.append(np.stack([mine, mix(prints ^ mine), texts[at + owner]]))
+        rows = np.unique(np.concatenate(found, 1), axis=1).view(np.int64)
         block = np.full(rows.shape[1], table[BLOCK][0].as_py(), np.int32)
-        return pa.table(dict(zip(("block", "host", "line", "around", "texts"), (pa.array(x) for x in (block, *rows, texts)))))
+        return pa.table(dict(zip(("block", "host", "line", "text"), (pa.array(x) for x in (block, *rows)))))
 
     return collect
 
@@ -141,29 +128,29 @@ def apply_quality_rules(
     ``n_repeat_words`` (all of the text as it came), ``n_lost_words``,
     ``base_failed`` and ``kept``; input columns of those names are replaced.
     A null text stays null, counts as empty and fails the base rules. Rows
-    without a host share one. Repeated rows count as one document and get the
-    same verdict.
+    without a host share one. Repeated rows, copies and near copies count as one
+    document of a host, and repeated rows get the same verdict.
     """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words")
     docs = docs.drop(*counts, "base_failed", "kept")
-    dealt = deal_blocks(docs, corpus_bytes(docs, text), doc_id)
-    lines = dealt.groupBy(BLOCK).applyInArrow(_host_lines(text, host), _LINES)
-    held = (
-        lines.groupBy("host", "line", "around").agg(F.sum("texts").alias("texts"))
-        .groupBy("host", "line").agg(F.count("*").alias("differing"), F.sum("texts").alias("texts"))
-    )
-    size = held.where("host = line").select("host", F.col("differing").alias("size"))
-    limits = (F.col("differing") >= min_documents) & (F.col("differing") >= min_share * F.col("size"))
-    frequent = (
-        held.where(F.col("host") != F.col("line")).where(F.col("differing") >= min_documents)
-        .join(size, "host").where(limits & (F.col("differing") >= MIN_DIFFERING * F.col("texts"))).select("line")
-    )
+    total = corpus_bytes(docs, text)
+    dealt = deal_blocks(docs.withColumn(ROW, F.xxhash64(text)), total, doc_id)
+    work = new_work_dir(docs.sparkSession, "quality-rules")
+    lines = stored(dealt.groupBy(BLOCK).applyInArrow(_host_lines(text, host), _LINES), f"{work}/lines")
+    linked = components_of_blocks(dealt, total, NGRAM, PERCENT, text, doc_id)
+    # Texts without words have no component and count as one document.
+    linked = linked.select(F.col("row_print").alias("text"), F.coalesce("component", F.lit(0)).alias("document")).distinct()
+    held = lines.join(linked, "text").select("host", "line", "document").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
+    held = stored(held.where((F.col("documents") >= min_documents) | (F.col("host") == F.col("line"))), f"{work}/held")
+    size = held.where("host = line").select("host", F.col("documents").alias("size"))
+    limits = (F.col("documents") >= min_documents) & (F.col("documents") >= min_share * F.col("size"))
+    frequent = held.where("host <> line").join(size, "host").where(limits).select("line")
 
     def packed(table: pa.Table) -> pa.Table:
         prints = table["line"].to_numpy().view(np.uint64)
         return pa.table({"block": table["block"][:1], "prints": pa.array([pack(np.sort(prints))], pa.binary())})
 
-    answers = lines.select("block", "line").distinct().join(frequent, "line").groupBy("block").applyInArrow(packed, ANSWERS)
+    answers = lines.join(frequent, "line").select("block", "line").distinct().groupBy("block").applyInArrow(packed, ANSWERS)
     schema = T.StructType(
         [
             *docs.schema.fields,
@@ -173,7 +160,7 @@ def apply_quality_rules(
     )
 
     def judge(table: pa.Table, known: np.ndarray) -> pa.Table:
-        table = table.drop_columns([BLOCK])
+        table = table.drop_columns([BLOCK, ROW])
         hosts, found, data, sizes = _hosts(table[host]), [], [], []
         for at, _, part in slices(texts_of(table[text])):
             line, owner, prints, words = _normal_lines(part)

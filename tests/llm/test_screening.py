@@ -36,6 +36,23 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert all(found[200 + i].kept and found[200 + i].text == copied for i in range(40))
 
 
+def test_boilerplate_of_several_lines_goes_and_near_copies_stay(spark):
+    """Invented pages: a host repeats twelve lines on all pages, and one page comes in many edited copies."""
+    rng = random.Random(7)
+    own = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    shared = [" ".join(own(2)) for _ in range(12)]
+    texts = ["\n".join([*shared, " ".join(own(12)), " ".join(own(12))]) for _ in range(60)]
+    edited = [own(30) for _ in range(4)]
+    for i in range(40):
+        changed = [list(line) for line in edited]
+        changed[i % 4][i % 30] = f"edit{i}"
+        texts.append("\n".join(map(" ".join, changed)))
+    rows = [(doc, text, "host") for doc, text in enumerate(texts)]
+    found = {r.doc_id: r for r in apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(found[doc].kept and found[doc].n_lost_words == 24 for doc in range(60))
+    assert all(found[doc].kept and found[doc].text == texts[doc] for doc in range(60, 100))
+
+
 def test_licences(spark):
     rows = [
         (1, "Permission is hereby granted, free of charge, to ANY person obtaining this copy of this software and associated documentation files"),
