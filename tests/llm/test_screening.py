@@ -4,6 +4,7 @@ import random
 import re
 
 from llm import plain
+from ripplewatch.llm import blocks
 from ripplewatch.llm.decontamination import drop_contaminated, find_benchmark_items
 from ripplewatch.llm.licenses import PHRASES, scan_licenses
 from ripplewatch.llm.quality_classifier import score_quality
@@ -53,6 +54,18 @@ def test_boilerplate_of_several_lines_goes_and_near_copies_stay(spark):
     assert all(found[doc].kept and found[doc].text == texts[doc] for doc in range(60, 100))
 
 
+def test_copies_in_many_blocks_count_once(spark, monkeypatch):
+    """Invented pages with one footer; a page is copied into most blocks of the corpus."""
+    monkeypatch.setattr(blocks.deal_blocks, "__defaults__", ("doc_id", 500))
+    rng = random.Random(8)
+    own = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(12))
+    pages = [f"Sign up now\n{own()}\n{own()}" for _ in range(20)]
+    texts = pages + [pages[0]] * 200
+    rows = [(doc, text, "host") for doc, text in enumerate(rng.sample(texts, len(texts)))]
+    found = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == 220 and all(r.kept and r.n_lost_words == 3 for r in found)
+
+
 def test_licences(spark):
     rows = [
         (1, "Permission is hereby granted, free of charge, to ANY person obtaining this copy of this software and associated documentation files"),
