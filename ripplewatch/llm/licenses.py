@@ -8,12 +8,18 @@ template order, into covered spans, and a licence is named when its notice is
 covered well enough. Gaps, such as a year or a holder's name, cost only the
 words they replace.
 
+A licence's own name is too short for that: it counts wherever all its words
+stand in a row, whatever sentence is around it. Of names that overlap the
+longest counts, and a name inside a notice corrects the notice, as the headers
+of related licences differ in little else.
+
 Only words of the template vocabulary can match, so array operations first
 pick the stretches of such words, and the automaton reads nothing else.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,17 +27,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ripplewatch.llm.blocks import contains
 from ripplewatch.llm.texts import LETTERS_DIGITS, Texts, Words, slices, texts_of
 
 # Short phrases that name a licence wherever their words stand in a row.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Notices as projects print them in file headers and page footers.
+# Names of licences by label, as sentences, badges and package metadata write them.
+NAMES = {
+    "apache": ("apache license", "apache licence", "apache software license"),
+    "apache-2.0": (
+        "apache 2.0", "apache license 2.0", "apache license version 2.0", "apache license v2.0", "apache license v 2.0",
+        "apache license 2", "apache license version 2", "apache license v2", "apache software license 2.0",
+        "apache software license version 2.0",
+    ),
+    "mit": ("mit license", "mit licence", "license mit", "identifier mit"),
+    "bsd": (
+        "bsd license", "bsd licence", "bsd style license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd",
+        "two clause bsd", "three clause bsd", "license bsd",
+    ),
+    "isc": ("isc license", "isc licence", "license isc", "identifier isc"),
+    "gpl": ("gnu general public license", "gnu gpl", "gplv2", "gplv3", "gpl v2", "gpl v3", "gpl 2.0", "gpl 3.0"),
+    "lgpl": (
+        "lesser general public license", "library general public license", "gnu lgpl", "lgplv2", "lgplv3", "lgpl v2", "lgpl v3",
+        "lgpl 2.0", "lgpl 2.1", "lgpl 3.0",
+    ),
+    "agpl": ("affero general public license", "gnu agpl", "agplv3", "agpl v3", "agpl 3.0"),
+    "mpl": ("mozilla public license",),
+    "mpl-2.0": (
+        "mpl 2.0", "mozilla public license 2.0", "mozilla public license version 2.0", "mozilla public license v2.0",
+        "mozilla public license v 2.0",
+    ),
+    "cc0": ("cc0", "creative commons zero"),
+    "unlicense": ("unlicense",),
+    "cc-by": ("creative commons attribution",),
+    "cc-by-sa": ("cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike"),
+    "cc-by-nd": ("cc by nd", "creative commons attribution noderivatives", "creative commons attribution noderivs"),
+    "cc-by-nc": ("cc by nc", "creative commons attribution noncommercial", "creative commons attribution non commercial"),
+    "cc-by-nc-sa": ("cc by nc sa", "creative commons attribution noncommercial sharealike"),
+    "cc-by-nc-nd": ("cc by nc nd", "creative commons attribution noncommercial noderivatives"),
+}
+
+# Notices as projects print them in file headers and page footers, and the
+# clauses that tell short licence texts apart.
 TEMPLATES = (
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
@@ -145,6 +193,48 @@ class Notices:
         ]
 
 
+class Names:
+    """Licence names, found wherever their words stand in a row."""
+
+    def __init__(self, names: dict[str, tuple[str, ...]]):
+        self.names = [(_codes_of(name), label) for label, own in names.items() for name in own]
+        self.first = np.unique(np.array([codes[0] for codes, _ in self.names], np.uint64))
+
+    def find(self, words: Words, codes: np.ndarray) -> dict[int, list[dict]]:
+        """Spans of names by document; of names that overlap, the longest."""
+        begins = np.flatnonzero(contains(self.first, codes))
+        owner = np.searchsorted(words.first, begins, side="right") - 1
+        room = words.first[owner + 1] - begins
+        found: dict[int, list[dict]] = {}
+        taken = np.zeros(len(codes), bool)
+        for name, label in sorted(self.names, key=lambda x: -len(x[0])):
+            fits = room >= len(name)
+            at, by = begins[fits], owner[fits]
+            for k, word in enumerate(name):
+                same = codes[at + k] == word
+                at, by = at[same], by[same]
+            free = ~(taken[at] | taken[at + len(name) - 1])  # a longer name would cover an end
+            at, by = at[free], by[free]
+            for k in range(len(name)):
+                taken[at + k] = True
+            for place, doc in zip((at - words.first[by]).tolist(), by.tolist()):
+                found.setdefault(doc, []).append({"label": label, "first": place, "length": len(name), "cover": 1.0})
+        return found
+
+
+def _settled(notices: list[dict], names: list[dict]) -> list[dict]:
+    """Notices that no name inside them contradicts, and names that no notice already tells."""
+    names = sorted(names, key=lambda x: x["first"])
+    starts, ends = [x["first"] for x in names], [x["first"] + x["length"] for x in names]
+    kept, told = [], set()
+    for notice in notices:
+        inside = range(bisect_right(ends, notice["first"]), bisect_left(starts, notice["first"] + notice["length"]))
+        if all(notice["label"].startswith(names[i]["label"]) for i in inside):
+            kept.append(notice)
+            told.update(inside)
+    return kept + [name for i, name in enumerate(names) if i not in told]
+
+
 def _stretches(words: Words, known: np.ndarray, places: np.ndarray) -> dict[int, list[tuple[int, list[int]]]]:
     """Runs of at least ``MIN_RUN`` vocabulary words, by document."""
     owner = words.owner()
@@ -173,21 +263,28 @@ _OWN = (
 )
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", templates=TEMPLATES, phrases: dict[str, str] = PHRASES) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame,
+    text: str = "text",
+    templates=TEMPLATES,
+    phrases: dict[str, str] = PHRASES,
+    names: dict[str, tuple[str, ...]] = NAMES,
+) -> DataFrame:
     """All documents with the licences they name.
 
     Adds ``n_words``, ``n_base`` (places of ``phrases``), ``first_word`` and
     ``last_word`` (first and last such place, null without one),
     ``base_labels``, ``labels`` (these and the notices' labels, sorted and
     joined by commas; empty without any), ``score`` (1 with a phrase, else the
-    best cover of a notice, else 0) and ``notices`` (covered spans by word).
+    best cover of a notice, else 0) and ``notices`` (spans by word of covered
+    notices and of licence names).
     Input columns of those names are replaced. A null text counts as empty.
     Words are runs of letters, digits and non-ASCII characters, A-Z in lower
     case. One pass over the documents; nothing is shuffled.
     """
     docs = docs.drop(*(n for n, _ in _OWN))
     schema = T.StructType([*docs.schema.fields, *(T.StructField(n, kind) for n, kind in _OWN)])
-    notices = Notices(templates)
+    notices, known_names = Notices(templates), Names(names)
     base = [(_codes_of(phrase), label) for phrase, label in phrases.items()]
     kinds = pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()), ("length", pa.int64()), ("cover", pa.float64())]))
 
@@ -198,7 +295,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates=TEMPLATES, phra
                 words, codes = _codes(part)
                 places = np.minimum(np.searchsorted(notices.vocabulary, codes), len(notices.vocabulary) - 1)
                 stretches = _stretches(words, notices.vocabulary[places] == codes, places)
-                owner, hits = words.owner(), {}
+                owner, hits, called = words.owner(), {}, known_names.find(words, codes)
                 for phrase, label in base:
                     fits = words.fits(len(phrase))
                     for k, word in enumerate(phrase):
@@ -207,7 +304,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates=TEMPLATES, phra
                         hits.setdefault(int(owner[at]), []).append((at - int(words.first[owner[at]]), label))
                 for doc, n in enumerate(words.counts().tolist()):
                     own = hits.get(doc, [])
-                    spans = notices.covered(stretches[doc]) if doc in stretches else []
+                    spans = _settled(notices.covered(stretches[doc]) if doc in stretches else [], called.get(doc, []))
                     named = {label for _, label in own}
                     rows["n_words"].append(n)
                     rows["n_base"].append(len(own))

@@ -80,6 +80,25 @@ def test_licences(spark):
     assert set(PHRASES.values()) == {"cc-by", "gpl", "reserved"}
 
 
+def test_licences_by_name(spark):
+    wanted = {
+        "Released under the Apache License 2.0": "apache-2.0",
+        "Licensed under the Apache License, Version 2.0": "apache-2.0",
+        "Licensed under the Mozilla Public License 2.0": "mpl-2.0",
+        "Licensed under the BSD 3-Clause License": "bsd",
+        "SPDX-License-Identifier: ISC": "isc",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "gpl,lgpl",
+        "Dedicated to the public under CC0 1.0 Universal": "cc0",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "the public domain of a license, and apache helicopters": "",
+    }
+    found = scan_licenses(spark.createDataFrame([(x,) for x in wanted], "text string")).collect()
+    assert {r.text: r.labels for r in found} == wanted
+
+
 def test_leaks_equal_exact_containment(spark):
     rng = random.Random(4)
     text = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
