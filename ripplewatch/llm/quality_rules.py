@@ -140,7 +140,8 @@ def apply_quality_rules(
     linked = components_of_blocks(dealt, total, NGRAM, PERCENT, text, doc_id)
     # Texts without words have no component and count as one document.
     linked = linked.select(F.col("row_print").alias("text"), F.coalesce("component", F.lit(0)).alias("document")).distinct()
-    held = lines.join(linked, "text").select("host", "line", "document").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
+    held = lines.join(linked, "text").select("host", "line", "document").distinct()
+    held = held.groupBy("host", "line").agg(F.count("*").alias("documents"))
     held = stored(held.where((F.col("documents") >= min_documents) | (F.col("host") == F.col("line"))), f"{work}/held")
     size = held.where("host = line").select("host", F.col("documents").alias("size"))
     limits = (F.col("documents") >= min_documents) & (F.col("documents") >= min_share * F.col("size"))
