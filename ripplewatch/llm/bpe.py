@@ -24,13 +24,14 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StringType
 from tokenizers import Tokenizer
 
 from ripplewatch.llm.texts import Texts
@@ -318,34 +319,38 @@ class BytePairEncoder:
         """The text of each list of token ids, special tokens included. A
         tokenizer without a decoder gives the names of its tokens between
         spaces. Null gives an empty text; an unknown id is passed over."""
-        joined = json.loads(self.rules)["decoder"] is None
-        names = np.full(max(self.names) + 2, None, object)
+        names = np.full(max(self.names) + 1, None, object)
         names[list(self.names)] = list(self.names.values())
+        names = pa.array(names, pa.string())
+        known = names.is_valid().to_numpy(zero_copy_only=False)
+        joined = json.loads(self.rules)["decoder"] is None
 
-        @F.arrow_udf("string")
+        @F.arrow_udf(StringType())
         def decoded(column: pa.Array) -> pa.Array:
-            to_text: Callable = " ".join if joined else self.library.decoder.decode
-            texts = []
-            for row in lists_of(column):
-                row = np.where((row >= 0) & (row < len(names)), row, -1)
-                texts.append(to_text([t for t in names[row].tolist() if t is not None]))
-            return pa.array(texts, pa.string())
+            tokens, bounds = flat(column)
+            real = (tokens >= 0) & (tokens < len(known))
+            real[real] = known[tokens[real]]
+            bounds = np.concatenate([[0], np.cumsum(real)])[bounds]
+            rows = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), names.take(pa.array(tokens[real])))
+            if joined:
+                return pc.binary_join(rows, " ")
+            return pa.array(map(self.library.decoder.decode, rows.to_pylist()), pa.string())
 
         return decoded(ids)
 
 
-def lists_of(column: pa.Array) -> Iterator[np.ndarray]:
-    """The rows of an Arrow list column of integers; null is empty."""
-    values = column.values.to_numpy(zero_copy_only=False)
-    offsets = column.offsets.to_numpy()
-    for at, valid in enumerate(column.is_valid().to_numpy(zero_copy_only=False)):
-        yield values[offsets[at] : offsets[at + 1]] if valid else values[:0]
+def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values of an Arrow list column, and where each row begins; null is empty."""
+    lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
+    return column.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
 @F.arrow_udf(BinaryType())
 def packed_ids(column: pa.Array) -> pa.Array:
     """Token ids as little-endian unsigned 32-bit integers, as training files hold them."""
-    return pa.array([row.astype("<u4").tobytes() for row in lists_of(column)], pa.binary())
+    tokens, bounds = flat(column)
+    buffers = [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(tokens.astype("<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(column), buffers)
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text", out: str = "token_ids") -> DataFrame:
