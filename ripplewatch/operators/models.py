@@ -19,11 +19,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ripplewatch.operators.baseline import Baseline
 from ripplewatch.operators.isolation_forest import NODE_SCHEMA, IsolationForestModel
 from ripplewatch.schemas import RUL_FEATURES
+from ripplewatch.sources.versions import Versions, path_exists
 
 
 def _assemble(df: DataFrame, cols: Sequence[str], out: str) -> DataFrame:
@@ -102,6 +102,20 @@ def fit_fault_classifier(
     return clf
 
 
+def save_classifier(spark: SparkSession, classifier: FaultClassifier, path: str) -> None:
+    """Write the model of every class; a single class needs none."""
+    for k, model in enumerate(classifier.models):
+        model.save(f"{path}/class_{k}")
+    if not classifier.models:
+        spark.createDataFrame([(len(classifier.classes),)], "n_classes int").write.parquet(f"{path}/single")
+
+
+def load_classifier(spark: SparkSession, path: str, classes: list[str], feature_cols: list[str]) -> FaultClassifier:
+    """Read back what ``save_classifier`` wrote."""
+    models = [GBTClassificationModel.load(f"{path}/class_{k}") for k in range(len(classes))] if len(classes) > 1 else []
+    return FaultClassifier(classes, feature_cols, models)
+
+
 def top_class_columns(prob_cols: list[str], classes: list[str]) -> dict[str, Column]:
     """Predicted class name (first of equal maxima) and its probability, from
     one probability column per class."""
@@ -151,7 +165,10 @@ def predict_rul(df: DataFrame, model: RandomForestRegressionModel, out: str = "R
 # Model bundle
 # --------------------------------------------------------------------------
 
-ARTEFACTS = ("meta", "baseline", "detector", "classifier", "regressor")
+# The two training jobs and the artefacts that each of them saves.
+DIAGNOSIS = ("meta", "baseline", "detector", "classifier")
+REGRESSOR = ("regressor",)
+ARTEFACTS = DIAGNOSIS + REGRESSOR
 
 
 @dataclass
@@ -165,35 +182,76 @@ class ModelBundle:
     classifier: FaultClassifier
     regressor: RandomForestRegressionModel | None
     metrics: dict = field(default_factory=dict)
+    version: str = ""
 
 
-def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> str:
-    """Write the bundle as one directory of Parquet tables and MLlib models."""
+def diagnosis_versions(spark: SparkSession, path: str) -> Versions:
+    """Versions of the baseline, detector and classifier saved at ``path``."""
+    return Versions(spark, path, "diagnosis")
+
+
+def regressor_versions(spark: SparkSession, path: str) -> Versions:
+    """Versions of the remaining-life regressor saved at ``path``."""
+    return Versions(spark, path, "regressor")
+
+
+def save_diagnosis(
+    spark: SparkSession,
+    path: str,
+    window: int,
+    keep: int,
+    baseline: Baseline,
+    detector: IsolationForestModel,
+    classifier: FaultClassifier,
+    metrics: dict | None = None,
+    version: str | None = None,
+) -> str:
+    """Save the diagnosis models as a new version, each artefact in
+    ``path``/<artefact>/<version>; the regressor stays as it is."""
     path = path.rstrip("/")
+    versions = diagnosis_versions(spark, path)
+    version = version or versions.next()
     meta = {
-        "window": bundle.window,
-        "keep": bundle.keep,
-        "classes": bundle.classifier.classes,
-        "feature_cols": bundle.classifier.feature_cols,
-        "psi": bundle.detector.psi,
-        "offset": bundle.detector.offset,
-        "detector_features": bundle.detector.feature_cols,
-        "metrics": bundle.metrics,
+        "window": window,
+        "keep": keep,
+        "classes": classifier.classes,
+        "feature_cols": classifier.feature_cols,
+        "psi": detector.psi,
+        "offset": detector.offset,
+        "detector_features": detector.feature_cols,
+        "metrics": metrics or {},
     }
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/meta"
+
+    def at(artefact: str) -> str:
+        return f"{path}/{artefact}/{version}"
+
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.parquet(at("meta"))
+    baseline.to_frame(spark).coalesce(1).write.parquet(at("baseline"))
+    detector_nodes(spark, detector).coalesce(1).write.parquet(at("detector"))
+    save_classifier(spark, classifier, at("classifier"))
+    versions.complete(version)
+    return version
+
+
+def save_regressor(
+    spark: SparkSession, path: str, regressor: RandomForestRegressionModel, version: str | None = None
+) -> str:
+    """Save the regressor as a new version; the diagnosis models stay as they are."""
+    versions = regressor_versions(spark, path)
+    version = version or versions.next()
+    regressor.save(f"{path.rstrip('/')}/regressor/{version}")
+    versions.complete(version)
+    return version
+
+
+def save_bundle(spark: SparkSession, bundle: ModelBundle, path: str) -> str:
+    """Save all models of a bundle as new versions."""
+    save_diagnosis(
+        spark, path, bundle.window, bundle.keep, bundle.baseline, bundle.detector, bundle.classifier, bundle.metrics
     )
-    bundle.baseline.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/baseline")
-    detector_nodes(spark, bundle.detector).coalesce(1).write.mode("overwrite").parquet(f"{path}/detector")
-    for k, model in enumerate(bundle.classifier.models):
-        model.write().overwrite().save(f"{path}/classifier/class_{k}")
-    if not bundle.classifier.models:
-        spark.createDataFrame([(len(bundle.classifier.classes),)], "n_classes int").write.mode(
-            "overwrite"
-        ).parquet(f"{path}/classifier/single")
     if bundle.regressor is not None:
-        bundle.regressor.write().overwrite().save(f"{path}/regressor")
-    return path
+        save_regressor(spark, path, bundle.regressor)
+    return path.rstrip("/")
 
 
 def detector_nodes(spark: SparkSession, model: IsolationForestModel) -> DataFrame:
@@ -212,42 +270,31 @@ def detector_nodes(spark: SparkSession, model: IsolationForestModel) -> DataFram
     return spark.createDataFrame(rows, NODE_SCHEMA)
 
 
-def load_bundle(spark: SparkSession, path: str, need_regressor: bool = True) -> ModelBundle:
-    """Restore a bundle; a missing artefact raises ``FileNotFoundError`` naming it."""
-    path = path.rstrip("/")
+def artefact_path(spark: SparkSession, path: str, artefact: str) -> str:
+    """Where the newest complete version of an artefact is; a missing one
+    raises ``FileNotFoundError`` with its name."""
+    versions = regressor_versions if artefact in REGRESSOR else diagnosis_versions
+    version = versions(spark, path).newest()
+    found = f"{path.rstrip('/')}/{artefact}/{version}"
+    if version is None or not path_exists(spark, found):
+        raise FileNotFoundError(f"model bundle artefact missing: {artefact} ({found if version else path})")
+    return found
 
-    def read(name: str) -> DataFrame:
-        try:
-            return spark.read.parquet(f"{path}/{name}")
-        except AnalysisException as err:
-            raise FileNotFoundError(f"model bundle artefact missing: {name} ({path}/{name})") from err
-
-    meta = json.loads(read("meta").first()["meta"])
-    baseline = Baseline.from_frame(read("baseline").withColumn("std", F.col("scale")))
-    nodes = read("detector").toPandas()
-    detector = IsolationForestModel.from_nodes(nodes, meta["detector_features"], meta["psi"], meta["offset"])
-    classes = meta["classes"]
-    models = []
-    if len(classes) > 1:
-        for k in range(len(classes)):
-            try:
-                models.append(GBTClassificationModel.load(f"{path}/classifier/class_{k}"))
-            except Exception as err:
-                raise FileNotFoundError(f"model bundle artefact missing: classifier ({classes[k]})") from err
-    else:
-        read("classifier/single")
-    regressor = None
-    if need_regressor:
-        try:
-            regressor = RandomForestRegressionModel.load(f"{path}/regressor")
-        except Exception as err:
-            raise FileNotFoundError(f"model bundle artefact missing: regressor ({path}/regressor)") from err
+
+def load_bundle(spark: SparkSession, path: str, need_regressor: bool = True) -> ModelBundle:
+    """The newest complete version of every model saved at ``path``. A missing
+    artefact raises ``FileNotFoundError`` with its name."""
+    at = {a: artefact_path(spark, path, a) for a in (ARTEFACTS if need_regressor else DIAGNOSIS)}
+    meta = json.loads(spark.read.parquet(at["meta"]).first()["meta"])
+    baseline = Baseline.from_frame(spark.read.parquet(at["baseline"]).withColumn("std", F.col("scale")))
+    nodes = spark.read.parquet(at["detector"]).toPandas()
     return ModelBundle(
         window=int(meta["window"]),
         keep=int(meta["keep"]),
         baseline=baseline,
-        detector=detector,
-        classifier=FaultClassifier(classes, meta["feature_cols"], models),
-        regressor=regressor,
+        detector=IsolationForestModel.from_nodes(nodes, meta["detector_features"], meta["psi"], meta["offset"]),
+        classifier=load_classifier(spark, at["classifier"], meta["classes"], meta["feature_cols"]),
+        regressor=RandomForestRegressionModel.load(at["regressor"]) if need_regressor else None,
         metrics=meta.get("metrics", {}),
+        version="+".join(at[a].rsplit("/", 1)[-1] for a in ("meta", "regressor") if a in at),
     )

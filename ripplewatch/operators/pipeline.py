@@ -25,6 +25,7 @@ from ripplewatch.operators.baseline import Baseline, baseline_stats
 from ripplewatch.operators.models import ModelBundle, load_bundle
 from ripplewatch.operators.scoring import score_monitor_rows
 from ripplewatch.schemas import WINDOW, feature_names
+from ripplewatch.streaming.monitor import live_verdicts
 
 
 class _FeatureParams(Params):
@@ -105,3 +106,8 @@ class HealthMonitor:
         """Verdicts for a numbered series (stored readings)."""
         monitor = feat.monitor_features(series, list(series_cols), pos_col, self.bundle.window, self.bundle.keep)
         return score_monitor_rows(self.spark, monitor, self.bundle, pos_col)
+
+    def watch(self, readings: DataFrame) -> DataFrame:
+        """Verdicts for a stream of raw readings, as a stream. Repeats are dropped
+        and a unit's readings count in the order of their arrival."""
+        return live_verdicts(readings, self.bundle)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ripplewatch.functions.display import utc_day
 from ripplewatch.operators.series import READING_KEY, first_received, number_series
@@ -20,32 +21,47 @@ from ripplewatch.schemas import READINGS, SENSORS
 QUARANTINE_REASON = "all five sensors missing"
 
 
+INGESTED = StructType([*READINGS.fields, StructField("reason", StringType()), StructField("quarantined", BooleanType())])
+
+
 @dataclass
 class IngestResult:
-    """Where the clean and quarantine tables were written and their sizes."""
+    """Where the ingested readings are and how many of each kind there are. A
+    kind without readings has no folder; ``clean`` then gives an empty table."""
 
-    clean_path: str
-    quarantine_path: str
+    path: str
     n_clean: int
     n_quarantined: int
 
+    @property
+    def clean_path(self) -> str:
+        return f"{self.path}/quarantined=false"
+
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.path}/quarantined=true"
+
+    def clean(self, spark: SparkSession) -> DataFrame:
+        rows = spark.read.schema(INGESTED).parquet(self.path)
+        return rows.where(~F.col("quarantined")).select(*[f.name for f in READINGS.fields])
+
 
 def ingest(readings: DataFrame, out_dir: str) -> IngestResult:
     """Keep the earliest delivered copy of each reading and split off readings
-    with all five sensors missing. Writes both tables (replacing earlier
-    output) and counts rows while writing."""
+    with all five sensors missing. Copies are removed once: both kinds are
+    written to ``out_dir``, apart by folder, and counted while writing."""
     first = first_received(readings, READING_KEY)
     all_missing = ~F.greatest(*[F.col(c).isNotNull() for c in SENSORS])
-    cols = [f.name for f in READINGS.fields]
-    clean_obs, quarantine_obs = Observation("clean"), Observation("quarantine")
-    clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    first.where(~all_missing).select(*cols).observe(clean_obs, F.count(F.lit(1)).alias("n")).write.mode(
-        "overwrite"
-    ).parquet(clean_path)
-    first.where(all_missing).select(*cols, F.lit(QUARANTINE_REASON).alias("reason")).observe(
-        quarantine_obs, F.count(F.lit(1)).alias("n")
-    ).write.mode("overwrite").parquet(quarantine_path)
-    return IngestResult(clean_path, quarantine_path, int(clean_obs.get["n"]), int(quarantine_obs.get["n"]))
+    rows = first.select(
+        *[f.name for f in READINGS.fields],
+        F.when(all_missing, F.lit(QUARANTINE_REASON)).alias("reason"),
+        all_missing.alias("quarantined"),
+    )
+    counts = Observation("ingest")
+    kinds = [F.count_if(~F.col("quarantined")).alias("clean"), F.count_if("quarantined").alias("quarantined")]
+    rows.observe(counts, *kinds).write.partitionBy("quarantined").parquet(out_dir)
+    return IngestResult(out_dir, int(counts.get["clean"]), int(counts.get["quarantined"]))
+
 
 # Rows per counting bucket when ranking integer positions.
 RANK_BUCKET = 100_000

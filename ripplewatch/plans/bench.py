@@ -16,6 +16,7 @@ from ripplewatch.plans.diagnosis import (
     CONTAMINATION,
     bench_feature_rows,
     scored_rows,
+    saved_diagnosis,
     train_diagnosis,
 )
 from ripplewatch.plans.inputs import (
@@ -26,8 +27,9 @@ from ripplewatch.plans.inputs import (
     unit_models,
 )
 from ripplewatch.schemas import CAPACITOR, FEATURES, HEALTHY, MOSFET, OVERHEAT
-from ripplewatch.session import new_work_dir
-from ripplewatch.sources import read_bench_runs, write_table
+from ripplewatch.session import output_dir
+from ripplewatch.sources import read_bench_runs
+from ripplewatch.sources.versions import replace_output
 
 BENCH_COLUMNS = [
     "run_id",
@@ -49,11 +51,9 @@ BENCH_COLUMNS = [
 
 def ingest_bench_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bench table (declared schema, NULL-normalised, copies removed,
-    ``seq`` per run), written under the work folder and read back."""
+    ``seq`` per run), written in place of the earlier one and read back."""
     clean = bench_in_order(spark, data_dir).select(*BENCH_COLUMNS)
-    path = f"{new_work_dir(spark, 'bench_clean')}/bench_runs"
-    write_table(clean, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(replace_output(spark, output_dir(spark, "bench_clean", data_dir), clean.write.parquet))
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def encode_fault_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _healthy_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    diag = train_diagnosis(spark, data_dir)
+    diag = saved_diagnosis(spark, data_dir)
     z = diag.zrows(spark).where(F.col("scenario") == F.lit(HEALTHY_SCENARIO))
     return scored_rows(spark, diag, z)
 
@@ -148,7 +148,7 @@ def fit_anomaly_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's offset and how many training rows fall below it."""
-    diag = train_diagnosis(spark, data_dir)
+    diag = saved_diagnosis(spark, data_dir)
     offset = diag.detector.offset
     return _healthy_scored(spark, data_dir).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -163,7 +163,7 @@ def approx_anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fault_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    diag = train_diagnosis(spark, data_dir)
+    diag = saved_diagnosis(spark, data_dir)
     z = diag.zrows(spark).where(F.col("scenario").isin(*FAULT_SCENARIOS))
     return scored_rows(spark, diag, z)
 
@@ -178,7 +178,7 @@ def detection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detection_rate_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detector flag rate per bench scenario."""
-    diag = train_diagnosis(spark, data_dir)
+    diag = saved_diagnosis(spark, data_dir)
     scored = scored_rows(spark, diag, diag.zrows(spark))
     return (
         scored.groupBy("scenario")
@@ -191,7 +191,7 @@ def detection_rate_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str, scenarios: tuple[str, ...], labelled_only: bool) -> DataFrame:
-    diag = train_diagnosis(spark, data_dir)
+    diag = saved_diagnosis(spark, data_dir)
     z = diag.zrows(spark).where(F.col("scenario").isin(*scenarios))
     if labelled_only:
         z = z.where(F.col("fault_label").isNotNull())
@@ -217,7 +217,7 @@ def fault_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted classifier: one row per class with its index, its one-vs-rest
     model size and its training rows."""
-    diag = train_diagnosis(spark, data_dir)
+    diag = saved_diagnosis(spark, data_dir)
     clf = diag.classifier
     trees = [len(m.trees) if m is not None else 0 for m in clf.models] or [0] * len(clf.classes)
     summary = spark.createDataFrame(
@@ -233,11 +233,9 @@ def fit_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_diagnosis_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train all diagnosis models, save the bundle, and report per class:
-    training support, precision, recall and F1, and the detection rate."""
-    from ripplewatch.plans.health import diagnosis_bundle_path
-
-    diagnosis_bundle_path(spark, data_dir)
+    """Train the diagnosis models, save them as their newest version, and report
+    per class: training support, precision, recall and F1, and the detection rate."""
+    train_diagnosis(spark, data_dir)
     out = _classified(spark, data_dir, FAULT_SCENARIOS, labelled_only=True)
     report = metrics.classification_report(out, "fault_label", "predicted")
     per_class = report.where(~F.col("class_name").isin("accuracy", "macro avg", "weighted avg"))

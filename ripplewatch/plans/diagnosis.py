@@ -2,8 +2,8 @@
 
 Training builds the bench feature table once, writes it under the shared work
 folder (cutting lineage, so a lost executor recomputes from that table) and
-reuses it for every model and report. Fitted models are kept per session and
-data folder so that jobs sharing them train once.
+reuses it for every model and report. Every training is saved as a new version
+in the model store of the data folder, where later sessions find it.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from ripplewatch.operators import features as feat
 from ripplewatch.operators.baseline import Baseline, baseline_stats
 from ripplewatch.operators.isolation_forest import IsolationForestModel, fit_isolation_forest, score_column
-from ripplewatch.operators.models import FaultClassifier, fit_fault_classifier
+from ripplewatch.operators.models import (
+    FaultClassifier, diagnosis_versions, fit_fault_classifier, load_bundle, save_diagnosis,
+)
 from ripplewatch.operators.quantiles import exact_percentile
 from ripplewatch.plans.inputs import FAULT_SCENARIOS, HEALTHY_SCENARIO, bench_in_order
-from ripplewatch.schemas import FEATURES, WINDOW
-from ripplewatch.session import new_work_dir
+from ripplewatch.schemas import BUFFER, FEATURES, WINDOW
+from ripplewatch.session import output_dir
 
 BENCH_KEY = ["run_id", "timestamp"]
 
@@ -48,7 +50,7 @@ def bench_feature_rows(
 
 @dataclass
 class Diagnosis:
-    """Fitted diagnosis models and the tables they were fitted on."""
+    """Fitted diagnosis models and the table they were fitted on."""
 
     features_path: str
     baseline: Baseline
@@ -63,11 +65,27 @@ class Diagnosis:
         return self.baseline.scale(self.features(spark))
 
 
-_FITTED: dict[tuple[str, str], Diagnosis] = {}
+# Models read from the store, by application and version: they are loaded once.
+_LOADED: dict[tuple[str, str], Diagnosis] = {}
 
 
-def _cache_key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+def models_dir(spark: SparkSession, data_dir: str) -> str:
+    """The model store of a data folder."""
+    return output_dir(spark, "models", data_dir)
+
+
+def saved_diagnosis(spark: SparkSession, data_dir: str) -> Diagnosis:
+    """The newest saved diagnosis models; trains them if none were ever saved."""
+    store = models_dir(spark, data_dir)
+    version = diagnosis_versions(spark, store).newest()
+    if version is None:
+        return train_diagnosis(spark, data_dir)
+    features = f"{store}/features/{version}"
+    key = (spark.sparkContext.applicationId, features)
+    if key not in _LOADED:
+        models = load_bundle(spark, store, need_regressor=False)
+        _LOADED[key] = Diagnosis(features, models.baseline, models.detector, models.classifier, models.window)
+    return _LOADED[key]
 
 
 def fit_detector(spark: SparkSession, healthy_z: DataFrame) -> IsolationForestModel:
@@ -82,13 +100,12 @@ def fit_detector(spark: SparkSession, healthy_z: DataFrame) -> IsolationForestMo
 
 
 def train_diagnosis(spark: SparkSession, data_dir: str) -> Diagnosis:
-    """Fit (or reuse) baseline, detector and classifier for a data folder."""
-    key = _cache_key(spark, data_dir)
-    if key in _FITTED:
-        return _FITTED[key]
-    work = new_work_dir(spark, "diagnosis")
-    path = f"{work}/bench_features"
-    bench_feature_rows(spark, data_dir).write.mode("overwrite").parquet(path)
+    """Fit baseline, detector and classifier on the bench runs and save them as
+    the newest version, with the feature rows they were fitted on."""
+    store = models_dir(spark, data_dir)
+    version = diagnosis_versions(spark, store).next()
+    path = f"{store}/features/{version}"
+    bench_feature_rows(spark, data_dir).write.parquet(path)
     features = spark.read.parquet(path)
 
     healthy = features.where(F.col("scenario") == F.lit(HEALTHY_SCENARIO))
@@ -105,8 +122,9 @@ def train_diagnosis(spark: SparkSession, data_dir: str) -> Diagnosis:
             fault_z, FEATURES, "fault_label", classes, CLASSIFIER_ROUNDS, CLASSIFIER_DEPTH, CLASSIFIER_RATE, SEED,
         )
         detector, classifier = detector_job.result(), classifier_job.result()
+    save_diagnosis(spark, store, WINDOW, BUFFER, baseline, detector, classifier, version=version)
     result = Diagnosis(path, baseline, detector, classifier)
-    _FITTED[key] = result
+    _LOADED[spark.sparkContext.applicationId, path] = result
     return result
 
 

@@ -10,7 +10,7 @@ from ripplewatch.operators import features as feat
 from ripplewatch.operators.baseline import Baseline, baseline_stats, scale_by_group
 from ripplewatch.operators.isolation_forest import score_column
 from ripplewatch.operators.series import BENCH_KEY, READING_KEY
-from ripplewatch.plans.diagnosis import bench_feature_rows, train_diagnosis
+from ripplewatch.plans.diagnosis import bench_feature_rows, saved_diagnosis
 from ripplewatch.plans.inputs import HEALTHY_SCENARIO, bench_in_order, readings_in_order
 from ripplewatch.schemas import FEATURES, SENSORS, WINDOW
 from ripplewatch.sources import read_converters
@@ -44,7 +44,7 @@ def model_baseline_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly score and flag of every reading feature row."""
-    diag = train_diagnosis(spark, data_dir)
+    diag = saved_diagnosis(spark, data_dir)
     z = diag.baseline.scale(_reading_features(spark, data_dir))
     score = score_column(spark, diag.detector) - F.lit(diag.detector.offset)
     return z.select(*READING_KEY, "n", score.alias("score")).withColumn(

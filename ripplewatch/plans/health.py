@@ -10,47 +10,50 @@ from pyspark.sql import functions as F
 from ripplewatch.functions.display import utc_hour
 from ripplewatch.operators import features as feat
 from ripplewatch.operators import labels as lab
-from ripplewatch.operators.models import ARTEFACTS, ModelBundle, load_bundle, save_bundle
+from ripplewatch.operators.models import (
+    ARTEFACTS, ModelBundle, artefact_path, diagnosis_versions, load_bundle, regressor_versions,
+)
 from ripplewatch.operators.scoring import score_monitor_rows
 from ripplewatch.operators.series import READING_KEY
 from ripplewatch.operators.verdicts import BUFFERING, FAULT, HEALTHY, PROCESSING, VERDICT_COLUMNS
 from ripplewatch.operators.views import (
     alerts_by_site, alerts_from, count_statuses, incidents, last_of_ticks, newest_rul, summary_text,
 )
-from ripplewatch.plans.diagnosis import train_diagnosis
+from ripplewatch.plans.diagnosis import models_dir, train_diagnosis
 from ripplewatch.plans.inputs import DRIFT_SCENARIO, bench_in_order, readings_in_order, unit_models
 from ripplewatch.plans.lifecycle import train_rul
-from ripplewatch.schemas import BUFFER, SENSORS, WINDOW
+from ripplewatch.schemas import SENSORS
 from ripplewatch.session import new_work_dir
 from ripplewatch.sources import read_converters, write_table
 
 KEY = READING_KEY
 VERDICT_OUTPUT = [*KEY, "event_time", "n", "feature_n", *VERDICT_COLUMNS]
 
-_BUNDLE_PATHS: dict[tuple[str, str], str] = {}
-_LOADED: dict[str, ModelBundle] = {}
+# Bundles by application, store and version: they are loaded once.
+_LOADED: dict[tuple[str, str, str], ModelBundle] = {}
+
 
+def bundle_path(spark: SparkSession, data_dir: str) -> str:
+    """The model store of a data folder, which holds every model.
 
-def diagnosis_bundle_path(spark: SparkSession, data_dir: str) -> str:
-    """Train (or reuse) every model for a data folder and save them as one bundle."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _BUNDLE_PATHS:
-        # Diagnosis and remaining-life training are independent; run them together.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            diag_job = pool.submit(train_diagnosis, spark, data_dir)
-            rul_job = pool.submit(train_rul, spark, data_dir)
-            diag, rul = diag_job.result(), rul_job.result()
-        bundle = ModelBundle(WINDOW, BUFFER, diag.baseline, diag.detector, diag.classifier, rul.model)
-        _BUNDLE_PATHS[key] = save_bundle(spark, bundle, new_work_dir(spark, "bundle"))
-    return _BUNDLE_PATHS[key]
+    Models that were never saved are trained first; otherwise nothing is."""
+    store = models_dir(spark, data_dir)
+    jobs = ((diagnosis_versions, train_diagnosis), (regressor_versions, train_rul))
+    missing = [train for versions, train in jobs if versions(spark, store).newest() is None]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for job in [pool.submit(train, spark, data_dir) for train in missing]:
+            job.result()
+    return store
 
 
 def bundle_for(spark: SparkSession, data_dir: str) -> ModelBundle:
-    """The saved bundle of a data folder, loaded once per session."""
-    path = diagnosis_bundle_path(spark, data_dir)
-    if path not in _LOADED:
-        _LOADED[path] = load_bundle(spark, path)
-    return _LOADED[path]
+    """The newest saved models of a data folder."""
+    store = bundle_path(spark, data_dir)
+    newest = f"{diagnosis_versions(spark, store).newest()}+{regressor_versions(spark, store).newest()}"
+    key = (spark.sparkContext.applicationId, store, newest)
+    if key not in _LOADED:
+        _LOADED[key] = load_bundle(spark, store)
+    return _LOADED[key]
 
 
 def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,15 +142,14 @@ def replay_drift_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the bundle; list its artefacts and where they are."""
-    path = diagnosis_bundle_path(spark, data_dir)
-    return spark.createDataFrame([(a, f"{path}/{a}") for a in ARTEFACTS], "artefact string, path string")
+    """Save every model that is not saved yet; list the artefacts and where they are."""
+    store = bundle_path(spark, data_dir)
+    return spark.createDataFrame([(a, artefact_path(spark, store, a)) for a in ARTEFACTS], "artefact string, path string")
 
 
 def load_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved bundle and describe what was restored."""
-    path = diagnosis_bundle_path(spark, data_dir)
-    bundle = load_bundle(spark, path)
+    bundle = load_bundle(spark, bundle_path(spark, data_dir))
     rows = [
         ("meta", f"window {bundle.window}, buffer {bundle.keep}"),
         ("baseline", f"{len(bundle.baseline.names)} features"),

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from ripplewatch.operators import lifecycle as life
 from ripplewatch.operators.metrics import regression_errors
 from ripplewatch.operators.models import fit_rul_regressor as fit_forest
+from ripplewatch.operators.models import artefact_path, regressor_versions, save_regressor
 from ripplewatch.operators.models import predict_rul as apply_forest
 from ripplewatch.operators.series import WEAR_KEY, keep_one
+from ripplewatch.plans.diagnosis import models_dir
 from ripplewatch.plans.inputs import unit_models
 from ripplewatch.plans.readings import field_cycle_features
 from ripplewatch.schemas import RUL_FEATURES
-from ripplewatch.session import new_work_dir
-from ripplewatch.sources import read_converters, read_wear_tests, write_table, write_telemetry_csv
+from ripplewatch.session import output_dir
+from ripplewatch.sources import read_converters, read_wear_tests, write_telemetry_csv
+from ripplewatch.sources.versions import replace_output
 
 LABELLED_COLUMNS = [
     "life_id",
@@ -65,21 +68,23 @@ def labelled_lives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_run_to_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the labelled run-to-failure table under the work folder (replacing
-    earlier output), log its row count and return it."""
-    path = f"{new_work_dir(spark, 'run_to_failure')}/labelled"
+    """Write the labelled run-to-failure table in place of the earlier one, log
+    its row count and return it."""
     observation = Observation("labelled")
     table = labelled_lives(spark, data_dir).observe(observation, F.count(F.lit(1)).alias("rows"))
-    write_table(table, path)
+    path = replace_output(spark, output_dir(spark, "run_to_failure", data_dir), table.write.parquet)
     _log.info("label_run_to_failure: %d rows written to %s", observation.get["rows"], path)
     return spark.read.parquet(path)
 
 
 def export_telemetry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the labelled table as headered CSV and report the data lines written."""
-    path = f"{new_work_dir(spark, 'export_csv')}/run_to_failure_csv"
-    written = write_telemetry_csv(labelled_lives(spark, data_dir), path)
-    return spark.createDataFrame([(written,)], "rows_written bigint")
+    """Write the labelled table as headered CSV in place of the earlier files and
+    report the data lines written."""
+    written = []
+    table = labelled_lives(spark, data_dir)
+    target = output_dir(spark, "run_to_failure_csv", data_dir)
+    replace_output(spark, target, lambda path: written.append(write_telemetry_csv(table, path)))
+    return spark.createDataFrame([(written[0],)], "rows_written bigint")
 
 
 def backfill_rul(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,40 +163,58 @@ class RulModel:
     split_path: str
 
 
-_FITTED: dict[tuple[str, str], RulModel] = {}
+# Models read from the store, by application and version: they are loaded once.
+_LOADED: dict[tuple[str, str], RulModel] = {}
+
+
+def saved_rul(spark: SparkSession, data_dir: str) -> RulModel:
+    """The newest saved regressor; trains it if none was ever saved."""
+    store = models_dir(spark, data_dir)
+    version = regressor_versions(spark, store).newest()
+    if version is None:
+        return train_rul(spark, data_dir)
+    split = f"{store}/cycles/{version}"
+    key = (spark.sparkContext.applicationId, split)
+    if key not in _LOADED:
+        _LOADED[key] = RulModel(RandomForestRegressionModel.load(artefact_path(spark, store, "regressor")), split)
+    return _LOADED[key]
 
 
 def train_rul(spark: SparkSession, data_dir: str) -> RulModel:
-    """Fit (or reuse) the regressor on the training lives' complete cycles."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key in _FITTED:
-        return _FITTED[key]
-    path = f"{new_work_dir(spark, 'rul')}/cycles"
-    write_table(_split(spark, data_dir), path)
+    """Fit the regressor on the training lives' complete cycles and save it as
+    the newest version, with the cycles and their sides."""
+    store = models_dir(spark, data_dir)
+    version = regressor_versions(spark, store).next()
+    path = f"{store}/cycles/{version}"
+    _split(spark, data_dir).write.parquet(path)
     cycles = spark.read.parquet(path)
     train = _complete(cycles.where(F.col("side") == F.lit("train")))
     if train.isEmpty():
         raise ValueError("no complete training cycles for the remaining-life regressor")
     result = RulModel(fit_forest(train, RUL_FEATURES, "RUL", RUL_TREES, RUL_DEPTH, SEED), path)
-    _FITTED[key] = result
+    save_regressor(spark, store, result.model, version)
+    _LOADED[spark.sparkContext.applicationId, path] = result
     return result
 
 
 def fit_rul_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted forest: size, depth and the importance of each feature."""
-    rul = train_rul(spark, data_dir)
+    rul = saved_rul(spark, data_dir)
     imp = rul.model.featureImportances.toArray().tolist()
     rows = [(c, float(imp[i]), rul.model.getNumTrees, rul.model.totalNumNodes) for i, c in enumerate(RUL_FEATURES)]
     return spark.createDataFrame(rows, "feature string, importance double, n_trees int, total_nodes int")
 
 
-def predict_rul(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted RUL of every complete test cycle."""
-    rul = train_rul(spark, data_dir)
+def _predicted(spark: SparkSession, rul: RulModel) -> DataFrame:
     test = _complete(spark.read.parquet(rul.split_path).where(F.col("side") == F.lit("test")))
     return apply_forest(test, rul.model).select("life_id", "cycle_id", "RUL", "RUL_prediction")
 
 
+def predict_rul(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted RUL of every complete test cycle."""
+    return _predicted(spark, saved_rul(spark, data_dir))
+
+
 def rul_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and R^2 of the predictions, per test life."""
     return regression_errors(predict_rul(spark, data_dir), "RUL", "RUL_prediction", ["life_id"]).select(
@@ -200,10 +223,7 @@ def rul_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_rul_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the regressor, save it into the bundle and report held-out error."""
-    from ripplewatch.plans.health import diagnosis_bundle_path
-
-    diagnosis_bundle_path(spark, data_dir)
+    """Train the regressor, save it as its newest version and report held-out error."""
     rul = train_rul(spark, data_dir)
     cycles = spark.read.parquet(rul.split_path)
     lives = cycles.select("life_id", "in_train").distinct().agg(
@@ -214,13 +234,13 @@ def train_rul_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("side") == F.lit("train")).alias("n_train_cycles"),
         F.count_if(F.col("side") == F.lit("test")).alias("n_test_cycles"),
     )
-    errors = regression_errors(predict_rul(spark, data_dir), "RUL", "RUL_prediction").select("mae", "r2")
+    errors = regression_errors(_predicted(spark, rul), "RUL", "RUL_prediction").select("mae", "r2")
     return lives.crossJoin(used).crossJoin(errors)
 
 
 def field_rul_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted RUL of every complete 10-reading cycle of every field unit."""
-    rul = train_rul(spark, data_dir)
+    rul = saved_rul(spark, data_dir)
     cycles = field_cycle_features(spark, data_dir)
     cond = F.lit(True)
     for c in RUL_FEATURES:

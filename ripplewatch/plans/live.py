@@ -1,9 +1,10 @@
 """Streaming jobs over the stored readings, each run to completion.
 
-The readings file is read as a file stream (declared schema, bounded files
-per trigger) and processed with an available-now trigger. Every job returns the
-final content of its sink. The monitor run is shared by the jobs that read its
-sinks.
+The readings are read as a file stream (declared schema, bounded bytes per
+trigger) and processed with an available-now trigger. Every job returns the
+content of its sink once all readings are in. Sinks and checkpoints lie in lasting
+folders, so a job that runs again, in this session or a later one, takes only the
+files that are new.
 """
 
 from __future__ import annotations
@@ -14,21 +15,15 @@ from pyspark.sql import functions as F
 from ripplewatch.operators.series import SEQ_BLOCK, number_series, time_bucket
 from ripplewatch.plans.health import VERDICT_OUTPUT, bundle_for
 from ripplewatch.schemas import BUFFER, FEATURES, READINGS, RUL_FEATURES, WINDOW
-from ripplewatch.session import new_work_dir
+from ripplewatch.session import new_work_dir, output_dir
 from ripplewatch.streaming.ingest import read_reading_stream, read_sink, start_ingest
-from ripplewatch.streaming.monitor import snapshot, start_features, start_monitor
+from ripplewatch.streaming.monitor import LATEST, start_features, start_monitor, status_counts, unit_table
 
 # A pattern that matches the table itself, so that a stream reads it whether it
 # is one file or a folder of part files.
 READINGS_TABLE = "readings.parque[t]"
 FILES_PER_TRIGGER = 1
-
-_RUNS: dict[tuple[str, str, str], str] = {}
-
-
-def _key(spark: SparkSession, data_dir: str, what: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), what)
-
+BYTES_PER_TRIGGER = 1 << 30
 
 def replay_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row delivered once through a file stream, numbered in arrival order."""
@@ -53,47 +48,40 @@ def replay_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select(*[f.name for f in READINGS.fields], "arrival_n")
 
 
-def ingested(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Run (or reuse) the streaming ingest; returns the clean and quarantine sinks."""
-    key = _key(spark, data_dir, "ingest")
-    if key not in _RUNS:
-        work = new_work_dir(spark, "stream_ingest")
-        stream = read_reading_stream(spark, f"{data_dir}/{READINGS_TABLE}", FILES_PER_TRIGGER)
-        start_ingest(spark, stream, f"{work}/clean", f"{work}/quarantine", f"{work}/checkpoint").awaitTermination()
-        _RUNS[key] = work
-    work = _RUNS[key]
-    return f"{work}/clean", f"{work}/quarantine"
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_reading_stream(spark, f"{data_dir}/{READINGS_TABLE}", max_bytes_per_trigger=BYTES_PER_TRIGGER)
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean readings appended by the streaming ingest."""
-    clean, _ = ingested(spark, data_dir)
-    return read_sink(spark, clean).select(*[f.name for f in READINGS.fields])
-
-
-def monitored(spark: SparkSession, data_dir: str) -> str:
-    """Run (or reuse) the live monitor over the ingested readings; returns its sink folder."""
-    key = _key(spark, data_dir, "monitor")
-    if key not in _RUNS:
-        bundle = bundle_for(spark, data_dir)
-        roots = list(ingested(spark, data_dir))
-        work = new_work_dir(spark, "monitor")
-        start_monitor(spark, roots, bundle, f"{work}/out", f"{work}/checkpoint").awaitTermination()
-        _RUNS[key] = f"{work}/out"
-    return _RUNS[key]
+    """Clean readings appended by the streaming ingest, up to the newest there are."""
+    work = output_dir(spark, "stream_ingest", data_dir)
+    ingest = start_ingest(spark, _stream(spark, data_dir), f"{work}/clean", f"{work}/quarantine", f"{work}/checkpoint")
+    ingest.awaitTermination()
+    return read_sink(spark, f"{work}/clean").select(*[f.name for f in READINGS.fields])
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buffered monitor columns of every streamed reading after warm-up."""
-    roots = list(ingested(spark, data_dir))
-    work = new_work_dir(spark, "stream_features")
-    start_features(spark, roots, f"{work}/rows", f"{work}/checkpoint", WINDOW, BUFFER).awaitTermination()
+    work = output_dir(spark, "stream_features", data_dir)
+    start_features(_stream(spark, data_dir), f"{work}/rows", f"{work}/checkpoint", WINDOW, BUFFER).awaitTermination()
     rows = spark.read.parquet(f"{work}/rows")
     return rows.where(F.col("n") >= F.lit(WINDOW + 1)).select(
         "unit_id", "boot_id", "seq_no", "n", "feature_n", *FEATURES, *RUL_FEATURES
     )
 
 
+def monitored(spark: SparkSession, data_dir: str) -> str:
+    """Let the live monitor take all readings that are there; returns its sink folder.
+
+    The monitor goes on where an earlier session ended. Newly trained models
+    start a monitor of their own, as its verdicts would not compare with the
+    earlier ones."""
+    bundle = bundle_for(spark, data_dir)
+    work = f"{output_dir(spark, 'monitor', data_dir)}/{bundle.version}"
+    start_monitor(_stream(spark, data_dir), bundle, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return f"{work}/out"
+
+
 def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts appended by the live monitor."""
     return read_sink(spark, f"{monitored(spark, data_dir)}/verdicts").select(*VERDICT_OUTPUT)
@@ -105,21 +93,11 @@ def stream_fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest per-unit verdict counts by status."""
-    return snapshot(spark, f"{monitored(spark, data_dir)}/status_counts").select("unit_id", "status", "n_verdicts")
+    """Verdicts of each unit so far by status."""
+    return status_counts(spark, monitored(spark, data_dir))
 
 
 def live_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest status of every unit."""
-    return snapshot(spark, f"{monitored(spark, data_dir)}/live_status").select(
-        "unit_id",
-        "last_n",
-        "last_event_time",
-        "V_out",
-        "I_load",
-        "Temp_heatsink",
-        "status",
-        "fault_type",
-        "RUL_prediction",
-        F.col("alert_count").cast("long"),
-    )
+    """The current status of every unit."""
+    units = unit_table(spark, monitored(spark, data_dir)).read()
+    return units.select("unit_id", *[f.name for f in LATEST], "alert_count")

@@ -13,8 +13,9 @@ from ripplewatch.operators import quality
 from ripplewatch.operators.series import READING_KEY, first_received
 from ripplewatch.plans.inputs import readings_in_order
 from ripplewatch.schemas import FEATURES, ROLLED, RUL_FEATURES, WINDOW
-from ripplewatch.session import new_work_dir
+from ripplewatch.session import output_dir
 from ripplewatch.sources import read_readings
+from ripplewatch.sources.versions import replace_output
 
 _log = logging.getLogger(__name__)
 
@@ -169,9 +170,12 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reading table: declared schema, NaN/inf as NULL, one row per reading
     (earliest delivered copy); all-missing readings go to a quarantine table.
 
-    Both tables are written under the work folder, replacing earlier output;
-    the row counts are logged and the clean table is returned.
+    Both are written in place of the earlier output; the row counts are logged
+    and the clean table is returned.
     """
-    result = quality.ingest(read_readings(spark, data_dir), new_work_dir(spark, "ingest_readings"))
-    _log.info("ingest_readings: %d clean, %d quarantined", result.n_clean, result.n_quarantined)
-    return spark.read.parquet(result.clean_path)
+    results = []
+    readings = read_readings(spark, data_dir)
+    target = output_dir(spark, "clean_readings", data_dir)
+    replace_output(spark, target, lambda path: results.append(quality.ingest(readings, path)))
+    _log.info("ingest_readings: %d clean, %d quarantined", results[0].n_clean, results[0].n_quarantined)
+    return results[0].clean(spark)

@@ -8,6 +8,7 @@ library never falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -74,3 +75,15 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/ripplewatch/{job}/{uuid.uuid4().hex}"
+
+
+def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The lasting folder of ``job`` for one data folder, the same in every session.
+
+    It lies directly under the folder that ``spark.checkpoint.dir`` names, where
+    later sessions find models, tables and stream checkpoints again."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    data_dir = data_dir.rstrip("/")
+    name = data_dir.rsplit("/", 1)[-1]
+    digest = hashlib.sha256(data_dir.encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/ripplewatch/{job}/{name}-{digest}"

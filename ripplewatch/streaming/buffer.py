@@ -1,11 +1,13 @@
-"""Per-unit count-based buffer for the live monitor.
-
-The state of a unit is its reading count and the sensors of its last
-``keep - 1`` readings; models never enter the state. Each micro-batch sorts a
-unit's new readings by arrival, appends them to the kept tail and computes, for
-every new reading, the newest complete feature row within the last
-``window + 1`` positions and the buffer statistics over the last ``keep``
-positions -- the same columns the batch monitor computes with windows.
+"""Per-unit state of the live monitor: readings seen, and the last few of them.
+
+The state of a unit is the reading counters it has sent, as merged intervals per
+boot, its number of distinct readings and the sensors of its last ``keep - 1``;
+models never enter the state. A micro-batch drops repeats, sorts a unit's new
+readings by arrival, appends them to the kept tail and computes, for every new
+reading, the newest complete feature row within the last ``window + 1``
+positions and the buffer statistics over the last ``keep`` positions -- the same
+columns the batch monitor computes with windows. Repeats and the buffer share one
+state, so a batch that is run again after a failure finds both as they were.
 """
 
 from __future__ import annotations
@@ -17,11 +19,17 @@ import pandas as pd
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType, ArrayType
 
 from ripplewatch.schemas import BUFFER, FEATURES, ROLLED, RUL_FEATURES, SENSORS, WINDOW
+from ripplewatch.streaming.dedupe import already_seen, merge_intervals
 
 ARRIVAL = ["received_at", "event_time", "seq_no", "boot_id"]
 
+CHUNK_ROWS = 50_000  # readings of one unit whose features are worked out at once
+
+SEEN = ["boots", "starts", "ends"]
 STATE_SCHEMA = StructType(
-    [StructField("n", LongType())] + [StructField(c, ArrayType(DoubleType())) for c in SENSORS]
+    [StructField("n", LongType())]
+    + [StructField(c, ArrayType(DoubleType())) for c in SENSORS]
+    + [StructField(c, ArrayType(LongType())) for c in SEEN]
 )
 
 INPUT_COLUMNS = ["unit_id", "boot_id", "seq_no", "event_time", "received_at", *SENSORS]
@@ -82,33 +90,58 @@ def buffer_columns(frame: pd.DataFrame, first_pos: int, window: int = WINDOW, ke
     return out
 
 
-def make_advance(window: int = WINDOW, keep: int = BUFFER):
+class SeenReadings:
+    """The reading counters that a unit has sent, as closed intervals per boot."""
+
+    def __init__(self, boots: list[int], starts: list[int], ends: list[int]) -> None:
+        self.boots, self.starts, self.ends = (np.asarray(x, np.int64) for x in (boots, starts, ends))
+
+    def first_seen(self, rows: pd.DataFrame) -> pd.DataFrame:
+        """The rows that are new, each once, which count as seen from now on."""
+        rows = rows.drop_duplicates(["boot_id", "seq_no"], keep="first")
+        fresh = np.zeros(len(rows), bool)
+        boots = rows["boot_id"].to_numpy(np.int64)
+        counters = rows["seq_no"].to_numpy(np.int64)
+        kept = [[x[~np.isin(self.boots, boots)]] for x in (self.boots, self.starts, self.ends)]
+        for boot in np.unique(boots):
+            mine, known = np.flatnonzero(boots == boot), self.boots == boot
+            starts, ends = self.starts[known], self.ends[known]
+            new = ~already_seen(counters[mine], starts, ends)
+            fresh[mine] = new
+            added = counters[mine][new]
+            starts, ends = merge_intervals(np.concatenate([starts, added]), np.concatenate([ends, added]))
+            for column, values in zip(kept, (np.full(len(starts), boot), starts, ends)):
+                column.append(values)
+        self.boots, self.starts, self.ends = (np.concatenate(x) for x in kept)
+        return rows[fresh]
+
+
+def make_advance(window: int = WINDOW, keep: int = BUFFER, chunk_rows: int = CHUNK_ROWS):
     """The state function for ``applyInPandasWithState``."""
     tail_len = keep - 1
 
     def advance(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         new = pd.concat(list(chunks), ignore_index=True)
-        if new.empty:
-            return
-        new = new.sort_values(ARRIVAL, kind="mergesort").reset_index(drop=True)
-        if state.exists:
-            n_seen, *tails = state.get
-            tail = pd.DataFrame({c: pd.Series(v, dtype="float") for c, v in zip(SENSORS, tails)})
-        else:
-            n_seen, tail = 0, pd.DataFrame({c: pd.Series([], dtype="float") for c in SENSORS})
-        sensors = new[SENSORS].astype(float)
-        frame = pd.concat([tail, sensors], ignore_index=True)
-        first_pos = int(n_seen) - len(tail) + 1
-        cols = buffer_columns(frame, first_pos, window, keep).iloc[len(tail):].reset_index(drop=True)
-        out = new[["unit_id", "boot_id", "seq_no", "event_time", "received_at"]].copy()
-        for c in SENSORS:
-            out[f"reading_{c}"] = sensors[c]
-        for c in cols.columns:
-            out[c] = cols[c]
-        n_total = int(n_seen) + len(new)
-        kept = frame.iloc[-tail_len:] if tail_len > 0 else frame.iloc[0:0]
-        state.update((n_total, *[[None if np.isnan(x) else float(x) for x in kept[c]] for c in SENSORS]))
-        out["feature_n"] = out["feature_n"].astype("Int64")
-        yield out[[f.name for f in OUTPUT_SCHEMA.fields]]
+        n, *rest = state.get if state.exists else (0, *[[] for _ in STATE_SCHEMA.names[1:]])
+        tail = pd.DataFrame({c: pd.Series(v, dtype="float") for c, v in zip(SENSORS, rest)})
+        seen = SeenReadings(*rest[len(SENSORS):])
+        new = seen.first_seen(new.sort_values(ARRIVAL, kind="mergesort"))
+        for low in range(0, len(new), chunk_rows):
+            part = new.iloc[low : low + chunk_rows].reset_index(drop=True)
+            sensors = part[SENSORS].astype(float)
+            frame = pd.concat([tail, sensors], ignore_index=True)
+            cols = buffer_columns(frame, n - len(tail) + 1, window, keep).iloc[len(tail):].reset_index(drop=True)
+            out = part[["unit_id", "boot_id", "seq_no", "event_time", "received_at"]].copy()
+            for c in SENSORS:
+                out[f"reading_{c}"] = sensors[c]
+            for c in cols.columns:
+                out[c] = cols[c]
+            out["feature_n"] = out["feature_n"].astype("Int64")
+            n += len(part)
+            tail = frame.iloc[len(frame) - min(tail_len, len(frame)):]
+            yield out[[f.name for f in OUTPUT_SCHEMA.fields]]
+        if len(new):
+            last = [[None if np.isnan(x) else float(x) for x in tail[c]] for c in SENSORS]
+            state.update((n, *last, seen.boots.tolist(), seen.starts.tolist(), seen.ends.tolist()))
 
     return advance

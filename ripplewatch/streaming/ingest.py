@@ -21,12 +21,21 @@ QUARANTINE_REASON = "all five sensors missing"
 
 
 def read_reading_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """File stream of readings with the declared schema; NaN/inf become NULL."""
+    """File stream of readings with the declared schema; NaN/inf become NULL.
+
+    A backlog is taken in micro-batches of so many files or bytes, whole files at
+    a time, so a stream that was down for long does not take everything at once.
+    Set one of the two."""
     reader = spark.readStream.schema(READINGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return normalise_sensors(reader.parquet(source))
 
 

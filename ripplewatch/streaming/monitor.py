@@ -1,11 +1,14 @@
 """The live monitor: a stateful per-unit buffer, stateless scoring, and sinks.
 
-Accepted readings (clean and quarantined, each exactly once) stream into
-``applyInPandasWithState`` keyed by unit. The state is the unit's count and
-its last ``keep - 1`` readings. Scoring reuses the batch code on the streamed
-monitor columns. One ``foreachBatch`` sink then appends verdicts and alerts,
-and writes per-batch snapshots of the per-unit status counts, the live status
-and each unit's recent history. A rerun batch overwrites its own snapshot.
+Readings stream from their source straight into ``applyInPandasWithState`` keyed
+by unit; its state drops repeats and keeps the buffer. Scoring reuses the batch
+code on the streamed monitor columns. One ``foreachBatch`` sink appends verdicts
+and alerts, one folder for each micro-batch, and updates two tables of current
+rows: the status of each unit and its recent history.
+
+Everything a micro-batch writes carries its number, and a micro-batch that is run
+again after a failure reads the same files, starts from the same state and writes
+over its own output. So every verdict and every alert is there once.
 """
 
 from __future__ import annotations
@@ -14,154 +17,132 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from ripplewatch.operators.models import ModelBundle
 from ripplewatch.operators.scoring import score_monitor_rows
+from ripplewatch.operators.verdicts import BUFFERING, FAULT, HEALTHY, PROCESSING
 from ripplewatch.operators.views import alerts_from
-from ripplewatch.schemas import READINGS, SENSORS
+from ripplewatch.schemas import SENSORS
 from ripplewatch.streaming.buffer import INPUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA, make_advance
 from ripplewatch.streaming.ingest import batch_folder
+from ripplewatch.streaming.upsert import BucketTable
+
+HISTORY = 200  # readings kept for each unit's charts
+
+# Verdicts of a unit so far, by status, as columns of its current row.
+STATUS_COUNTS = {BUFFERING: "n_buffering", PROCESSING: "n_processing", HEALTHY: "n_healthy", FAULT: "alert_count"}
+
+LATEST = [
+    StructField("last_n", LongType()),
+    StructField("last_event_time", TimestampType()),
+    StructField("V_out", DoubleType()),
+    StructField("I_load", DoubleType()),
+    StructField("Temp_heatsink", DoubleType()),
+    StructField("status", StringType()),
+    StructField("fault_type", StringType()),
+    StructField("RUL_prediction", DoubleType()),
+]
+UNIT_SCHEMA = StructType(
+    [StructField("unit_id", LongType()), *LATEST, *[StructField(c, LongType()) for c in STATUS_COUNTS.values()]]
+)
+HISTORY_SCHEMA = StructType(
+    [
+        *[StructField(c, LongType()) for c in ("unit_id", "boot_id", "seq_no", "n")],
+        StructField("event_time", TimestampType()),
+        *[StructField(f"reading_{c}", DoubleType()) for c in SENSORS],
+        StructField("status", StringType()),
+        StructField("color", StringType()),
+    ]
+)
 
-HISTORY = 200
 
+def buffered(readings: DataFrame, window: int, keep: int) -> DataFrame:
+    """Monitor columns of every distinct streamed reading, from the per-unit state."""
+    return readings.select(*INPUT_COLUMNS).groupBy("unit_id").applyInPandasWithState(
+        make_advance(window, keep), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
 
-def accepted_stream(spark: SparkSession, roots: list[str]) -> DataFrame:
-    """Union of the accepted-reading sinks as one stream."""
-    streams = [
-        spark.readStream.schema(READINGS).parquet(f"{r.rstrip('/')}/batch_*").select(*INPUT_COLUMNS) for r in roots
-    ]
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s)
-    return out
 
+def live_verdicts(readings: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """The verdict of every distinct reading of a stream, as a stream."""
+    return score_monitor_rows(readings.sparkSession, buffered(readings, bundle.window, bundle.keep), bundle)
 
-def buffered(stream: DataFrame, window: int, keep: int) -> DataFrame:
-    """Monitor columns of every streamed reading, from the per-unit state."""
-    return stream.groupBy("unit_id").applyInPandasWithState(
-        make_advance(window, keep), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+
+def unit_table(spark: SparkSession, out: str) -> BucketTable:
+    """The current status of every unit and its verdicts so far by status."""
+    return BucketTable(spark, f"{out}/units", "unit_id", UNIT_SCHEMA)
+
+
+def history_table(spark: SparkSession, out: str) -> BucketTable:
+    """The last ``HISTORY`` readings of every unit."""
+    return BucketTable(spark, f"{out}/history", "unit_id", HISTORY_SCHEMA)
+
+
+def _units_of(verdicts: DataFrame) -> DataFrame:
+    """A current row for each unit, from these verdicts alone."""
+    named = {"last_n": "n", "last_event_time": "event_time"} | {
+        c: f"reading_{c}" for c in ("V_out", "I_load", "Temp_heatsink")
+    }
+    latest = F.struct(*[F.col(named.get(f.name, f.name)).alias(f.name) for f in LATEST])
+    counts = [F.count_if(F.col("status") == F.lit(status)).alias(c) for status, c in STATUS_COUNTS.items()]
+    return verdicts.groupBy("unit_id").agg(F.max_by(latest, "n").alias("latest"), *counts).select(
+        "unit_id", "latest.*", *STATUS_COUNTS.values()
     )
 
 
-_NEWEST: dict[str, int] = {}
+def _merge_units(current: DataFrame, verdicts: DataFrame) -> DataFrame:
+    both = current.unionByName(_units_of(verdicts))
+    latest = F.struct(*[f.name for f in LATEST])
+    counts = [F.sum(c).alias(c) for c in STATUS_COUNTS.values()]
+    return both.groupBy("unit_id").agg(F.max_by(latest, "last_n").alias("latest"), *counts).select(
+        "unit_id", "latest.*", *STATUS_COUNTS.values()
+    )
 
 
-def _batch_id(path: str) -> int | None:
-    marker = path.rsplit("/batch_", 1)
-    if len(marker) != 2:
-        return None
-    digits = marker[1][:12]
-    return int(digits) if digits.isdigit() else None
+def _merge_history(current: DataFrame, verdicts: DataFrame) -> DataFrame:
+    rows = current.unionByName(verdicts.select(*HISTORY_SCHEMA.names))
+    newest_first = Window.partitionBy("unit_id").orderBy(F.col("n").desc())
+    return rows.withColumn("_place", F.row_number().over(newest_first)).where(F.col("_place") <= HISTORY)
 
 
-def _latest(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The newest snapshot written before ``batch_id``.
+class MonitorSinks:
+    """Everything that the monitor writes under one folder."""
 
-    The newest batch id is remembered after each write; after a restart it is
-    found once from the file listing. Only that snapshot's files are read.
-    """
-    root = root.rstrip("/")
-    newest = _NEWEST.get(root)
-    if newest is None or newest >= batch_id:
+    def __init__(self, spark: SparkSession, out: str) -> None:
+        self.out = out.rstrip("/")
+        self.units, self.history = unit_table(spark, self.out), history_table(spark, self.out)
+
+    def write(self, verdicts: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch of verdicts into every sink."""
+        verdicts = verdicts.persist()
         try:
-            files = spark.read.parquet(f"{root}/batch_*").inputFiles()
-        except AnalysisException:
-            return None
-        ids = [i for i in (_batch_id(f) for f in files) if i is not None and i < batch_id]
-        if not ids:
-            return None
-        newest = max(ids)
-    try:
-        return spark.read.parquet(batch_folder(root, newest))
-    except AnalysisException:
-        return None
-
-
-def _written(root: str, batch_id: int) -> None:
-    _NEWEST[root.rstrip("/")] = batch_id
-
-
-def sink_batch(verdicts: DataFrame, batch_id: int, out: str) -> None:
-    """Write one micro-batch of verdicts into every sink."""
-    spark = verdicts.sparkSession
-    v = verdicts.persist()
-    try:
-        v.write.mode("overwrite").parquet(batch_folder(f"{out}/verdicts", batch_id))
-        alerts_from(v).write.mode("overwrite").parquet(batch_folder(f"{out}/alerts", batch_id))
-
-        counts = v.groupBy("unit_id", "status").agg(F.count(F.lit(1)).alias("n_verdicts"))
-        prev = _latest(spark, f"{out}/status_counts", batch_id)
-        if prev is not None:
-            counts = prev.unionByName(counts).groupBy("unit_id", "status").agg(
-                F.sum("n_verdicts").cast("long").alias("n_verdicts")
-            )
-        counts.write.mode("overwrite").parquet(batch_folder(f"{out}/status_counts", batch_id))
-        _written(f"{out}/status_counts", batch_id)
-
-        newest = v.groupBy("unit_id").agg(
-            F.max_by(
-                F.struct(
-                    F.col("n").alias("last_n"),
-                    F.col("event_time").alias("last_event_time"),
-                    F.col("reading_V_out").alias("V_out"),
-                    F.col("reading_I_load").alias("I_load"),
-                    F.col("reading_Temp_heatsink").alias("Temp_heatsink"),
-                    "status",
-                    "fault_type",
-                    "RUL_prediction",
-                ),
-                "n",
-            ).alias("s"),
-            F.count_if(F.col("color") == F.lit("red")).alias("alert_count"),
-        ).select("unit_id", "s.*", "alert_count")
-        prev = _latest(spark, f"{out}/live_status", batch_id)
-        if prev is not None:
-            both = prev.unionByName(newest)
-            total = both.groupBy("unit_id").agg(F.sum("alert_count").cast("long").alias("alert_count"))
-            last = both.groupBy("unit_id").agg(F.max_by(F.struct(*[c for c in newest.columns if c not in ("unit_id", "alert_count")]), "last_n").alias("s"))
-            newest = last.join(total, "unit_id").select("unit_id", "s.*", "alert_count")
-        newest.write.mode("overwrite").parquet(batch_folder(f"{out}/live_status", batch_id))
-        _written(f"{out}/live_status", batch_id)
-
-        hist_cols = ["unit_id", "boot_id", "seq_no", "n", "event_time", *[f"reading_{c}" for c in SENSORS], "status", "color"]
-        hist = v.select(*hist_cols)
-        prev = _latest(spark, f"{out}/history", batch_id)
-        if prev is not None:
-            hist = prev.unionByName(hist)
-        newest_first = Window.partitionBy("unit_id").orderBy(F.col("n").desc())
-        hist = hist.withColumn("_r", F.row_number().over(newest_first)).where(F.col("_r") <= HISTORY).drop("_r")
-        hist.write.mode("overwrite").parquet(batch_folder(f"{out}/history", batch_id))
-        _written(f"{out}/history", batch_id)
-    finally:
-        v.unpersist()
+            verdicts.write.mode("overwrite").parquet(batch_folder(f"{self.out}/verdicts", batch_id))
+            alerts_from(verdicts).write.mode("overwrite").parquet(batch_folder(f"{self.out}/alerts", batch_id))
+            self.units.update(verdicts, batch_id, _merge_units)
+            self.history.update(verdicts, batch_id, _merge_history)
+        finally:
+            verdicts.unpersist()
 
 
 def start_monitor(
-    spark: SparkSession,
-    accepted_roots: list[str],
-    bundle: ModelBundle,
-    out: str,
-    checkpoint: str,
-    available_now: bool = True,
+    readings: DataFrame, bundle: ModelBundle, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the monitor query over the accepted-reading sinks."""
-    feats = buffered(accepted_stream(spark, accepted_roots), bundle.window, bundle.keep)
-    verdicts = score_monitor_rows(spark, feats, bundle)
-    writer = verdicts.writeStream.foreachBatch(lambda df, bid: sink_batch(df, bid, out)).option(
-        "checkpointLocation", checkpoint
-    )
+    """Start the monitor over a stream of readings; ``available_now`` takes what
+    is there and stops. Started again with the same folders, it goes on where it
+    ended."""
+    sinks = MonitorSinks(readings.sparkSession, out)
+    writer = live_verdicts(readings, bundle).writeStream.foreachBatch(sinks.write)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def start_features(
-    spark: SparkSession, accepted_roots: list[str], out: str, checkpoint: str, window: int, keep: int
-) -> StreamingQuery:
+def start_features(readings: DataFrame, out: str, checkpoint: str, window: int, keep: int) -> StreamingQuery:
     """Stream only the monitor columns (no scoring) into an append sink."""
-    feats = buffered(accepted_stream(spark, accepted_roots), window, keep)
     return (
-        feats.writeStream.format("parquet")
+        buffered(readings, window, keep)
+        .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", out)
         .outputMode("append")
@@ -170,6 +151,8 @@ def start_features(
     )
 
 
-def snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest snapshot of a snapshot sink."""
-    return _latest(spark, root, (1 << 62))
+def status_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Verdicts of each unit so far by status: ``unit_id``, ``status``, ``n_verdicts``."""
+    counts = F.array(*[F.struct(F.lit(s).alias("status"), F.col(c).alias("n_verdicts")) for s, c in STATUS_COUNTS.items()])
+    rows = unit_table(spark, out).read().select("unit_id", F.inline(counts))
+    return rows.where(F.col("n_verdicts") > 0)

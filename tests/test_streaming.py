@@ -67,13 +67,13 @@ def test_stream_equals_batch_with_restart(spark, scratch):
     stream = read_reading_stream(spark, landing, max_files_per_trigger=1)
     start_ingest(spark, stream, clean, quarantine, ckpt).awaitTermination()
     feats_out, feats_ckpt = os.path.join(scratch, "feats"), os.path.join(scratch, "feats_ckpt")
-    start_features(spark, [clean, quarantine], feats_out, feats_ckpt, 10, 20).awaitTermination()
+    start_features(stream, feats_out, feats_ckpt, 10, 20).awaitTermination()
 
     late = readings[readings["received_at"] > cuts[1]]
     late.to_parquet(os.path.join(landing, "slice_002.parquet"), index=False, coerce_timestamps="us")
     stream = read_reading_stream(spark, landing, max_files_per_trigger=1)
     start_ingest(spark, stream, clean, quarantine, ckpt).awaitTermination()
-    start_features(spark, [clean, quarantine], feats_out, feats_ckpt, 10, 20).awaitTermination()
+    start_features(stream, feats_out, feats_ckpt, 10, 20).awaitTermination()
 
     all_rows = normalise_sensors(spark.createDataFrame(readings, READINGS))
     batch = quality.ingest(all_rows, os.path.join(scratch, "batch_ingest"))
@@ -100,6 +100,54 @@ def test_seen_intervals():
     assert got.tolist() == [False, True, True, False, False, True, False]
 
 
+def test_a_long_backlog_of_one_unit_is_worked_through_in_chunks():
+    from ripplewatch.streaming.buffer import INPUT_COLUMNS, STATE_SCHEMA, make_advance
+
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    rows = made_up_readings().query("unit_id == 33")[INPUT_COLUMNS]
+    results = []
+    for chunk_rows in (1000, 7):
+        state, parts = State(), []
+        for half in (rows.iloc[:50], rows.iloc[30:]):  # 20 rows come twice
+            parts += make_advance(chunk_rows=chunk_rows)((33,), iter([half]), state)
+        assert len(state.get) == len(STATE_SCHEMA) and state.get[0] == 80 and len(state.get[1]) == 19
+        results.append(pd.concat(parts, ignore_index=True))
+    assert len(results[0]) == 80 and results[0]["n"].tolist() == list(range(1, 81))
+    pd.testing.assert_frame_equal(*results, rtol=1e-9)
+
+
+def test_upserts_rewrite_only_touched_buckets(spark, scratch):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from ripplewatch.streaming.upsert import BucketTable
+
+    schema = StructType([StructField("unit_id", LongType()), StructField("total", LongType())])
+    open_table = lambda: BucketTable(spark, f"{scratch}/totals", "unit_id", schema, buckets=8)
+    add = lambda old, new: old.unionByName(new).groupBy("unit_id").agg(F.sum("total").alias("total"))
+    rows = lambda *pairs: spark.createDataFrame(pairs, schema)
+    folders = lambda batch: {n for n in os.listdir(f"{scratch}/totals/batch={batch:012d}") if n.startswith("bucket=")}
+    table = open_table()
+    assert table.read().count() == 0
+    table.update(rows(*[(u, 1) for u in range(100)]), 0, add)
+    first = folders(0)
+    table.update(rows((7, 5)), 1, add)
+    assert len(first) == 8 and len(folders(1)) == 1 and folders(0) == first
+    # The same batch again counts once, also after a restart.
+    for again in (table, open_table()):
+        again.update(rows((7, 5)), 1, add)
+        found = {r.unit_id: r.total for r in again.read().collect()}
+        assert found == {u: 6 if u == 7 else 1 for u in range(100)}
+    table.update(rows((7, 1)), 2, add)
+    assert folders(0) == first - folders(1)  # what batch 1 replaced is gone
+    assert table.read().where("unit_id = 7").first().total == 7
+
+
 def _small_bundle(spark, series):
     """Models fitted on the made-up readings themselves, with small settings."""
     from pyspark.sql import functions as F
@@ -126,8 +174,10 @@ def _small_bundle(spark, series):
 def test_monitor_sinks_equal_batch_with_restart(spark, scratch):
     from pyspark.sql import functions as F
 
+    from ripplewatch.operators.models import save_bundle
+    from ripplewatch.operators.pipeline import HealthMonitor
     from ripplewatch.operators.scoring import score_monitor_rows
-    from ripplewatch.streaming.monitor import snapshot, start_monitor
+    from ripplewatch.streaming.monitor import history_table, start_monitor, status_counts, unit_table
 
     readings = made_up_readings()
     all_rows = normalise_sensors(spark.createDataFrame(readings, READINGS))
@@ -139,19 +189,25 @@ def test_monitor_sinks_equal_batch_with_restart(spark, scratch):
     landing = os.path.join(scratch, "landing")
     cut = T0 + pd.Timedelta(seconds=5)
     write_slices(readings[readings["received_at"] <= cut], landing, [T0 + pd.Timedelta(seconds=2)])
-    clean, quarantine, ckpt = [os.path.join(scratch, p) for p in ("clean", "quarantine", "ckpt")]
     out, mon_ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "mon_ckpt")
 
     def run():
-        stream = read_reading_stream(spark, landing, max_files_per_trigger=1)
-        start_ingest(spark, stream, clean, quarantine, ckpt).awaitTermination()
-        start_monitor(spark, [clean, quarantine], bundle, out, mon_ckpt).awaitTermination()
+        # So few bytes that every file is a micro-batch of its own.
+        stream = read_reading_stream(spark, landing, max_bytes_per_trigger=1)
+        start_monitor(stream, bundle, out, mon_ckpt).awaitTermination()
 
     run()
+    # As if the monitor had died after writing its last batch but before noting
+    # that it was done: the batch is run again.
+    commits = os.path.join(mon_ckpt, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
     readings[readings["received_at"] > cut].to_parquet(
         os.path.join(landing, "slice_900.parquet"), index=False, coerce_timestamps="us"
     )
     run()
+    run()  # nothing new, nothing changes
 
     expected = score_monitor_rows(spark, feat.monitor_features(series, ["unit_id"], "n"), bundle)
     cols = [*READING_KEY, "n", "feature_n", "status", "color", "anomaly_score", "fault_type", "confidence", "RUL_prediction", "debug"]
@@ -160,17 +216,29 @@ def test_monitor_sinks_equal_batch_with_restart(spark, scratch):
     assert compare(got, want, READING_KEY, rtol=1e-9, atol=1e-9) == []
     assert set(want["status"]) >= {"Buffering", "Processing..."}
 
-    counts = snapshot(spark, os.path.join(out, "status_counts")).toPandas()
+    # The same verdicts as a stream of their own, from saved models.
+    watched = HealthMonitor(spark, save_bundle(spark, bundle, os.path.join(scratch, "models"))).watch(
+        read_reading_stream(spark, landing)
+    )
+    sink = {"checkpointLocation": os.path.join(scratch, "watch_ckpt"), "path": os.path.join(scratch, "watched")}
+    watched.writeStream.format("parquet").options(**sink).trigger(availableNow=True).start().awaitTermination()
+    seen = spark.read.parquet(sink["path"]).select(*cols).toPandas()
+    assert compare(seen, want, READING_KEY, rtol=1e-9, atol=1e-9) == []
+
+    counts = status_counts(spark, out).toPandas()
     want_counts = want.groupby(["unit_id", "status"]).size().rename("n_verdicts").reset_index()
     assert compare(counts[["unit_id", "status", "n_verdicts"]], want_counts, ["unit_id", "status"]) == []
 
-    live = snapshot(spark, os.path.join(out, "live_status")).toPandas().set_index("unit_id")
+    live = unit_table(spark, out).read().toPandas().set_index("unit_id")
     newest = want.sort_values("n").groupby("unit_id").tail(1).set_index("unit_id")
     assert (live.loc[newest.index, "last_n"] == newest["n"]).all()
     reds = want[want["color"] == "red"].groupby("unit_id").size()
     assert all(live.loc[u, "alert_count"] == reds.get(u, 0) for u in live.index)
     alerts = read_sink(spark, os.path.join(out, "alerts")).count()
     assert alerts == int((want["color"] == "red").sum())
+    assert len(os.listdir(os.path.join(out, "verdicts"))) == 3
+    history = history_table(spark, out).read().toPandas()
+    assert history.groupby("unit_id").size().to_dict() == want.groupby("unit_id").size().clip(upper=200).to_dict()
 
 
 def test_live_monitor_equals_batch_on_stored_readings(spark, data_root):
