@@ -1,26 +1,22 @@
-"""Fault classifier, remaining-life regressor and the model bundle.
+"""The remaining-life regressor and the bundle of all models.
 
-The classifier is one boosted-tree binary model per class (MLlib's GBT is
-binary); the per-class probabilities are normalised to sum to 1. The binary
-fits are independent and run concurrently from driver threads, each as ordinary
-distributed MLlib jobs.
+A bundle is a folder of versioned artefacts. Each training job saves a new version
+of its own and leaves the rest, and readers take the newest complete ones.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplewatch.operators.baseline import Baseline
+from ripplewatch.operators.boosting import FaultClassifier
 from ripplewatch.operators.isolation_forest import NODE_SCHEMA, IsolationForestModel
 from ripplewatch.schemas import RUL_FEATURES
 from ripplewatch.sources.versions import Versions, path_exists
@@ -32,90 +28,6 @@ def _assemble(df: DataFrame, cols: Sequence[str], out: str) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="keep").transform(df)
 
 
-@dataclass
-class FaultClassifier:
-    """Class names in index order and one binary model per class."""
-
-    classes: list[str]
-    feature_cols: list[str]
-    models: list[GBTClassificationModel] = field(default_factory=list)
-
-    def probability_columns(self, df: DataFrame, prefix: str = "_p") -> tuple[DataFrame, list[str]]:
-        """Add one normalised probability column per class (``<prefix><k>``)."""
-        names = [f"{prefix}{k}" for k in range(len(self.classes))]
-        if len(self.classes) == 1:
-            return df.withColumn(names[0], F.lit(1.0)), names
-        vec = "_clf_features"
-        scored = _assemble(df, self.feature_cols, vec)
-        raw = []
-        for k, model in enumerate(self.models):
-            m = model.copy()
-            m.setFeaturesCol(vec)
-            # Only the probability is needed; empty names skip the other outputs.
-            m.setProbabilityCol(f"_prob{k}").setRawPredictionCol("").setPredictionCol("")
-            scored = m.transform(scored)
-            raw.append(f"_one{k}")
-            scored = scored.withColumn(f"_one{k}", vector_to_array(F.col(f"_prob{k}"))[1])
-        total = sum((F.col(c) for c in raw[1:]), F.col(raw[0]))
-        scored = scored.withColumn("_total", total)
-        scored = scored.withColumns({n: F.col(r) / F.col("_total") for n, r in zip(names, raw)})
-        drop = [vec, "_total", *raw] + [f"_prob{k}" for k in range(len(self.models))]
-        return scored.drop(*drop), names
-
-    def probabilities(self, df: DataFrame, out: str = "probabilities") -> DataFrame:
-        """Add ``out``: one probability per class in index order, summing to 1."""
-        scored, names = self.probability_columns(df)
-        return scored.withColumn(out, F.array(*[F.col(n) for n in names])).drop(*names)
-
-
-def fit_fault_classifier(
-    df: DataFrame,
-    feature_cols: Sequence[str],
-    label_col: str,
-    classes: list[str],
-    rounds: int = 100,
-    depth: int = 5,
-    rate: float = 0.1,
-    seed: int = 42,
-) -> FaultClassifier:
-    """Fit one binary GBT per class on rows with a non-NULL label."""
-    feature_cols = list(feature_cols)
-    clf = FaultClassifier(list(classes), feature_cols)
-    if len(classes) <= 1:
-        return clf
-    vec = "_clf_features"
-    train = _assemble(df.where(F.col(label_col).isNotNull()), feature_cols, vec).select(vec, label_col)
-    train = train.persist()
-
-    def fit_one(name: str) -> GBTClassificationModel:
-        target = train.withColumn("_y", (F.col(label_col) == F.lit(name)).cast("double"))
-        gbt = GBTClassifier(
-            featuresCol=vec, labelCol="_y", maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed
-        )
-        return gbt.fit(target)
-
-    try:
-        with ThreadPoolExecutor(max_workers=len(classes)) as pool:
-            clf.models = list(pool.map(fit_one, classes))
-    finally:
-        train.unpersist()
-    return clf
-
-
-def save_classifier(spark: SparkSession, classifier: FaultClassifier, path: str) -> None:
-    """Write the model of every class; a single class needs none."""
-    for k, model in enumerate(classifier.models):
-        model.save(f"{path}/class_{k}")
-    if not classifier.models:
-        spark.createDataFrame([(len(classifier.classes),)], "n_classes int").write.parquet(f"{path}/single")
-
-
-def load_classifier(spark: SparkSession, path: str, classes: list[str], feature_cols: list[str]) -> FaultClassifier:
-    """Read back what ``save_classifier`` wrote."""
-    models = [GBTClassificationModel.load(f"{path}/class_{k}") for k in range(len(classes))] if len(classes) > 1 else []
-    return FaultClassifier(classes, feature_cols, models)
-
-
 def top_class_columns(prob_cols: list[str], classes: list[str]) -> dict[str, Column]:
     """Predicted class name (first of equal maxima) and its probability, from
     one probability column per class."""
@@ -228,7 +140,7 @@ def save_diagnosis(
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.parquet(at("meta"))
     baseline.to_frame(spark).coalesce(1).write.parquet(at("baseline"))
     detector_nodes(spark, detector).coalesce(1).write.parquet(at("detector"))
-    save_classifier(spark, classifier, at("classifier"))
+    classifier.save(spark, at("classifier"))
     versions.complete(version)
     return version
 
@@ -293,7 +205,7 @@ def load_bundle(spark: SparkSession, path: str, need_regressor: bool = True) ->
         keep=int(meta["keep"]),
         baseline=baseline,
         detector=IsolationForestModel.from_nodes(nodes, meta["detector_features"], meta["psi"], meta["offset"]),
-        classifier=load_classifier(spark, at["classifier"], meta["classes"], meta["feature_cols"]),
+        classifier=FaultClassifier.load(spark, at["classifier"], meta["classes"], meta["feature_cols"]),
         regressor=RandomForestRegressionModel.load(at["regressor"]) if need_regressor else None,
         metrics=meta.get("metrics", {}),
         version="+".join(at[a].rsplit("/", 1)[-1] for a in ("meta", "regressor") if a in at),

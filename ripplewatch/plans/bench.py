@@ -215,13 +215,13 @@ def fault_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted classifier: one row per class with its index, its one-vs-rest
-    model size and its training rows."""
+    """The fitted classifier: one row per class with its index, its trees (one
+    for each round) and its training rows."""
     diag = saved_diagnosis(spark, data_dir)
     clf = diag.classifier
-    trees = [len(m.trees) if m is not None else 0 for m in clf.models] or [0] * len(clf.classes)
+    trees = len(clf.trees.value) if clf.trees else 0
     summary = spark.createDataFrame(
-        [(c, i, trees[i]) for i, c in enumerate(clf.classes)], "class_name string, label_index int, n_trees int"
+        [(c, i, trees) for i, c in enumerate(clf.classes)], "class_name string, label_index int, n_trees int"
     )
     support = (
         diag.features(spark)

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from ripplewatch.operators import features as feat
 from ripplewatch.operators.baseline import Baseline, baseline_stats
 from ripplewatch.operators.isolation_forest import IsolationForestModel, fit_isolation_forest, score_column
-from ripplewatch.operators.models import (
-    FaultClassifier, diagnosis_versions, fit_fault_classifier, load_bundle, save_diagnosis,
-)
+from ripplewatch.operators.boosting import FaultClassifier, fit_fault_classifier
+from ripplewatch.operators.models import diagnosis_versions, load_bundle, save_diagnosis
 from ripplewatch.operators.quantiles import exact_percentile
 from ripplewatch.plans.inputs import FAULT_SCENARIOS, HEALTHY_SCENARIO, bench_in_order
 from ripplewatch.schemas import BUFFER, FEATURES, WINDOW
@@ -119,7 +118,7 @@ def train_diagnosis(spark: SparkSession, data_dir: str) -> Diagnosis:
         detector_job = pool.submit(fit_detector, spark, z.where(F.col("scenario") == F.lit(HEALTHY_SCENARIO)))
         classifier_job = pool.submit(
             fit_fault_classifier,
-            fault_z, FEATURES, "fault_label", classes, CLASSIFIER_ROUNDS, CLASSIFIER_DEPTH, CLASSIFIER_RATE, SEED,
+            fault_z, FEATURES, "fault_label", classes, CLASSIFIER_ROUNDS, CLASSIFIER_DEPTH, CLASSIFIER_RATE,
         )
         detector, classifier = detector_job.result(), classifier_job.result()
     save_diagnosis(spark, store, WINDOW, BUFFER, baseline, detector, classifier, version=version)

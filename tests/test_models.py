@@ -12,9 +12,9 @@ from ripplewatch.operators.isolation_forest import (
     fit_isolation_forest,
     score_column,
 )
+from ripplewatch.operators.boosting import fit_fault_classifier
 from ripplewatch.operators.models import (
     ModelBundle,
-    fit_fault_classifier,
     fit_rul_regressor,
     load_bundle,
     predict_rul,

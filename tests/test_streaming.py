@@ -153,8 +153,9 @@ def _small_bundle(spark, series):
     from pyspark.sql import functions as F
 
     from ripplewatch.operators.baseline import Baseline, baseline_stats
+    from ripplewatch.operators.boosting import fit_fault_classifier
     from ripplewatch.operators.isolation_forest import fit_isolation_forest, score_column
-    from ripplewatch.operators.models import ModelBundle, fit_fault_classifier, fit_rul_regressor
+    from ripplewatch.operators.models import ModelBundle, fit_rul_regressor
     from ripplewatch.operators.quantiles import exact_percentile
 
     rows = feat.extract_features(series, ["unit_id"], READING_KEY)
