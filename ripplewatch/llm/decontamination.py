@@ -6,10 +6,14 @@ therefore partitioned by size, and for each size class documents are read in
 overlapping windows of twice that size. An item then makes up a quarter or more
 of some window, and their MinHash values agree in several of ``HASHES`` places.
 
-Documents keep only windows that agree with a filter of all items' values. The
-filter has a fixed size, however many items there are; what passes is joined
-with the items, and each pair is verified by the exact share of the item's
-shingles that the whole document holds.
+Only documents that share a shingle with some item are searched, and only windows
+that agree with a filter of all items' values are kept. Both filters have a fixed
+size, however many items there are. What passes is joined with the items, and
+each pair is verified by the exact share of the item's shingles that the whole
+document holds. A document carries no other shingles than those that items have.
+
+An item of at most ``FEW`` shingles is too small for MinHash to find surely. It is
+looked up by a shingle instead, which a document must hold to hold the item.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplewatch.llm.blocks import contains, pack, unpack
-from ripplewatch.llm.texts import LETTERS_DIGITS, Spans, Texts, mix, slices, texts_of
+from ripplewatch.llm.texts import LETTERS_DIGITS, Spans, Texts, mix, salted, slices, sums, texts_of
 from ripplewatch.session import new_work_dir
 
 NGRAM = 5
@@ -32,7 +36,9 @@ HASHES = 48
 SMALLEST = 8  # shingles in the lowest size class; each further class is twice as large
 CLASSES = 12
 FILTER_BITS = 18
-FILTER_PARTS = 16  # partial filters that reach the driver, each of HASHES * 2**FILTER_BITS bits
+SHINGLE_BITS = 24
+FILTER_PARTS = 16  # partial filters that reach the driver, each of HASHES * 2**FILTER_BITS + 2**SHINGLE_BITS bits
+FEW = 3
 
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 _TURNS = (_SEEDS >> np.uint64(32)).astype(np.uint32)
@@ -57,6 +63,16 @@ def _codes(size_class, place: int, lowest: np.ndarray) -> np.ndarray:
     return mix((np.asarray(size_class, np.uint64) << np.uint64(48)) | np.uint64(place << 32) | lowest.astype(np.uint64))
 
 
+def _single(shingles: np.ndarray) -> np.ndarray:
+    """Codes that stand for a shingle itself."""
+    return salted(shingles, HASHES)
+
+
+def _in_filter(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which places of a bitmap are set."""
+    return (bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
+
+
 def _turned(hashes: np.ndarray, place: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)).astype(np.uint32) ^ _TURNS[place]) * _FACTORS[place]
 
@@ -71,7 +87,8 @@ def _describe_items(width: int, text: str, item_id: str):
                     own = np.unique(hashes[bounds[row] : bounds[row + 1]])
                     size = _size_class(np.array(len(own)))
                     ids.append(batch.column(item_id)[at + row].as_py())
-                    codes.append(np.concatenate([_codes(size, k, _turned(own, k).min(keepdims=True)) for k in range(HASHES)]).view(np.int64))
+                    found = [_codes(size, k, _turned(own, k).min(keepdims=True)) for k in range(HASHES)]
+                    codes.append(np.concatenate([*found, _single(own[: len(own) <= FEW])]).view(np.int64))
                     shingles.append(pack(own))
             yield pa.RecordBatch.from_pydict(
                 {
@@ -85,25 +102,30 @@ def _describe_items(width: int, text: str, item_id: str):
     return describe
 
 
-def _filter_of(items: DataFrame) -> tuple[np.ndarray, list[int]]:
-    """A bitmap for each place that is true for every item's code there, and
-    the size classes that items have."""
+def _filter_of(items: DataFrame) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """A bitmap for each place that is true for every item's code there, one that
+    is true for every shingle of an item, and the size classes that items have."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros((HASHES, 1 << FILTER_BITS), bool)
+        known = np.zeros(1 << SHINGLE_BITS, bool)
         for batch in batches:
-            if len(batch):
-                codes = batch.column("codes").flatten().to_numpy().view(np.uint64).reshape(-1, HASHES)
-                for place in range(HASHES):
-                    bits[place, codes[:, place] >> np.uint64(64 - FILTER_BITS)] = True
-        yield pa.RecordBatch.from_pydict({"bits": pa.array([np.packbits(bits, axis=1).tobytes()], pa.binary())})
+            for codes, shingles in zip(batch.column("codes"), batch.column("shingles")):
+                codes = codes.values.to_numpy().view(np.uint64)[:HASHES]
+                bits[np.arange(HASHES), codes >> np.uint64(64 - FILTER_BITS)] = True
+                known[unpack(shingles.as_buffer()) >> np.uint64(64 - SHINGLE_BITS)] = True
+        packed = [np.packbits(x, axis=-1).tobytes() for x in (bits, known)]
+        yield pa.RecordBatch.from_pydict({"bits": pa.array(packed[:1], pa.binary()), "known": pa.array(packed[1:], pa.binary())})
 
     bits = np.zeros((HASHES, 1 << (FILTER_BITS - 3)), np.uint8)
-    for row in items.select("codes").coalesce(FILTER_PARTS).mapInArrow(build, "bits binary").toLocalIterator():
+    known = np.zeros(1 << (SHINGLE_BITS - 3), np.uint8)
+    parts = items.select("codes", "shingles").coalesce(FILTER_PARTS).mapInArrow(build, "bits binary, known binary")
+    for row in parts.toLocalIterator():
         bits |= np.frombuffer(row.bits, np.uint8).reshape(HASHES, -1)
+        known |= np.frombuffer(row.known, np.uint8)
     sizes = items.select((F.octet_length("shingles") / 8).cast("long").alias("n")).groupBy(F.ceil(F.log2("n"))).agg(F.max("n"), F.min("n"))
     classes = {int(_size_class(np.array(n))) for row in sizes.collect() for n in row[1:]}
-    return bits, sorted(classes)
+    return bits, known, sorted(classes)
 
 
 def _hits(hashes: np.ndarray, bounds: np.ndarray, bits: np.ndarray, classes: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -126,8 +148,7 @@ def _hits(hashes: np.ndarray, bounds: np.ndarray, bits: np.ndarray, classes: lis
                 joins = np.flatnonzero(owner[1:] == owner[:-1])
                 window[joins] = np.minimum(lowest[joins], lowest[joins + 1])
                 codes = _codes(size, place, window)
-                at = codes >> np.uint64(64 - FILTER_BITS)
-                hit = (bits[place, at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
+                hit = _in_filter(bits[place], codes >> np.uint64(64 - FILTER_BITS))
                 found.append(codes[hit])
                 owners.append(owner[hit])
             # Blocks of the next class are pairs of these, counted from the document's start.
@@ -166,22 +187,32 @@ def find_benchmark_items(
     items = benchmark.select(F.col(item_id).cast("long").alias(item_id), F.lower(text).alias(text))
     items.mapInArrow(_describe_items(ngram, text, item_id), _SETS).write.parquet(f"{work}/items")
     items = spark.read.schema(_SETS).parquet(f"{work}/items")
-    bits, classes = _filter_of(items)
-    known = spark.sparkContext.broadcast(bits)
+    bits, item_shingles, classes = _filter_of(items)
+    filters = spark.sparkContext.broadcast((bits, item_shingles))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, item_shingles = filters.value
         for batch in batches:
             rows, codes, shingles = [], [], []
             for at, _, part in slices(texts_of(batch.column("text"))):
                 hashes, bounds = _shingles(part, ngram)
-                found, owner = _hits(hashes, bounds, known.value, classes) if classes else (hashes[:0], bounds[:0])
+                known = _in_filter(item_shingles, hashes >> np.uint64(64 - SHINGLE_BITS))
+                shared = sums(known, bounds)
+                docs = np.flatnonzero(shared)
+                if not len(docs) or not classes:
+                    continue
+                # What is left are the documents that share a shingle with an item.
+                chosen = np.repeat(shared > 0, np.diff(bounds))
+                hashes, known, bounds = hashes[chosen], known[chosen], np.cumsum([0, *np.diff(bounds)[docs]])
+                found, owner = _hits(hashes, bounds, bits, classes)
+                owner = np.concatenate([owner, np.repeat(np.arange(len(docs)), shared[docs])])
+                found = np.concatenate([found, _single(hashes[known])])
                 order = np.argsort(owner, kind="stable")
-                found, owner = found[order], owner[order]
-                hit, first = np.unique(owner, return_index=True)
-                for row, own in zip(hit.tolist(), np.split(found, first[1:])):
-                    rows.append(at + row)
-                    codes.append(np.unique(own).view(np.int64))
-                    shingles.append(pack(np.unique(hashes[bounds[row] : bounds[row + 1]])))
+                own_codes = np.split(found[order], np.cumsum(np.bincount(owner, minlength=len(docs)))[:-1])
+                own_shingles = np.split(hashes[known], np.cumsum(shared[docs])[:-1])
+                rows += (at + docs).tolist()
+                codes += [np.unique(x).view(np.int64) for x in own_codes]
+                shingles += [pack(np.unique(x)) for x in own_shingles]
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_pydict(
                 {
