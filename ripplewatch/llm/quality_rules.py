@@ -6,9 +6,9 @@ words and hashed, and each host counts the distinct documents that hold a line.
 A line above the limits is boilerplate and is removed; a document with too few
 words left after that is rejected.
 
-Copies of a document hold the same lines without being boilerplate. Copies and
-near copies, found as links between whole texts over the entire corpus,
-therefore count as one document.
+Copies of a document hold the same lines without being boilerplate, so equal
+texts count as one document. Edited copies count each: pages that differ in a few
+words only are what boilerplate looks like.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from ripplewatch.llm.blocks import (
     ANSWERS, BLOCK, apply_with_answers, concat, contains, corpus_bytes, deal_blocks, pack, repeats, stored,
 )
-from ripplewatch.llm.near_copies import NGRAM, PERCENT, ROW, components_of_blocks
 from ripplewatch.llm.texts import Spans, Texts, byte_set, mix, salted, slices, strings, sums, texts_of
 from ripplewatch.session import new_work_dir
 
@@ -36,6 +35,7 @@ _CONTINUATION = byte_set((0x80, 0xBF))
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 _LINES = "block int, host long, line long, text long"
+_PRINT = "__text_print"
 
 
 def _hosts(column: pa.ChunkedArray) -> np.ndarray:
@@ -61,7 +61,7 @@ def _host_lines(text: str, host: str):
     """The distinct lines of each distinct text of a block, by host."""
 
     def collect(table: pa.Table) -> pa.Table:
-        hosts, texts = _hosts(table[host]), table[ROW].to_numpy().view(np.uint64)
+        hosts, texts = _hosts(table[host]), table[_PRINT].to_numpy().view(np.uint64)
         found = [np.stack([hosts, hosts, texts])]  # a line that every document has counts the documents of the host
         for at, _, part in slices(texts_of(table[text])):
             _, owner, prints, _ = _normal_lines(part)
@@ -128,19 +128,16 @@ def apply_quality_rules(
     ``n_repeat_words`` (all of the text as it came), ``n_lost_words``,
     ``base_failed`` and ``kept``; input columns of those names are replaced.
     A null text stays null, counts as empty and fails the base rules. Rows
-    without a host share one. Repeated rows, copies and near copies count as one
-    document of a host, and repeated rows get the same verdict.
+    without a host share one. Repeated rows and copies count as one document of a
+    host, and repeated rows get the same verdict.
     """
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words")
     docs = docs.drop(*counts, "base_failed", "kept")
     total = corpus_bytes(docs, text)
-    dealt = deal_blocks(docs.withColumn(ROW, F.xxhash64(text)), total, doc_id)
+    dealt = deal_blocks(docs.withColumn(_PRINT, F.xxhash64(text)), total, doc_id)
     work = new_work_dir(docs.sparkSession, "quality-rules")
     lines = stored(dealt.groupBy(BLOCK).applyInArrow(_host_lines(text, host), _LINES), f"{work}/lines")
-    linked = components_of_blocks(dealt, total, NGRAM, PERCENT, text, doc_id)
-    # Texts without words have no component and count as one document.
-    linked = linked.select(F.col("row_print").alias("text"), F.coalesce("component", F.lit(0)).alias("document")).distinct()
-    held = lines.join(linked, "text").select("host", "line", "document").distinct()
+    held = lines.select("host", "line", "text").distinct()
     held = held.groupBy("host", "line").agg(F.count("*").alias("documents"))
     held = stored(held.where((F.col("documents") >= min_documents) | (F.col("host") == F.col("line"))), f"{work}/held")
     size = held.where("host = line").select("host", F.col("documents").alias("size"))
@@ -161,7 +158,7 @@ def apply_quality_rules(
     )
 
     def judge(table: pa.Table, known: np.ndarray) -> pa.Table:
-        table = table.drop_columns([BLOCK, ROW])
+        table = table.drop_columns([BLOCK, _PRINT])
         hosts, found, data, sizes = _hosts(table[host]), [], [], []
         for at, _, part in slices(texts_of(table[text])):
             line, owner, prints, words = _normal_lines(part)

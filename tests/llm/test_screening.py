@@ -1,6 +1,7 @@
 """Quality rules, licences, leaks and classifiers on texts made up for the tests."""
 
 import random
+from collections import Counter
 import re
 
 from llm import plain
@@ -37,21 +38,31 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert all(found[200 + i].kept and found[200 + i].text == copied for i in range(40))
 
 
-def test_boilerplate_of_several_lines_goes_and_near_copies_stay(spark):
-    """Invented pages: a host repeats twelve lines on all pages, and one page comes in many edited copies."""
+def test_boilerplate_equals_a_plain_count_of_documents(spark):
+    """Invented pages of one host: some repeat twelve lines, some are little else than boilerplate, one comes in edited copies."""
     rng = random.Random(7)
-    own = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
-    shared = [" ".join(own(2)) for _ in range(12)]
-    texts = ["\n".join([*shared, " ".join(own(12)), " ".join(own(12))]) for _ in range(60)]
-    edited = [own(30) for _ in range(4)]
+    own = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    shared = [own(2) for _ in range(12)]
+    texts = ["\n".join([*shared, own(12), own(12)]) for _ in range(60)]
+    notice = [own(20) for _ in range(6)]
+    texts += ["\n".join([*notice, own(6)]) for _ in range(60)]
+    edited = [own(30).split() for _ in range(4)]
     for i in range(40):
         changed = [list(line) for line in edited]
         changed[i % 4][i % 30] = f"edit{i}"
         texts.append("\n".join(map(" ".join, changed)))
+    texts += texts[:5] * 3
     rows = [(doc, text, "host") for doc, text in enumerate(texts)]
-    found = {r.doc_id: r for r in apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
-    assert all(found[doc].kept and found[doc].n_lost_words == 24 for doc in range(60))
-    assert all(found[doc].kept and found[doc].text == texts[doc] for doc in range(60, 100))
+    found = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+
+    holders = Counter(line for text in set(texts) for line in set(text.split("\n")))
+    for r in found:
+        lines = texts[r.doc_id].split("\n")
+        stay = [line for line in lines if holders[line] < 10]
+        lost = sum(len(line.split()) for line in lines) - sum(len(line.split()) for line in stay)
+        assert r.n_lost_words == lost and r.kept == (r.n_words - lost >= 10) and r.text.split() == " ".join(stay).split()
+    kept = {r.doc_id for r in found if r.kept}
+    assert kept == set(range(len(texts))) - set(range(60, 120))
 
 
 def test_copies_in_many_blocks_count_once(spark, monkeypatch):
