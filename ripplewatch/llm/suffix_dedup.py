@@ -162,30 +162,28 @@ def _scan(table: pa.Table) -> pa.Table:
 class SuffixLevels:
     """A family of suffix-array tables that grows by batches.
 
-    ``add`` scans a batch against all levels, appends what it finds for blocks
-    old and new to ``matches``, and merges levels of equal size."""
+    ``add`` merges levels of equal size, scans the batch against every level and
+    appends what it finds, for blocks old and new, to ``matches``. The batch is
+    then the newest level as it is: a merge is put off until a batch needs it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder, self.levels, self.batches = spark, folder, [], 0
+        self.spark, self.folder = spark, folder
+        self.levels: list[tuple[int, DataFrame]] = []  # number of batches, and their arrays
         self.matches: list[str] = []
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ARRAYS).parquet(path)
-
     def add(self, arrays: DataFrame) -> None:
+        """Take a batch, given as a stored table."""
+        number = len(self.matches)
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (size, new), (_, old) = self.levels.pop(), self.levels.pop()
+            merged = old.unionByName(new).groupBy("shard").applyInArrow(_merge_level, ARRAYS)
+            self.levels.append((2 * size, stored(merged, f"{self.folder}/level-{number}-{2 * size}")))
         scanned = arrays.withColumn("new", F.lit(True))
-        for _, path in self.levels:
-            scanned = scanned.unionByName(self._read(path).withColumn("new", F.lit(False)))
-        found = f"{self.folder}/matches-{self.batches}"
-        stored(scanned.groupBy("shard").applyInArrow(_scan, ANSWERS), found)
-        self.matches.append(found)
-        size, merged, self.batches = 1, arrays, self.batches + 1
-        while self.levels and self.levels[-1][0] == size:
-            merged = merged.unionByName(self._read(self.levels.pop()[1]))
-            size *= 2
-        path = f"{self.folder}/level-{self.batches}"
-        stored(merged.groupBy("shard").applyInArrow(_merge_level, ARRAYS), path)
-        self.levels.append((size, path))
+        for _, level in self.levels:
+            scanned = scanned.unionByName(level.withColumn("new", F.lit(False)))
+        self.matches.append(f"{self.folder}/matches-{number}")
+        stored(scanned.groupBy("shard").applyInArrow(_scan, ANSWERS), self.matches[-1])
+        self.levels.append((1, arrays))
 
     def answers(self) -> DataFrame:
         return self.spark.read.schema(ANSWERS).parquet(*self.matches)
