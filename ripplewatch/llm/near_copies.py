@@ -184,12 +184,12 @@ def _compare_tiles(percent: int):
     allowed = _may_link(percent)
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("part", "ascending"), ("i", "ascending"), ("j", "ascending")])
-        part, i, j, ids, roots, sizes, side = (
-            table[n].to_numpy() for n in ("part", "i", "j", "set_id", "root", "n_shingles", "side")
+        table = table.sort_by([("centre", "ascending"), ("i", "ascending"), ("j", "ascending")])
+        centre, i, j, ids, roots, sizes, side = (
+            table[n].to_numpy() for n in ("centre", "i", "j", "set_id", "root", "n_shingles", "side")
         )
         maps = _rows_of(table["bitmap"].to_pylist())
-        opens = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
+        opens = np.flatnonzero(np.append(True, (centre[1:] != centre[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
         after = np.repeat(np.append(opens[1:], len(ids)), np.diff(np.append(opens, len(ids)))) - np.arange(len(ids)) - 1
         ends, found = np.cumsum(after), []
         at = 0
@@ -258,23 +258,27 @@ def components_of_blocks(dealt: DataFrame, total: int, ngram: int, percent: int,
     sets = members.where("parts is not null").select("set_id", "n_shingles", "parts", "bitmap", "wide").dropDuplicates(["set_id"])
     sets = stored(sets, f"{work}/sets")
 
-    # The most typical set of a tile shares the largest number of its parts.
+    # The most typical set of a part shares the largest number of its parts. Sets that share
+    # a part meet in the tile of its centre, and copies share many parts with the same centre.
     postings = sets.select("set_id", F.size("parts").alias("typical"), F.explode("parts").alias("part"))
     centres = postings.groupBy("part").agg(F.count("*").alias("held"), F.max(F.struct("typical", "set_id")).alias("centre"))
-    centres = centres.where("held > 1").select("part", "held", F.col("centre.set_id").alias("centre"))
-    tiles = stored(postings.join(centres, "part").select("part", "held", "set_id", "centre"), f"{work}/tiles")
+    centres = centres.where("held > 1").select("part", F.col("centre.set_id").alias("centre"))
+    tiles = stored(postings.join(centres, "part").select("centre", "set_id").distinct(), f"{work}/tiles")
     stars = tiles.where("set_id <> centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
-    links = _linked(stars.distinct(), sets, members, percent, f"{work}/stars").checkpoint()
+    links = _linked(stars, sets, members, percent, f"{work}/stars").checkpoint()
     roots = components(links)
 
     root = F.coalesce("root", "set_id")
-    placed = tiles.join(roots, F.col("set_id") == F.col("node"), "left").select("part", "held", "set_id", root.alias("root"))
-    # Copies share many parts, so many tiles have the same members: one of each is enough.
-    split = placed.groupBy("part").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members")
+    placed = tiles.join(roots, F.col("set_id") == F.col("node"), "left").select("centre", "set_id", root.alias("root"))
+    # Of tiles with the same members, one is enough.
+    split = placed.groupBy("centre").agg(
+        F.count("*").alias("held"),
+        F.min("root").alias("low"),
+        F.max("root").alias("high"),
+        F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"),
     )
-    split = split.where("low < high").groupBy("members").agg(F.min("part").alias("part")).select("part")
-    open_tiles = stored(placed.join(split, "part"), f"{work}/open")
+    split = split.where("low < high").groupBy("members").agg(F.min("centre").alias("centre"), F.first("held").alias("held"))
+    open_tiles = stored(placed.join(split.drop("members"), "centre"), f"{work}/open")
     calls = max(1, -(-open_tiles.count() // _ROWS))
     n_tiles = F.ceil(F.col("held") / TILE).cast("int")
     tile = F.pmod(F.xxhash64("set_id"), n_tiles).cast("int")
@@ -286,10 +290,10 @@ def components_of_blocks(dealt: DataFrame, total: int, ngram: int, percent: int,
         ),
     )
     pairwise = (
-        open_tiles.select("part", "set_id", "root", F.explode(meets).alias("meet"))
-        .select("part", "set_id", "root", "meet.*")
+        open_tiles.select("centre", "set_id", "root", F.explode(meets).alias("meet"))
+        .select("centre", "set_id", "root", "meet.*")
         .join(sets.drop("parts", "wide"), "set_id")
-        .groupBy(F.pmod(F.xxhash64("part", "i", "j"), F.lit(calls)).alias("call"))
+        .groupBy(F.pmod(F.xxhash64("centre", "i", "j"), F.lit(calls)).alias("call"))
         .applyInArrow(_compare_tiles(percent), "a long, b long")
     )
     links = links.unionByName(_linked(pairwise.distinct(), sets, members, percent, f"{work}/rest"))
