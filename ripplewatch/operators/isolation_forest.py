@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 # Euler's constant, used in the average path length of an unsuccessful search.
 EULER_GAMMA = 0.5772156649
@@ -174,6 +174,28 @@ def score_column(spark: SparkSession, model: IsolationForestModel) -> Column:
     return _score(F.struct(*[F.col(c) for c in model.feature_cols]))
 
 
+def pull_column(spark: SparkSession, model: IsolationForestModel) -> Column:
+    """For each feature of a standardised row, by how much its score would rise if
+    this feature had its healthy mean; positive if the feature made the row look
+    anomalous."""
+    if model._shared is None:
+        model._shared = spark.sparkContext.broadcast(model.arrays())
+    shared = model._shared
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def _pulls(features: pd.DataFrame) -> pd.Series:
+        x = features.to_numpy(dtype=float, na_value=np.nan)
+        scores = raw_scores(x, shared.value)
+        pulls = np.empty_like(x)
+        for i in range(x.shape[1]):
+            healthy = x.copy()
+            healthy[:, i] = 0.0
+            pulls[:, i] = raw_scores(healthy, shared.value) - scores
+        return pd.Series(list(pulls))
+
+    return _pulls(F.struct(*[F.col(c) for c in model.feature_cols]))
+
+
 def sample_for_trees(
     rows: DataFrame,
     key_cols: Sequence[str],

@@ -85,3 +85,29 @@ def approx_percentile(df: DataFrame, col: str, q: float, accuracy: int = 10_000)
         F.count(col).alias("n_rows"),
         F.percentile_approx(col, q, accuracy).alias("offset"),
     )
+
+
+def group_medians(rows: DataFrame, keys: list[str], col: str, accuracy: int = 10_000) -> DataFrame:
+    """The exact median of the non-NULL values of ``col`` in every group, under the
+    same name; the mean of the middle two where their count is even.
+
+    Approximate percentiles bracket the middle of each group, and only the values
+    inside the bracket, a few thousandths of them, are gathered and sorted."""
+    x = F.col("_x")
+    rows = rows.select(*keys, F.col(col).alias("_x")).where(x.isNotNull())
+    brackets = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_x", [0.499, 0.501], accuracy).alias("_near")
+    )
+    brackets = brackets.select(*keys, "_n", F.col("_near")[0].alias("_low"), F.col("_near")[1].alias("_high"))
+    inside = F.when((x > F.col("_low")) & (x < F.col("_high")), x)
+    found = rows.join(brackets, keys).groupBy(*keys, "_n", "_low", "_high").agg(
+        F.count_if(x <= F.col("_low")).alias("_under"), F.array_sort(F.collect_list(inside)).alias("_inside")
+    )
+
+    def at(place):
+        return F.when(place < F.col("_under"), F.col("_low")).otherwise(
+            F.coalesce(F.get("_inside", (place - F.col("_under")).cast("int")), F.col("_high"))
+        )
+
+    middle = (at(F.floor((F.col("_n") - 1) / 2)) + at(F.floor(F.col("_n") / 2))) / 2
+    return found.select(*keys, middle.alias(col))

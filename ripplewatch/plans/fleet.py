@@ -6,14 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripplewatch.functions.display import utc_day
 from ripplewatch.operators import features as feat
 from ripplewatch.operators.baseline import Baseline, baseline_stats, scale_by_group
 from ripplewatch.operators.isolation_forest import score_column
-from ripplewatch.operators.series import BENCH_KEY, READING_KEY
+from ripplewatch.operators.peers import distribution_drift, peer_deviation
+from ripplewatch.operators.series import BENCH_KEY, READING_KEY, first_received
 from ripplewatch.plans.diagnosis import bench_feature_rows, saved_diagnosis
 from ripplewatch.plans.inputs import HEALTHY_SCENARIO, bench_in_order, readings_in_order
 from ripplewatch.schemas import FEATURES, SENSORS, WINDOW
-from ripplewatch.sources import read_converters
+from ripplewatch.session import new_work_dir
+from ripplewatch.sources import read_converters, read_readings, write_table
 
 
 def _reading_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +73,27 @@ def unit_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     return wide.select("unit_id", "n_rows", F.inline(rows)).select("unit_id", "feature", "n_rows", "mean_z", "max_abs_z")
+
+
+def peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each unit strays from the other units of its product on the same day,
+    also for products that were never on the bench."""
+    columns = [*READING_KEY, "event_time", "received_at", "V_out", "I_load", "V_ripple_pkpk", "Temp_heatsink"]
+    readings = first_received(read_readings(spark, data_dir).select(*columns), READING_KEY)
+    return peer_deviation(readings, read_converters(spark, data_dir).select("unit_id", "model_code").distinct())
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, UTC day and feature: how far the field data has moved from the
+    healthy bench data that the models learnt from.
+
+    Feature rows are written first, as the comparison reads them more than once."""
+    work = new_work_dir(spark, "feature_drift")
+    series = readings_in_order(spark, data_dir, SENSORS)
+    rows = feat.extract_features(series, ["unit_id"], READING_KEY, "n", WINDOW, extra_cols=["event_time"])
+    models = read_converters(spark, data_dir).select("unit_id", "model_code").distinct()
+    rows = rows.join(models, "unit_id").select("model_code", utc_day("event_time").alias("day"), *FEATURES)
+    write_table(rows, f"{work}/field")
+    write_table(bench_feature_rows(spark, data_dir, scenarios=(HEALTHY_SCENARIO,)).select(*FEATURES), f"{work}/training")
+    field, training = (spark.read.parquet(f"{work}/{name}") for name in ("field", "training"))
+    return distribution_drift(field, training, ["model_code", "day"], FEATURES)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ripplewatch.functions.display import utc_hour
 from ripplewatch.operators import features as feat
 from ripplewatch.operators import labels as lab
+from ripplewatch.operators.isolation_forest import pull_column
 from ripplewatch.operators.models import (
     ARTEFACTS, ModelBundle, artefact_path, diagnosis_versions, load_bundle, regressor_versions,
 )
@@ -94,6 +95,20 @@ def latest_rul_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_rul(verdicts(spark, data_dir))
 
 
+def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features made each alert look anomalous: the pull of every feature on
+    the detector's score, and the feature with the largest one."""
+    detector = bundle_for(spark, data_dir).detector
+    alerts = verdicts(spark, data_dir).where(F.col("color") == F.lit("red"))
+    place = F.array_position("pulls", F.array_max("pulls")).cast("int")
+    return alerts.withColumn("pulls", pull_column(spark, detector)).select(
+        *KEY, "n", "event_time", "fault_type",
+        F.element_at(F.array(*[F.lit(c) for c in detector.feature_cols]), place).alias("main_feature"),
+        F.element_at(F.array(*detector.feature_cols), place).alias("main_z"),
+        "pulls",
+    )
+
+
 def fleet_alerts_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per site, UTC day and fault type."""
     return alerts_by_site(fault_alerts(spark, data_dir), read_converters(spark, data_dir))

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplewatch.operators.series import SEQ_BLOCK, number_series, time_bucket
-from ripplewatch.plans.health import VERDICT_OUTPUT, bundle_for
+from ripplewatch.operators.series import READING_KEY, SEQ_BLOCK, number_series, time_bucket
+from ripplewatch.operators.verdicts import FAULT
+from ripplewatch.plans.health import VERDICT_OUTPUT, assess_health, bundle_for
 from ripplewatch.schemas import BUFFER, FEATURES, READINGS, RUL_FEATURES, WINDOW
 from ripplewatch.session import new_work_dir, output_dir
 from ripplewatch.streaming.ingest import read_reading_stream, read_sink, start_ingest
@@ -87,6 +88,25 @@ def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sink(spark, f"{monitored(spark, data_dir)}/verdicts").select(*VERDICT_OUTPUT)
 
 
+def reconcile_live_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live verdicts that no longer hold once late readings are in their place:
+    false alerts to withdraw, missed ones to raise, and other changes."""
+    fields = ["n", "status", "fault_type"]
+    live = monitor_stream(spark, data_dir).select(*READING_KEY, *[F.col(c).alias(f"live_{c}") for c in fields])
+    final = assess_health(spark, data_dir).select(
+        *READING_KEY, "event_time", *[F.col(c).alias(f"final_{c}") for c in fields]
+    )
+    same = F.col("live_status").eqNullSafe(F.col("final_status")) & F.col("live_fault_type").eqNullSafe(
+        F.col("final_fault_type")
+    )
+    was, now = (F.col(f"{side}_status") == F.lit(FAULT) for side in ("live", "final"))
+    correction = F.when(was & ~now, "withdrawn").when(now & ~was, "missed").otherwise("changed")
+    return live.join(final, READING_KEY).where(~same).select(
+        *READING_KEY, "event_time", "live_n", "final_n",
+        "live_status", "live_fault_type", "final_status", "final_fault_type", correction.alias("correction"),
+    )
+
+
 def stream_fault_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts appended by the live monitor."""
     return read_sink(spark, f"{monitored(spark, data_dir)}/alerts")

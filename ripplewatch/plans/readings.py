@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ripplewatch.functions.sensors import input_power_proxy, output_power, temp_rise_per_watt
 from ripplewatch.operators import features as feat
 from ripplewatch.operators import quality
-from ripplewatch.operators.series import READING_KEY, first_received
+from ripplewatch.operators.series import READING_KEY, READING_ORDER, first_received
 from ripplewatch.plans.inputs import readings_in_order
 from ripplewatch.schemas import FEATURES, ROLLED, RUL_FEATURES, WINDOW
 from ripplewatch.session import output_dir
@@ -137,12 +137,13 @@ def recent_history(spark: SparkSession, data_dir: str, keep: int = 200) -> DataF
 
 
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest output voltage, load current and heatsink temperature of every unit."""
-    s = readings_in_order(spark, data_dir, ["V_out", "I_load", "Temp_heatsink"])
-    newest = s.groupBy("unit_id").agg(
-        F.max_by(F.struct("n", "boot_id", "seq_no", "event_time", "V_out", "I_load", "Temp_heatsink"), "n").alias("r")
-    )
-    return newest.select("unit_id", "r.n", "r.boot_id", "r.seq_no", "r.event_time", "r.V_out", "r.I_load", "r.Temp_heatsink")
+    """Newest output voltage, load current and heatsink temperature of every unit,
+    and the number of its readings, which is the place of the newest."""
+    columns = ["event_time", "V_out", "I_load", "Temp_heatsink"]
+    first = first_received(read_readings(spark, data_dir).select(*KEY, "received_at", *columns), KEY)
+    newest = F.max_by(F.struct("boot_id", "seq_no", *columns), F.struct(*READING_ORDER)).alias("r")
+    units = first.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n"), newest)
+    return units.select("unit_id", "n", "r.boot_id", "r.seq_no", *[f"r.{c}" for c in columns])
 
 
 def overheat_episodes(spark: SparkSession, data_dir: str, limit_c: float = 85.0) -> DataFrame:

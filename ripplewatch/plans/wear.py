@@ -1,11 +1,13 @@
-"""Jobs that measure capacitor wear in the field from ripple and design constants."""
+"""Jobs that measure wear in the field: of capacitors, from ripple and design constants,
+and of switches and joints, from thermal load cycles."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ripplewatch.operators import wear
+from ripplewatch.operators import thermal, wear
 from ripplewatch.operators.series import READING_KEY, first_received
+from ripplewatch.plans.inputs import readings_in_order
 from ripplewatch.sources import read_converter_models, read_converters, read_readings
 
 
@@ -21,3 +23,8 @@ def capacitor_wear_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacitor_failure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each unit's capacitor will fail by its daily trend, most urgent first."""
     return wear.failure_forecast(capacitor_wear_by_day(spark, data_dir))
+
+
+def thermal_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thermal load cycles of every unit by temperature range in whole degrees."""
+    return thermal.thermal_cycles(readings_in_order(spark, data_dir, ["Temp_heatsink"]))
