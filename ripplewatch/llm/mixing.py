@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 MAX_REPEATS = 2
 BUCKET_ROWS = 20_000  # documents summed one after the other by one task
 WORD = r"[^\x20\x09-\x0D]+"
+ADDED = ["size", "source_size", "target", "taken", "positions"]  # columns of a plan
 KNOTS = "array<struct<at:double,weight:double>>"
 
 
@@ -88,7 +89,7 @@ def source_targets(sizes: DataFrame, curriculum: DataFrame, share: float, max_re
     return levelled.select("source", "source_size", "weight", "pieces", target.alias("target"))
 
 
-def plan_mix(
+def _plan(
     docs: DataFrame,
     curriculum: DataFrame,
     share: float = 1.5,
@@ -96,19 +97,12 @@ def plan_mix(
     text: str = "text",
     source: str = "source",
     doc_id: str = "doc_id",
-) -> DataFrame:
-    """All documents with what the mix takes of them.
-
-    Adds ``size`` (words), ``source_size``, ``target`` (words wanted from the
-    source), ``taken`` (words taken, repeats counted) and ``positions`` (one
-    training time between 0 and 1 for each copy taken, possibly none); input
-    columns of those names are replaced. Documents are taken whole, so a source
-    misses its target by at most half a document. A null text has size 0; a
-    document of size 0 is never taken. Sources that the curriculum lacks, or
-    gives no weight, have target 0. Reruns agree, and equal rows change places
-    with no effect on the result.
-    """
-    docs = docs.drop("size", "source_size", "target", "taken", "positions")
+) -> tuple[DataFrame, dict[str, str]]:
+    """The plan of a mix, and the names that the columns of ``docs`` have in it:
+    names of its own, so that none can clash with what is added."""
+    own = {name: f"__own{i}" for i, name in enumerate(docs.columns)}
+    docs = docs.toDF(*own.values())
+    text, source, doc_id = own[text], own[source], own[doc_id]
     buckets = max(1, -(-docs.count() // BUCKET_ROWS))
     sized = docs.withColumns(
         {
@@ -136,19 +130,39 @@ def plan_mix(
         lambda at: (at < F.col("target")) & (F.col("size") > 0),
     )
     positions = F.transform("__copies", lambda at: _time_of(at / F.col("target") * F.col("weight"), F.col("pieces")))
-    return (
-        placed.withColumn("__copies", copies)
-        .withColumns({"taken": F.size("__copies") * F.col("size"), "positions": positions})
-        .select(*docs.columns, "size", "source_size", "target", "taken", "positions")
+    planned = placed.withColumn("__copies", copies).withColumns(
+        {"taken": F.size("__copies") * F.col("size"), "positions": positions}
     )
+    return planned.select(*docs.columns, *ADDED), own
+
+
+def plan_mix(docs: DataFrame, curriculum: DataFrame, **options) -> DataFrame:
+    """All documents with what the mix takes of them.
+
+    Options are ``share`` (of all words, 1.5), ``max_repeats`` (2) and the names of
+    the columns ``text``, ``source`` and ``doc_id``. Adds ``size`` (words),
+    ``source_size``, ``target`` (words wanted from the source), ``taken`` (words
+    taken, repeats counted) and ``positions`` (one training time between 0 and 1
+    for each copy taken, possibly none); input columns of those names are replaced,
+    all others stay. Documents are taken whole, so a source misses its target by at
+    most half a document. A null text has size 0; a document of size 0 is never
+    taken. Sources that the curriculum lacks, or gives no weight, have target 0.
+    Reruns agree, and equal rows change places with no effect on the result.
+    """
+    planned, own = _plan(docs, curriculum, **options)
+    kept = [F.col(inner).alias(name) for name, inner in own.items() if name.lower() not in ADDED]
+    return planned.select(*kept, *ADDED)
 
 
 def mix_sources(docs: DataFrame, curriculum: DataFrame, **options) -> DataFrame:
     """The training order: a row for each copy that the mix takes, sorted by
-    ``position`` over all partitions, with the columns of ``docs``."""
-    planned = plan_mix(docs, curriculum, **options)
-    columns = [c for c in docs.columns if c in planned.columns and c not in ("positions", "taken", "target", "source_size", "size", "position")]
-    return planned.select(*columns, F.explode("positions").alias("position")).orderBy("position", F.xxhash64(*columns))
+    ``position`` over all partitions, with the columns of ``docs``; one named
+    ``position`` is replaced. Options are those of ``plan_mix``."""
+    planned, own = _plan(docs, curriculum, **options)
+    own = {name: inner for name, inner in own.items() if name.lower() != "position"}
+    copies = planned.select(*own.values(), F.explode("positions").alias("position"))
+    copies = copies.orderBy("position", F.xxhash64(*own.values()))
+    return copies.select(*[F.col(inner).alias(name) for name, inner in own.items()], "position")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

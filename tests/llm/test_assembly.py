@@ -29,6 +29,20 @@ def test_targets_and_training_order(spark):
     assert plan_mix(docs.limit(0), cycled_curriculum(docs)).count() == 0
 
 
+def test_other_columns_stay(spark):
+    names = ["doc_id", "source", "text", "weight", "pieces", "size", "Taken", "position", "level"]
+    rows = [(i, "ab"[i % 2], "x y", i + 1, i + 2, i + 3, i + 4, i + 5, i + 6) for i in range(20)]
+    docs = spark.createDataFrame(rows * 2, names)  # repeated rows count as documents of their own
+    planned = plan_mix(docs, cycled_curriculum(docs))
+    assert planned.columns == ["doc_id", "source", "text", "weight", "pieces", "position", "level", "size", "source_size", "target", "taken", "positions"]
+    assert all((r.weight, r.pieces, r.size, r.level) == (r.doc_id + 1, r.doc_id + 2, 2, r.doc_id + 6) for r in planned.collect())
+    mixed = mix_sources(docs, cycled_curriculum(docs))
+    assert mixed.columns == [n for n in names if n != "position"] + ["position"]
+    found = mixed.collect()
+    assert len(found) == sum(len(r.positions) for r in planned.collect()) > 40
+    assert all((r.weight, r["size"], r.Taken) == (r.doc_id + 1, r.doc_id + 3, r.doc_id + 4) and 0 < r.position <= 1 for r in found)
+
+
 def test_weights_change_over_time(spark):
     docs = spark.createDataFrame([(i, "ab"[i % 2], "x " * 10) for i in range(4000)], "doc_id long, source string, text string")
     knots = [("a", [(0.0, 1.0), (1.0, 0.0)]), ("b", [(0.0, 0.0), (1.0, 1.0)])]
