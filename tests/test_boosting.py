@@ -71,3 +71,11 @@ def test_model_does_not_depend_on_how_rows_are_dealt(spark, rows, monkeypatch):
 def test_no_labelled_rows(spark):
     with pytest.raises(ValueError, match="no labelled"):
         fit_boosted_trees(spark.createDataFrame([], "a double, y int"), ["a"], "y", 2, 1, 1, 0.1)
+
+
+def test_one_exchange_for_each_level_with_half_the_nodes(rows):
+    x, y = rows
+    cuts = [np.unique(column)[:-1] for column in x.T]
+    sizes = []
+    boosting.grow(boosting.binned(x, cuts), y, np.zeros((len(x), 3)), cuts, 3, 2, 0.3, lambda s: sizes.append(s.shape[2]) or s)
+    assert sizes == [1, 1, 2] * 2
