@@ -172,6 +172,19 @@ def _small_bundle(spark, series):
     return ModelBundle(10, 20, base, forest, clf, fit_rul_regressor(cycles, trees=5, depth=3))
 
 
+def test_alert_reports_score_each_reading_once(spark):
+    from ripplewatch.operators.scoring import score_monitor_rows
+    from ripplewatch.operators.views import alerts_by_site, alerts_from
+
+    rows = normalise_sensors(spark.createDataFrame(made_up_readings(), READINGS))
+    series = number_series(first_received(rows, READING_KEY), ["unit_id"], ARRIVAL_ORDER, time_bucket("received_at"), "n")
+    alerts = alerts_from(score_monitor_rows(spark, feat.monitor_features(series, ["unit_id"], "n"), _small_bundle(spark, series)))
+    sites = alerts_by_site(alerts, spark.createDataFrame([(1, " Nord ")], "unit_id long, site string"))
+    for report in (alerts, sites):
+        assert report._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sum(r.n_alerts for r in sites.collect()) == alerts.count() > 0
+
+
 def test_monitor_sinks_equal_batch_with_restart(spark, scratch):
     from pyspark.sql import functions as F
 
