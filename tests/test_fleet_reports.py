@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from ripplewatch.operators.isolation_forest import fit_isolation_forest, pull_column, score_column
-from ripplewatch.operators.peers import distribution_drift
+from ripplewatch.operators.peers import distribution_drift, value_ranges
 from ripplewatch.operators.quantiles import group_medians
 from ripplewatch.operators.thermal import thermal_cycles
 
@@ -88,6 +88,22 @@ def test_distribution_drift(spark):
     assert all(r.drift is None for r in distribution_drift(seen, learnt.limit(0), ["g"], ["x"]).collect())
 
 
+def test_drift_compares_few_single_values(spark):
+    rng = np.random.default_rng(2)
+    cells = lambda x: [("x", int(v * 50 // 1), float(v)) for v in x]
+    old, new = rng.normal(size=20_000), rng.normal(0.4, 1, size=20_000)
+    schema = "feature string, bucket long, value double"
+    field = spark.createDataFrame([("a", *c) for c in cells(new)], f"g string, {schema}")
+    ranges = value_ranges(field, spark.createDataFrame(cells(old), schema), ["g"]).toPandas()
+    assert ranges["n_seen"].sum() == 20_000
+    assert ranges["n_seen"][ranges["most"] > ranges["known"]].sum() < 0.5 * 20_000
+    frames = [spark.createDataFrame([("a", float(v)) for v in x], "g string, x double") for x in (new, old)]
+    found = distribution_drift(frames[0], frames[1].select("x"), ["g"], ["x"]).first()
+    both = np.concatenate([old, new])
+    shares = [np.searchsorted(np.sort(x), both, side="right") / len(x) for x in (old, new)]
+    assert found.drift == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=1e-12)
+
+
 def test_pulls_are_score_differences(spark):
     rng = np.random.default_rng(1)
     rows = [(i, *map(float, rng.normal(size=3))) for i in range(300)] + [(300, 9.0, 0.0, 0.1)]
