@@ -1,4 +1,4 @@
-"""Labelled samples of bounded size to fit a text classifier on."""
+"""Labelled documents to fit a text classifier on."""
 
 from __future__ import annotations
 
@@ -16,6 +16,17 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0, F.lit(False))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every labelled document outside the held-out fold, whole and once, as
+    ``text``, ``lang`` and ``label``. Of several texts with one id the smallest is taken."""
+    known = labels.where(F.col(label).isin(0, 1) & ~held_out(doc_id) & F.col(doc_id).isNotNull())
+    known = known.groupBy(doc_id).agg(F.max(label).cast("int").alias("label"))
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    texts = docs.select(F.col(doc_id), F.struct(F.col(text).alias("text"), lang.alias("lang")).alias("doc"))
+    chosen = texts.join(known, doc_id).groupBy(doc_id).agg(F.min("doc").alias("doc"), F.first("label").alias("label"))
+    return chosen.select("doc.text", "doc.lang", "label")
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int = MAX_ROWS, doc_id: str = "doc_id", text: str = "text"
 ) -> pa.Table:

@@ -1,8 +1,9 @@
 """Quality rules, licences, leaks and classifiers on texts made up for the tests."""
 
 import random
-from collections import Counter
 import re
+import zlib
+from collections import Counter
 
 from llm import plain
 from ripplewatch.llm import blocks
@@ -10,7 +11,8 @@ from ripplewatch.llm.decontamination import drop_contaminated, find_benchmark_it
 from ripplewatch.llm.licenses import PHRASES, scan_licenses
 from ripplewatch.llm.quality_classifier import score_quality
 from ripplewatch.llm.quality_rules import apply_quality_rules
-from ripplewatch.llm.toxicity import score_toxicity
+from ripplewatch.llm.samples import labelled_texts
+from ripplewatch.llm.toxicity import BUCKETS, _held, score_toxicity, summed, training_words
 
 
 def test_quality_counts_equal_plain_version(spark):
@@ -155,6 +157,23 @@ def test_classifiers_on_held_out_rows(spark):
         assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_toxicity_is_learnt_from_every_labelled_document(spark):
+    """Neither their number nor the length of a text keeps one out. The words are made up for the test."""
+    rng = random.Random(7)
+    filler = lambda n: " ".join(f"w{rng.randrange(300)}" for _ in range(n))
+    kinds = [(12, 12_000, "longbad"), (4_000, 5, "common"), (4_000, 5, None)]
+    rows = [(n, bad) for times, n, bad in kinds for _ in range(times)]
+    docs = spark.createDataFrame([(i, f"{filler(n)} {bad or 'fine'}") for i, (n, bad) in enumerate(rows)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(bad is not None)) for i, (_, bad) in enumerate(rows)], "doc_id long, toxic int")
+    known = labelled_texts(docs, labels, "toxic")
+    learnt = [i for i in range(len(rows)) if zlib.crc32(str(i).encode()) % 5]
+    assert known.count() == len(learnt) > 6_000
+    cells, counts = summed(training_words(docs, labels, "toxic"), _held)
+    assert counts[cells >= 2 * BUCKETS].sum() == len(learnt)
+    long = [i for i in learnt if rows[i][1] == "longbad"]
+    assert known.where("text like '%longbad'").count() == len(long) > 0
+
+
 def test_classifier_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
