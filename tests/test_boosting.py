@@ -68,6 +68,23 @@ def test_model_does_not_depend_on_how_rows_are_dealt(spark, rows, monkeypatch):
     assert np.array_equal(back.margins(x), one.margins(x))
 
 
+def test_many_rows_are_trained_on_in_blocks(spark, rows, monkeypatch):
+    x, y = rows
+    frame = spark.createDataFrame([(*map(float, r), int(k)) for r, k in zip(x, y)], "a double, b double, c double, y int")
+    one = fit_boosted_trees(frame, FEATURES, "y", 3, 3, 3, 0.3)
+    sizes, train = [], boosting.grow_over_blocks
+
+    def watched(blocks, *settings):
+        sizes.extend(blocks.map(lambda block: len(block.y)).collect())
+        return train(blocks, *settings)
+
+    monkeypatch.setattr(boosting, "grow_over_blocks", watched)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 100)
+    many = fit_boosted_trees(frame, FEATURES, "y", 3, 3, 3, 0.3)
+    assert sum(sizes) == len(x) and max(sizes) < len(x) / 2
+    assert np.array_equal(one.margins(x), many.margins(x))
+
+
 def test_no_labelled_rows(spark):
     with pytest.raises(ValueError, match="no labelled"):
         fit_boosted_trees(spark.createDataFrame([], "a double, y int"), ["a"], "y", 2, 1, 1, 0.1)
