@@ -1,5 +1,7 @@
 """The boosted trees against a plain version. All rows are made up for the test."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -96,3 +98,46 @@ def test_one_exchange_for_each_level_with_half_the_nodes(rows):
     sizes = []
     boosting.grow(boosting.binned(x, cuts), y, np.zeros((len(x), 3)), cuts, 3, 2, 0.3, lambda s: sizes.append(s.shape[2]) or s)
     assert sizes == [1, 1, 2] * 2
+
+
+def _walked(trees: BoostedTrees, x: np.ndarray) -> np.ndarray:
+    """Margins from leading every row through every tree, node by node."""
+    rounds, classes, leaves = trees.value.shape
+    found = np.zeros((len(x), rounds, classes))
+    for r in range(rounds):
+        for k in range(classes):
+            node = np.zeros(len(x), np.int64)
+            for _ in range(leaves.bit_length() - 1):
+                node = 2 * node + 1 + (x[np.arange(len(x)), trees.feature[r, k][node]] > trees.threshold[r, k][node])
+            found[:, r, k] = trees.value[r, k][node - (leaves - 1)]
+    return found.sum(axis=1)
+
+
+def _some_trees(rounds: int, depth: int) -> tuple[BoostedTrees, np.ndarray]:
+    """Trees with equal thresholds and nodes without a split, and rows that meet them exactly or miss values."""
+    rng = np.random.default_rng(depth)
+    inner = (rounds, 3, 2**depth - 1)
+    threshold = rng.choice([-np.inf, -1.0, 0.0, 0.5, 2.0, np.inf], inner)
+    trees = BoostedTrees(rng.integers(0, 6, inner), threshold, rng.normal(size=(rounds, 3, 2**depth)))
+    return trees, rng.choice([np.nan, -np.inf, -1.0, 0.0, 0.2, 0.5, 3.0, np.inf], (5000, 6))
+
+
+def test_margins_equal_those_of_walked_trees():
+    for depth in (1, 3, 5, 6, 7):
+        trees, x = _some_trees(4, depth)
+        np.testing.assert_allclose(trees.margins(x), _walked(trees, x), rtol=1e-12, atol=1e-12)
+
+
+def test_margins_take_less_than_half_the_time_of_a_walk():
+    trees, x = _some_trees(100, 5)
+    trees.margins(x[:10])
+
+    def least_time(margins) -> float:
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            margins(x)
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert least_time(trees.margins) < 0.5 * least_time(lambda rows: _walked(trees, rows))
