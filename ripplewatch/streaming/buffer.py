@@ -56,7 +56,6 @@ def buffer_columns(frame: pd.DataFrame, first_pos: int, window: int = WINDOW, ke
     the frame are exact only if the frame starts at the series start or holds
     ``keep - 1`` earlier rows."""
     s = {c: frame[c].astype(float) for c in SENSORS}
-    out = pd.DataFrame(index=frame.index)
     p_out = s["V_out"] * s["I_load"]
     den = p_out + 1e-6
     feats = {
@@ -72,22 +71,23 @@ def buffer_columns(frame: pd.DataFrame, first_pos: int, window: int = WINDOW, ke
         feats[f"{c}_mean_{window}"] = r.mean()
         feats[f"{c}_std_{window}"] = r.std(ddof=1)
         feats[f"{c}_roc"] = s[c].diff()
-    f = pd.DataFrame(feats)[FEATURES]
-    complete = f.notna().all(axis=1) & pd.DataFrame(s).notna().all(axis=1)
-    pos = pd.Series(np.arange(first_pos, first_pos + len(frame)), index=frame.index, dtype="float")
-    newest = pos.where(complete).rolling(window + 1, min_periods=1).max()
-    out["feature_n"] = newest
-    lookup = f.set_axis(pos.astype("int64").to_numpy())
-    picked = lookup.reindex(newest.fillna(-1).astype("int64").to_numpy())
-    for c in FEATURES:
-        out[c] = picked[c].to_numpy()
-    buf = keep
-    out["V_out_mean"] = s["V_out"].rolling(buf, min_periods=1).mean()
-    out["V_out_std"] = s["V_out"].rolling(buf, min_periods=2).std(ddof=1)
-    out["V_ripple_pkpk_mean"] = s["V_ripple_pkpk"].rolling(buf, min_periods=1).mean()
-    out["Temp_heatsink_mean"] = s["Temp_heatsink"].rolling(buf, min_periods=1).mean()
-    out["n"] = pos.astype("int64")
-    return out
+    f = np.column_stack([feats[c] for c in FEATURES])
+    complete = ~np.isnan(f).any(axis=1) & ~np.isnan(np.column_stack([*s.values()])).any(axis=1)
+    place = np.arange(len(frame))
+    newest = pd.Series(np.where(complete, place, np.nan)).rolling(window + 1, min_periods=1).max().to_numpy()
+    found = ~np.isnan(newest)
+    picked = np.where(found[:, None], f[np.where(found, newest, 0).astype(np.int64)], np.nan)
+    stats = {
+        "V_out_mean": s["V_out"].rolling(keep, min_periods=1).mean(),
+        "V_out_std": s["V_out"].rolling(keep, min_periods=2).std(ddof=1),
+        "V_ripple_pkpk_mean": s["V_ripple_pkpk"].rolling(keep, min_periods=1).mean(),
+        "Temp_heatsink_mean": s["Temp_heatsink"].rolling(keep, min_periods=1).mean(),
+    }
+    # One frame from all columns at once, as adding them one by one takes far longer.
+    return pd.DataFrame(
+        {"feature_n": newest + first_pos, **dict(zip(FEATURES, picked.T)), **stats, "n": place + first_pos},
+        index=frame.index,
+    )
 
 
 class SeenReadings:
@@ -131,12 +131,9 @@ def make_advance(window: int = WINDOW, keep: int = BUFFER, chunk_rows: int = CHU
             sensors = part[SENSORS].astype(float)
             frame = pd.concat([tail, sensors], ignore_index=True)
             cols = buffer_columns(frame, n - len(tail) + 1, window, keep).iloc[len(tail):].reset_index(drop=True)
-            out = part[["unit_id", "boot_id", "seq_no", "event_time", "received_at"]].copy()
-            for c in SENSORS:
-                out[f"reading_{c}"] = sensors[c]
-            for c in cols.columns:
-                out[c] = cols[c]
-            out["feature_n"] = out["feature_n"].astype("Int64")
+            cols["feature_n"] = cols["feature_n"].astype("Int64")
+            raw = sensors.add_prefix("reading_")
+            out = pd.concat([part[["unit_id", "boot_id", "seq_no", "event_time", "received_at"]], raw, cols], axis=1)
             n += len(part)
             tail = frame.iloc[len(frame) - min(tail_len, len(frame)):]
             yield out[[f.name for f in OUTPUT_SCHEMA.fields]]

@@ -12,8 +12,9 @@ from compare import compare
 from ripplewatch.operators import features as feat
 from ripplewatch.operators import quality
 from ripplewatch.operators.series import ARRIVAL_ORDER, READING_KEY, first_received, number_series, time_bucket
-from ripplewatch.schemas import FEATURES, READINGS, RUL_FEATURES
+from ripplewatch.schemas import FEATURES, READINGS, RUL_FEATURES, SENSORS
 from ripplewatch.sources.tables import normalise_sensors
+from ripplewatch.streaming.buffer import make_advance
 from ripplewatch.streaming.ingest import read_reading_stream, read_sink, start_ingest
 from ripplewatch.streaming.monitor import start_features
 
@@ -269,3 +270,17 @@ def test_live_monitor_equals_batch_on_stored_readings(spark, data_root):
     bundle = health.bundle_for(spark, data_dir)
     want = score_monitor_rows(spark, feat.monitor_features(series, ["unit_id"], "n"), bundle)
     assert compare(got, want.select(*got.columns).toPandas(), READING_KEY, rtol=1e-9, atol=1e-9) == []
+
+
+def test_a_unit_costs_few_steps_besides_its_readings(monkeypatch):
+    """Most units send few readings at a time, so columns are not added one by one."""
+    rows = pd.DataFrame({c: np.arange(30.0) for c in SENSORS})
+    rows = rows.assign(unit_id=1, boot_id=1, seq_no=range(30), event_time=pd.Timestamp("2025-01-01"))
+    rows = rows.assign(received_at=rows["event_time"] + pd.to_timedelta(rows["seq_no"], unit="s"))
+    state = type("State", (), {"exists": False, "update": lambda self, values: None})()
+    added, add = [], pd.DataFrame.__setitem__
+    monkeypatch.setattr(pd.DataFrame, "__setitem__", lambda frame, name, column: (added.append(name), add(frame, name, column)))
+    (out,) = make_advance()((1,), iter([rows]), state)
+    monkeypatch.undo()
+    assert list(out["n"]) == list(range(1, 31)) and out["feature_n"].notna().sum() == 21
+    assert len(added) <= 2
