@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ripplewatch.operators import isolation_forest
 from ripplewatch.operators.baseline import Baseline
 from ripplewatch.operators.isolation_forest import (
     IsolationForestModel,
@@ -58,6 +59,18 @@ def test_planted_outliers_score_lower(spark, forest):
     assert outer - model.offset < 0
 
 
+def test_leaves_found_by_feature_are_those_of_a_walk(forest, monkeypatch):
+    model, _ = forest
+    x = np.random.default_rng(3).normal(size=(300, 3)) * 2
+    x[:3] = np.nan, 0.0, model.threshold[0, 0]
+    masked = model.arrays()
+    monkeypatch.setattr(isolation_forest, "MASKED_LEAVES", 0)
+    walked = model.arrays()
+    assert "tables" in masked and "tables" not in walked
+    assert np.array_equal(isolation_forest.raw_scores(x, masked), isolation_forest.raw_scores(x, walked))
+    assert np.array_equal(isolation_forest.feature_pulls(x, masked), isolation_forest.feature_pulls(x, walked))
+
+
 def test_fit_is_deterministic_and_order_free(spark, blobs, forest):
     model, _ = forest
     again, _ = fit_isolation_forest(blobs.orderBy(F.rand(5)).repartition(7), ["id"], FEATS, 50, 128, 42)
