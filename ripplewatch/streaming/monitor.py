@@ -65,8 +65,14 @@ def buffered(readings: DataFrame, window: int, keep: int) -> DataFrame:
 
 
 def live_verdicts(readings: DataFrame, bundle: ModelBundle) -> DataFrame:
-    """The verdict of every distinct reading of a stream, as a stream."""
-    return score_monitor_rows(readings.sparkSession, buffered(readings, bundle.window, bundle.keep), bundle)
+    """The verdict of every distinct reading of a stream, as a stream.
+
+    The state of a unit is in one task, but its readings are scored by many: one
+    unit may send a large share of them."""
+    rows = buffered(readings, bundle.window, bundle.keep)
+    # As a column of its own, since rows straight from the state function cannot be shuffled.
+    rows = rows.withColumn("_share", F.xxhash64("unit_id", "n")).repartition("_share").drop("_share")
+    return score_monitor_rows(readings.sparkSession, rows, bundle)
 
 
 def unit_table(spark: SparkSession, out: str) -> BucketTable:
@@ -114,15 +120,16 @@ class MonitorSinks:
         self.units, self.history = unit_table(spark, self.out), history_table(spark, self.out)
 
     def write(self, verdicts: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch of verdicts into every sink."""
-        verdicts = verdicts.persist()
-        try:
-            verdicts.write.mode("overwrite").parquet(batch_folder(f"{self.out}/verdicts", batch_id))
-            alerts_from(verdicts).write.mode("overwrite").parquet(batch_folder(f"{self.out}/alerts", batch_id))
-            self.units.update(verdicts, batch_id, _merge_units)
-            self.history.update(verdicts, batch_id, _merge_history)
-        finally:
-            verdicts.unpersist()
+        """Write one micro-batch of verdicts into every sink.
+
+        The verdicts are worked out once, for their own sink; the others read from
+        there the few columns that they need."""
+        folder = batch_folder(f"{self.out}/verdicts", batch_id)
+        verdicts.write.mode("overwrite").parquet(folder)
+        written = verdicts.sparkSession.read.schema(verdicts.schema).parquet(folder)
+        alerts_from(written).write.mode("overwrite").parquet(batch_folder(f"{self.out}/alerts", batch_id))
+        self.units.update(written, batch_id, _merge_units)
+        self.history.update(written, batch_id, _merge_history)
 
 
 def start_monitor(

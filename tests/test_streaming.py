@@ -186,6 +186,23 @@ def test_alert_reports_score_each_reading_once(spark):
     assert sum(r.n_alerts for r in sites.collect()) == alerts.count() > 0
 
 
+def test_readings_of_one_unit_are_scored_in_many_tasks(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from ripplewatch.streaming.monitor import live_verdicts
+
+    readings = made_up_readings()
+    rows = normalise_sensors(spark.createDataFrame(readings, READINGS))
+    series = number_series(first_received(rows, READING_KEY), ["unit_id"], ARRIVAL_ORDER, time_bucket("received_at"), "n")
+    write_slices(readings[readings["unit_id"] == 11], os.path.join(scratch, "one_unit"), [])
+    verdicts = live_verdicts(read_reading_stream(spark, os.path.join(scratch, "one_unit")), _small_bundle(spark, series))
+    sink = {"checkpointLocation": os.path.join(scratch, "one_ckpt"), "path": os.path.join(scratch, "one_out")}
+    verdicts.writeStream.format("parquet").options(**sink).trigger(availableNow=True).start().awaitTermination()
+    written = spark.read.parquet(sink["path"])
+    assert written.count() == 80
+    assert written.select(F.input_file_name()).distinct().count() > 1  # each task writes a file
+
+
 def test_monitor_sinks_equal_batch_with_restart(spark, scratch):
     from pyspark.sql import functions as F
 
